@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from keyforge.operators.components import bipartite_components
 from keyforge.operators.joins import cogroup, join_with_defaults
-from keyforge.plans.ledger import ledger
+from keyforge.plans.ledger import CURRENT_LEDGER_CTE, ledger
 from keyforge.sources.tables import read_table
 
 NO_TRANSACTION = "No Transaction"
@@ -114,3 +114,37 @@ def shared_ip_account_groups(spark: SparkSession, base: str) -> DataFrame:
     return labels.join(sizes, "group_id").join(addresses, "group_id").select(
         "accno", "group_id", "group_size", "n_addresses"
     )
+
+
+# -- reference SQL (DuckDB, input tables as views) ------------------------------
+
+_LOGINS = "(SELECT DISTINCT accno, ipaddress, date FROM login_ips)"
+
+HOLDER_LEDGER_JOINS_SQL = f"""WITH {CURRENT_LEDGER_CTE}
+SELECT h.accno, h.fname, l.date, l.id, l.amount FROM holders h JOIN current_ledger l ON h.accno = l.accno"""
+
+LEDGER_WITH_HOLDER_SQL = f"""WITH {CURRENT_LEDGER_CTE}
+SELECT l.accno, l.date, l.id, h.fname, l.amount FROM current_ledger l JOIN holders h ON h.accno = l.accno"""
+
+HOLDER_DISTINCT_IPS_SQL = f"""SELECT h.accno, h.fname, i.date, i.ipaddress
+FROM holders h JOIN {_LOGINS} i ON h.accno = i.accno"""
+
+LEDGER_OUTER_JOIN_SQL = f"""WITH {CURRENT_LEDGER_CTE}
+SELECT l.accno, h.fname, l.date, l.id, l.amount FROM holders h RIGHT JOIN current_ledger l ON h.accno = l.accno
+ORDER BY l.accno"""
+
+HOLDER_LEFT_DEFAULTS_SQL = f"""WITH {CURRENT_LEDGER_CTE}
+SELECT h.accno, h.fname,
+       CASE WHEN l.accno IS NULL THEN '{NO_TRANSACTION}' ELSE l.date END AS date, l.id,
+       CASE WHEN l.accno IS NULL THEN 0.0 ELSE l.amount END AS amount
+FROM holders h LEFT JOIN current_ledger l ON h.accno = l.accno ORDER BY h.accno"""
+
+LEDGER_IP_REPORT_SQL = f"""WITH {CURRENT_LEDGER_CTE}
+SELECT l.accno, l.id, l.amount, i.ipaddress FROM current_ledger l JOIN {_LOGINS} i ON l.accno = i.accno"""
+
+COGROUP_SQL = f"""WITH {CURRENT_LEDGER_CTE},
+a AS (SELECT accno, list_sort(list(amount), 'ASC', 'NULLS FIRST') AS amounts FROM current_ledger GROUP BY accno),
+b AS (SELECT accno, list_sort(list(ipaddress)) AS ipaddresses FROM {_LOGINS} GROUP BY accno)
+SELECT coalesce(a.accno, b.accno) AS accno, coalesce(a.amounts, []) AS amounts,
+       coalesce(b.ipaddresses, []) AS ipaddresses
+FROM a FULL OUTER JOIN b ON a.accno = b.accno"""

@@ -68,3 +68,15 @@ def first_row(spark: SparkSession, base: str) -> DataFrame:
 def table_row_counts(spark: SparkSession, base: str) -> DataFrame:
     """Stored row count of every input table."""
     return row_counts(spark, base, INPUT_TABLES)
+
+
+# -- reference SQL (DuckDB, input tables as views) ------------------------------
+
+LIFECYCLE_SQL = """SELECT count(DISTINCT itemno) AS n_rows, min(itemno) AS first_itemno,
+       arg_min(itemname, itemno) AS first_itemname, count(DISTINCT itemunit) AS n_units FROM catalog"""
+
+FIRST_ROW_SQL = "SELECT accno, fname, lname FROM holders ORDER BY accno LIMIT 1"
+
+TABLE_ROW_COUNTS_SQL = "\nUNION ALL ".join(
+    f"SELECT '{name}' AS table_name, count(*) AS row_count FROM {name}" for name in INPUT_TABLES
+)

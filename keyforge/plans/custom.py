@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
 from keyforge.operators.custom import expand_rows, filter_rows, map_rows, reduce_by_key
-from keyforge.plans.ledger import DEFAULT_WATCH, ledger
+from keyforge.plans.ledger import CURRENT_LEDGER_CTE, DEFAULT_WATCH, ledger
 from keyforge.sources.tables import read_table
 
 
@@ -62,3 +62,15 @@ def custom_row_function(spark: SparkSession, base: str) -> DataFrame:
     current = ledger(spark, base).select("accno", "date", "id", "amount")
     watched = filter_rows(current, on_watch, ["accno"], captured=frozenset(DEFAULT_WATCH))
     return map_rows(watched, direction, ["amount"], "direction", StringType())
+
+
+# -- reference SQL (DuckDB, input tables as views) ------------------------------
+
+CUSTOM_REDUCER_SQL = f"""WITH {CURRENT_LEDGER_CTE}
+SELECT accno, sum(amount) AS total, min(amount) AS lowest, max(amount) AS highest
+FROM current_ledger WHERE amount IS NOT NULL GROUP BY accno"""
+
+CUSTOM_ROW_FUNCTION_SQL = f"""WITH {CURRENT_LEDGER_CTE}
+SELECT accno, date, id, amount,
+       CASE WHEN amount > 0 THEN 'deposit' WHEN amount < 0 THEN 'withdrawal' WHEN amount = 0 THEN 'zero' END AS direction
+FROM current_ledger WHERE accno IN ('AC0000000007', 'AC0000000042')"""

@@ -14,7 +14,15 @@ from pyspark.sql.types import StringType, StructField, StructType
 from keyforge.operators.ranking import top_counts
 from keyforge.plans.common import job_table_name
 from keyforge.sources.keyed_table import KeyedTable, create_keyed_table, read_keyed, upsert
-from keyforge.sources.landing import SOURCE_ORDER, with_source_columns, DRUG_COLUMNS, DRUG_KEY, drug_table
+from keyforge.sources.landing import (
+    DRUG_COLUMNS,
+    DRUG_KEY,
+    DRUG_PREFIX,
+    SOURCE_ORDER,
+    drug_table,
+    keyed_landing_sql,
+    with_source_columns,
+)
 from keyforge.sources.tables import read_table
 
 DRUG_SCHEMA = StructType([StructField(c, StringType()) for c in DRUG_COLUMNS])
@@ -42,3 +50,18 @@ def drugs_most_reported(spark: SparkSession, base: str, k: int = 10) -> DataFram
 
 def drugs_least_reported(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
     return top_counts(drugs(spark, base), "drugname", "eventcount", k, ascending=True)
+
+
+# -- reference SQL (DuckDB, input tables as views) ------------------------------
+
+DRUG_CTE = keyed_landing_sql(DRUG_PREFIX, DRUG_COLUMNS, DRUG_KEY, {}, 5)
+
+DRUG_TABLE_SQL = f"WITH {DRUG_CTE}\nSELECT * FROM loaded"
+
+DRUGS_MOST_SQL = f"""WITH {DRUG_CTE}
+SELECT CAST(row_number() OVER (ORDER BY count(*) DESC, drugname) AS INTEGER) AS rank, drugname, count(*) AS eventcount
+FROM loaded GROUP BY drugname ORDER BY rank LIMIT 10"""
+
+DRUGS_LEAST_SQL = f"""WITH {DRUG_CTE}
+SELECT CAST(row_number() OVER (ORDER BY count(*) ASC, drugname) AS INTEGER) AS rank, drugname, count(*) AS eventcount
+FROM loaded GROUP BY drugname ORDER BY rank LIMIT 10"""

@@ -73,3 +73,25 @@ def event_type_by_date(spark: SparkSession, base: str) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("n_events"))
         .orderBy("eventdate", "eventtype")
     )
+
+
+# -- reference SQL (DuckDB, input tables as views) ------------------------------
+
+EVENTS_CTE = """events AS (
+    SELECT * FROM event_log QUALIFY row_number() OVER (PARTITION BY eventid ORDER BY received_at) = 1)"""
+
+EVENT_FREQUENCY_SQL = f"""WITH {EVENTS_CTE},
+counted AS (
+    SELECT 0 AS d, 'eventtype' AS dimension, eventtype AS value, NULL::BIGINT AS num, count(*) AS n FROM events GROUP BY eventtype
+    UNION ALL SELECT 1, 'eventdate', eventdate, NULL, count(*) FROM events GROUP BY eventdate
+    UNION ALL SELECT 2, 'impact', CAST(impact AS VARCHAR), impact, count(*) FROM events GROUP BY impact
+    UNION ALL SELECT 3, 'urgency', CAST(urgency AS VARCHAR), urgency, count(*) FROM events GROUP BY urgency
+    UNION ALL SELECT 4, 'status', CAST(status AS VARCHAR), status, count(*) FROM events GROUP BY status)
+SELECT dimension, value, n AS event_count,
+       'Event ' || CASE d WHEN 0 THEN 'Type' WHEN 1 THEN 'Date' WHEN 2 THEN 'Impact' WHEN 3 THEN 'Urgency' ELSE 'Status' END
+       || ' ' || coalesce(value, 'null') || ', Event Count: ' || CAST(n AS VARCHAR) AS label
+FROM counted ORDER BY d, num NULLS FIRST, value NULLS FIRST"""
+
+EVENT_TYPE_BY_DATE_SQL = f"""WITH {EVENTS_CTE}
+SELECT eventdate, eventtype, count(*) AS n_events FROM events GROUP BY eventdate, eventtype
+ORDER BY eventdate, eventtype"""

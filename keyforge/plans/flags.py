@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyforge.functions.columns import split_fields
-from keyforge.plans.ledger import current_ledger
+from keyforge.plans.ledger import CURRENT_LEDGER_CTE, current_ledger
 from keyforge.sources.tables import read_table
 
 
@@ -91,3 +91,34 @@ def flagged_account_exposure(spark: SparkSession, base: str) -> DataFrame:
             "net_total",
         )
     )
+
+
+# -- reference SQL (DuckDB, input tables as views) ------------------------------
+
+# Flag-list entries: split at commas, trailing empty fields dropped.
+ENTRIES_CTE = """entries AS (
+    SELECT unnest(CASE WHEN regexp_full_match(accnos, ',+') THEN []::VARCHAR[]
+                       ELSE string_split(regexp_replace(accnos, ',+$', ''), ',') END) AS accno, date
+    FROM flag_lists)"""
+
+FLAG_ENTRIES_SQL = f"WITH {ENTRIES_CTE}\nSELECT accno, date FROM entries"
+
+FLAGS_BY_DATE_SQL = f"WITH {ENTRIES_CTE}\nSELECT date, count(*) AS mentions FROM entries GROUP BY date ORDER BY date"
+
+FLAGS_BY_ACCOUNT_SQL = f"WITH {ENTRIES_CTE}\nSELECT accno, count(*) AS times FROM entries GROUP BY accno"
+
+FLAGGED_ACCOUNTS_SQL = f"WITH {ENTRIES_CTE}\nSELECT DISTINCT accno FROM entries"
+
+FLAGGED_ACCOUNT_COUNT_SQL = f"WITH {ENTRIES_CTE}\nSELECT count(DISTINCT accno) AS n_accounts FROM entries"
+
+FLAGGED_TRANSACTIONS_SQL = f"""WITH {ENTRIES_CTE}, {CURRENT_LEDGER_CTE}
+SELECT accno, date, id, amount FROM current_ledger WHERE accno IN (SELECT accno FROM entries)"""
+
+FLAGGED_EXPOSURE_SQL = f"""WITH {ENTRIES_CTE}, {CURRENT_LEDGER_CTE},
+f AS (SELECT accno, count(*) AS times, min(date) AS first_flagged, max(date) AS last_flagged
+      FROM entries WHERE accno <> '' GROUP BY accno),
+p AS (SELECT accno, count(*) AS n_transactions, sum(amount) AS net_total FROM current_ledger GROUP BY accno)
+SELECT f.accno, f.times, f.first_flagged, f.last_flagged,
+       f.accno IN (SELECT accno FROM holders) AS is_holder,
+       coalesce(p.n_transactions, 0) AS n_transactions, p.net_total
+FROM f LEFT JOIN p ON f.accno = p.accno"""

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyforge.plans.ledger import ledger
+from keyforge.plans.ledger import CURRENT_LEDGER_CTE, ledger
 
 
 def flow_table(current: DataFrame) -> DataFrame:
@@ -128,3 +128,40 @@ def highest_deposit(spark: SparkSession, base: str) -> DataFrame:
 
 def lowest_deposit(spark: SparkSession, base: str) -> DataFrame:
     return extreme_deposit(ledger(spark, base), largest=False)
+
+
+# -- reference SQL (DuckDB, input tables as views) ------------------------------
+
+_FLOWS_CTE = f"""{CURRENT_LEDGER_CTE},
+flows AS (SELECT accno, date, id, amount,
+                 CASE WHEN amount > 0 THEN 'deposit' ELSE 'withdrawal' END AS flow
+          FROM current_ledger WHERE amount <> 0)"""
+
+FLOW_TABLE_SQL = f"WITH {_FLOWS_CTE}\nSELECT accno, date, id, amount, flow FROM flows"
+
+FLOW_SUMMARY_SQL = f"""WITH {_FLOWS_CTE}
+SELECT accno, flow, sum(amount) AS sum_amount, min(amount) AS min_amount, max(amount) AS max_amount,
+       avg(amount) AS mean_amount, count(*) AS n_rows FROM flows GROUP BY accno, flow
+UNION ALL
+SELECT accno, 'all', sum(amount), min(amount), max(amount), avg(amount), count(*) FROM flows GROUP BY accno"""
+
+RECONCILIATION_SQL = f"""WITH {CURRENT_LEDGER_CTE}
+SELECT count(*) AS original,
+       count(*) FILTER (WHERE amount > 0) + count(*) FILTER (WHERE amount < 0) AS combined,
+       count(*) FILTER (WHERE amount > 0) AS deposits,
+       count(*) FILTER (WHERE amount < 0) AS withdrawals,
+       count(*) - count(*) FILTER (WHERE amount > 0) - count(*) FILTER (WHERE amount < 0) AS zero_or_null
+FROM current_ledger"""
+
+DEPOSIT_RANGE_SQL = f"""WITH {CURRENT_LEDGER_CTE}
+SELECT accno, [min(amount), max(amount)] AS deposit_range FROM current_ledger WHERE amount > 0
+GROUP BY accno ORDER BY accno"""
+
+DEPOSIT_COUNTS_SQL = f"""WITH {CURRENT_LEDGER_CTE}
+SELECT accno, count(*) AS n_deposits FROM current_ledger WHERE amount > 0 GROUP BY accno"""
+
+HIGHEST_DEPOSIT_SQL = f"""WITH {CURRENT_LEDGER_CTE}
+SELECT accno, amount FROM current_ledger WHERE amount > 0 ORDER BY amount DESC, accno LIMIT 1"""
+
+LOWEST_DEPOSIT_SQL = f"""WITH {CURRENT_LEDGER_CTE}
+SELECT accno, amount FROM current_ledger WHERE amount > 0 ORDER BY amount, accno LIMIT 1"""

@@ -16,7 +16,15 @@ from pyspark.sql.types import StringType, StructField, StructType
 from keyforge.operators.ranking import top_counts
 from keyforge.plans.common import job_table_name
 from keyforge.sources.keyed_table import KeyedTable, create_keyed_table, read_keyed, upsert
-from keyforge.sources.landing import SOURCE_ORDER, with_source_columns, INSPECTION_COLUMNS, INSPECTION_KEY, inspection_table
+from keyforge.sources.landing import (
+    INSPECTION_COLUMNS,
+    INSPECTION_KEY,
+    INSPECTION_PREFIX,
+    SOURCE_ORDER,
+    inspection_table,
+    keyed_landing_sql,
+    with_source_columns,
+)
 from keyforge.sources.tables import read_table
 
 INSPECTION_SCHEMA = StructType([StructField(c, StringType()) for c in INSPECTION_COLUMNS])
@@ -78,3 +86,27 @@ def closed_restaurants(spark: SparkSession, base: str) -> DataFrame:
         (F.col("results") == OUT_OF_BUSINESS) & (F.col("facilitytype") == RESTAURANT)
     )
     return rows.select("name", "address").orderBy("name")
+
+
+# -- reference SQL (DuckDB, input tables as views) ------------------------------
+
+INSPECTION_CTE = keyed_landing_sql(INSPECTION_PREFIX, INSPECTION_COLUMNS, INSPECTION_KEY, {}, 15)
+
+INSPECTION_TABLE_SQL = f"WITH {INSPECTION_CTE}\nSELECT * FROM loaded"
+
+
+def _top_names_sql(column: str, where: str) -> str:
+    return f"""WITH {INSPECTION_CTE}
+SELECT CAST(row_number() OVER (ORDER BY count(*) DESC, {column}) AS INTEGER) AS rank, {column}, count(*) AS occurcount
+FROM loaded WHERE {where} GROUP BY {column} ORDER BY rank LIMIT 10"""
+
+
+INSPECTIONS_TOP_NAMES_SQL = _top_names_sql("name", "TRUE")
+FAILED_TOP_NAMES_SQL = _top_names_sql("name", f"results = '{FAIL}'")
+FAILED_TOP_FACILITIES_SQL = _top_names_sql("facilitytype", f"results = '{FAIL}'")
+FAILED_TOP_RISKS_SQL = _top_names_sql("risk", f"results = '{FAIL}'")
+CONDITIONAL_TOP_NAMES_SQL = _top_names_sql("name", f"results = '{CONDITIONAL_PASS}'")
+FAILED_TOP_RESTAURANTS_SQL = _top_names_sql("name", f"results = '{FAIL}' AND facilitytype = '{RESTAURANT}'")
+
+CLOSED_RESTAURANTS_SQL = f"""WITH {INSPECTION_CTE}
+SELECT name, address FROM loaded WHERE results = '{OUT_OF_BUSINESS}' AND facilitytype = '{RESTAURANT}' ORDER BY name"""

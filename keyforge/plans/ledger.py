@@ -25,7 +25,7 @@ from keyforge.sources.tables import read_table, register_views, typed_scan
 
 LEDGER_KEY = ("accno", "date", "id")
 # Version order of a ledger row: later load wins, then the larger amount (null lowest).
-LEDGER_ORDER = (F.col("loaded_at"), F.col("amount"))
+LEDGER_ORDER = ("loaded_at", "amount")
 LEDGER_SCHEMA = StructType(
     [
         StructField("accno", StringType()),
@@ -260,3 +260,62 @@ def daily_active_accounts_approx(spark: SparkSession, base: str, rsd: float = 0.
         F.approx_count_distinct("accno", rsd).cast("double").alias("approx_accounts"),
         F.count(F.lit(1)).alias("n_rows"),
     )
+
+
+# -- reference SQL ------------------------------------------------------------
+# Plain SQL statements of the same results, written for DuckDB over the input
+# tables registered as views under their own names.  Tests compare each job
+# with its statement.
+
+# The current ledger as a common table expression.
+CURRENT_LEDGER_CTE = """current_ledger AS (
+    SELECT accno, date, id, amount, loaded_at FROM (
+        SELECT *, row_number() OVER (
+            PARTITION BY accno, date, id ORDER BY loaded_at DESC, amount DESC NULLS LAST) AS rn
+        FROM ledger_entries) WHERE rn = 1)"""
+
+CURRENT_LEDGER_SQL = f"WITH {CURRENT_LEDGER_CTE}\nSELECT accno, date, id, amount, loaded_at FROM current_ledger"
+
+ACCOUNT_SUMMARY_SQL = f"""WITH {CURRENT_LEDGER_CTE}
+SELECT accno, sum(amount) AS total, min(amount) AS min_amount, max(amount) AS max_amount,
+       sum(amount) / count(amount) AS mean_amount,
+       list_reduce(list(amount ORDER BY lower(substr(id, 16, 3) || substr(id, 10, 4) || substr(id, 1, 8)), id, date),
+                   lambda a, b: (a + b) / 2) AS pairwise_avg,
+       count(amount) AS n_amounts
+FROM current_ledger WHERE amount IS NOT NULL GROUP BY accno"""
+
+ACCOUNT_DAY_LOOKUP_SQL = f"""WITH {CURRENT_LEDGER_CTE}
+SELECT accno, id, amount FROM current_ledger WHERE accno = '{DEFAULT_ACCOUNT}' AND date = '{DEFAULT_DAY}'"""
+
+OBSERVED_TOTAL_SQL = f"""WITH {CURRENT_LEDGER_CTE}
+SELECT coalesce(sum(amount), 0.0) AS total, count(*) AS n_rows
+FROM current_ledger WHERE accno = '{DEFAULT_ACCOUNT}' AND date = '{DEFAULT_DAY}'"""
+
+NARROW_SCAN_SQL = f"WITH {CURRENT_LEDGER_CTE}\nSELECT accno, amount FROM current_ledger"
+
+TIME_ORDERED_IDS_SQL = """SELECT id,
+       CASE WHEN regexp_full_match(id, '[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-1[0-9a-fA-F]{3}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}')
+            THEN make_timestamp(((('0x' || substr(id, 16, 3) || substr(id, 10, 4) || substr(id, 1, 8))::BIGINT
+                                  - 122192928000000000) // 10))
+       END AS id_time
+FROM (SELECT DISTINCT id FROM ledger_entries)"""
+
+HIGH_VALUE_AUDIT_SQL = f"""WITH {CURRENT_LEDGER_CTE}
+SELECT accno, date, id, amount FROM current_ledger WHERE amount > {AUDIT_THRESHOLD}"""
+
+WATCHLIST_SQL = f"""WITH {CURRENT_LEDGER_CTE}
+SELECT accno, date, id, amount FROM current_ledger WHERE accno IN ('AC0000000007', 'AC0000000042')"""
+
+SQL_FILTERS_SQL = f"""WITH {CURRENT_LEDGER_CTE}
+SELECT 'account' AS filter, accno, date, id, amount FROM current_ledger WHERE accno = '{DEFAULT_ACCOUNT}'
+UNION ALL SELECT 'day', accno, date, id, amount FROM current_ledger WHERE date = '{DEFAULT_DAY}'
+UNION ALL SELECT 'amount', accno, date, id, amount FROM current_ledger WHERE amount > {FILTER_THRESHOLD}
+UNION ALL SELECT 'amount_day', accno, date, id, amount FROM current_ledger
+          WHERE amount > {FILTER_THRESHOLD} AND date = '{DEFAULT_DAY}'"""
+
+SORTED_BY_AMOUNT_SQL = f"""WITH {CURRENT_LEDGER_CTE}
+SELECT row_number() OVER (ORDER BY amount DESC NULLS LAST, accno, date, id) AS position, accno, date, id, amount
+FROM current_ledger ORDER BY position"""
+
+DAILY_ACCOUNTS_EXACT_SQL = """SELECT date, count(DISTINCT accno) AS accounts, count(*) AS n_rows
+FROM ledger_entries GROUP BY date"""

@@ -135,3 +135,49 @@ def widen_numbers(spark: SparkSession, base: str) -> DataFrame:
         F.col("quantity").cast("bigint").alias("quantity_long"),
         F.col("quantity").cast("decimal(38,0)").alias("quantity_big"),
     )
+
+
+# -- reference SQL (DuckDB, input tables as views) ------------------------------
+
+_HEADERS = "(SELECT DISTINCT orderno, date, customerid FROM purchase_orders)"
+_LINES = "(SELECT DISTINCT orderno, itemno, itemname, quantity, amount FROM order_lines)"
+
+BUYERS_LEFT_ORDERS_SQL = f"""SELECT b.customername, h.customerid, h.orderno, h.date
+FROM buyers b LEFT JOIN {_HEADERS} h ON b.customerid = h.customerid ORDER BY b.customername NULLS FIRST"""
+
+ORDERS_LEFT_BUYERS_SQL = f"""SELECT b.customername, h.customerid, h.orderno, h.date
+FROM {_HEADERS} h LEFT JOIN buyers b ON h.customerid = b.customerid ORDER BY b.customername NULLS FIRST"""
+
+ORDERS_RIGHT_BUYERS_SQL = f"""SELECT b.customername, h.customerid, h.orderno, h.date
+FROM {_HEADERS} h RIGHT JOIN buyers b ON h.customerid = b.customerid ORDER BY b.customername NULLS FIRST"""
+
+FIRM_ITEM_CROSS_SQL = """SELECT f.companyid, f.companyname, f.city, c.itemno, c.itemname, c.itemunit
+FROM firms f CROSS JOIN catalog c ORDER BY f.companyid, c.itemno"""
+
+ORDER_QUANTITY_TOTAL_SQL = f"""SELECT count(*) AS n_lines, CAST(sum(quantity) AS DOUBLE) AS total_quantity FROM {_LINES}"""
+
+TOP_CUSTOMERS_SQL = f"""WITH per_order AS (
+    SELECT orderno, sum(CAST(quantity AS DOUBLE) * amount) AS v FROM {_LINES} GROUP BY orderno),
+per_customer AS (
+    SELECT o.customerid, sum(p.v) AS value
+    FROM (SELECT DISTINCT orderno, customerid FROM purchase_orders) o LEFT JOIN per_order p ON o.orderno = p.orderno
+    GROUP BY o.customerid),
+best AS (
+    SELECT CAST(row_number() OVER (ORDER BY value DESC NULLS LAST, customerid) AS INTEGER) AS rank, customerid, value
+    FROM per_customer ORDER BY value DESC NULLS LAST, customerid LIMIT 10)
+SELECT best.rank, best.customerid, b.customername, best.value
+FROM best LEFT JOIN buyers b ON best.customerid = b.customerid ORDER BY best.rank"""
+
+TOP_ITEMS_SQL = f"""WITH per_item AS (
+    SELECT itemno, count(*) AS n_lines, sum(CAST(quantity AS DOUBLE) * amount) AS value FROM {_LINES} GROUP BY itemno),
+best AS (
+    SELECT CAST(row_number() OVER (ORDER BY value DESC NULLS LAST, itemno) AS INTEGER) AS rank, itemno, n_lines, value
+    FROM per_item ORDER BY value DESC NULLS LAST, itemno LIMIT 10)
+SELECT best.rank, best.itemno, c.itemname, best.n_lines, best.value
+FROM best LEFT JOIN catalog c ON best.itemno = c.itemno ORDER BY best.rank"""
+
+NULLABLE_READ_SQL = f"""SELECT orderno, itemno, quantity, quantity IS NOT NULL AS has_quantity,
+       coalesce(quantity, 0) AS quantity_or_zero FROM {_LINES}"""
+
+WIDEN_NUMBERS_SQL = f"""SELECT orderno, itemno, quantity, CAST(quantity AS BIGINT) AS quantity_long,
+       CAST(quantity AS DECIMAL(38, 0)) AS quantity_big FROM {_LINES}"""

@@ -43,7 +43,7 @@ INSPECTION_COLUMNS = [
 ]
 INSPECTION_KEY = ["license", "inspectionid"]
 
-LINE_ORDER = [F.col("path"), F.col("line_no")]
+LINE_ORDER = ["path", "line_no"]
 
 
 def read_landed_text(spark: SparkSession, folder: str) -> DataFrame:
@@ -149,7 +149,7 @@ def parse_inspections(lines: DataFrame) -> DataFrame:
 
 # Names under which a loaded row keeps the position of the line it came from.
 SOURCE_COLUMNS = ["src_path", "src_line"]
-SOURCE_ORDER = [F.col("src_path"), F.col("src_line")]
+SOURCE_ORDER = ["src_path", "src_line"]
 
 
 def with_source_columns(schema: StructType) -> StructType:
@@ -169,6 +169,30 @@ def resolve(parsed: DataFrame, key: list[str], columns: list[str], with_source:
     return out.select(*columns, *(SOURCE_COLUMNS if with_source else []))
 
 
+def landed_fields_sql(prefix: str) -> str:
+    """Reference SQL (DuckDB) for one file family's lines with their split fields, as CTE ``fields``."""
+    return f"""fields AS (
+    SELECT path, line_no,
+           CASE WHEN regexp_full_match(line, ',+') THEN []::VARCHAR[]
+                ELSE string_split(regexp_replace(line, ',+$', ''), ',') END AS f
+    FROM landing_lines WHERE starts_with(path, '{prefix}'))"""
+
+
+def keyed_landing_sql(prefix: str, columns: list[str], key: list[str], casts: dict[str, str], min_fields: int) -> str:
+    """Reference SQL (DuckDB) for a keyed landing table as CTE ``loaded``: greatest (path, line_no) per key."""
+    exprs = []
+    for i, c in enumerate(columns):
+        e = f"f[{i + 1}]"
+        exprs.append(f"CAST({e} AS {casts[c]}) AS {c}" if c in casts else f"{e} AS {c}")
+    key_exprs = ", ".join(f"f[{columns.index(k) + 1}]" for k in key)
+    return f"""{landed_fields_sql(prefix)},
+loaded AS (
+    SELECT {', '.join(columns)} FROM (
+        SELECT {', '.join(exprs)},
+               row_number() OVER (PARTITION BY {key_exprs} ORDER BY path DESC, line_no DESC) AS rn
+        FROM fields WHERE len(f) >= {min_fields}) WHERE rn = 1)"""
+
+
 def trade_table(lines: DataFrame, with_source: bool = False) -> DataFrame:
     """The keyed trade table a load of ``lines`` produces."""
     return resolve(parse_trades(lines), TRADE_KEY, TRADE_COLUMNS, with_source)
