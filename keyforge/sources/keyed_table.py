@@ -101,6 +101,22 @@ def drop_keyed_table(spark: SparkSession, table: KeyedTable) -> None:
     spark.sql(f"DROP TABLE IF EXISTS {_quote(table.name)}")
 
 
+_OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
+
+
+def _overwrite_from(spark: SparkSession, staged: DataFrame, table: KeyedTable) -> None:
+    """Overwrite ``table`` with ``staged``: whole table, or only the partitions present in ``staged``."""
+    if not table.partition_by:
+        staged.write.insertInto(table.name, overwrite=True)
+        return
+    previous = spark.conf.get(_OVERWRITE_MODE)
+    spark.conf.set(_OVERWRITE_MODE, "dynamic")
+    try:
+        staged.write.insertInto(table.name, overwrite=True)
+    finally:
+        spark.conf.set(_OVERWRITE_MODE, previous)
+
+
 def upsert(
     spark: SparkSession,
     table: KeyedTable,
@@ -131,10 +147,7 @@ def upsert(
             # Few files per partition value; adaptive execution still splits a
             # value that holds a large share of the rows over several tasks.
             staged = staged.hint("rebalance", *table.partition_by)
-        writer = staged.write.mode("overwrite")
-        if table.partition_by:
-            writer = writer.option("partitionOverwriteMode", "dynamic")
-        writer.insertInto(table.name, overwrite=True)
+        _overwrite_from(spark, staged, table)
     finally:
         delete_path(spark, staging)
     spark.catalog.refreshTable(table.name)

@@ -21,7 +21,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
@@ -62,12 +62,29 @@ def read_landed_text(spark: SparkSession, folder: str) -> DataFrame:
         .select(
             F.col("_metadata.file_path").alias("_file"),
             F.col("_metadata.file_block_start").alias("_block"),
-            F.spark_partition_id().alias("_pid"),
-            F.monotonically_increasing_id().alias("_idx"),
-            F.regexp_replace("value", r"\r\z", "").alias("line"),
+            F.col("value").alias("line"),
         )
     )
-    chunks = raw.groupBy("_file", "_block", "_pid").agg(
+    return number_lines(raw.withColumn("path", relative_to(F.col("_file"), root)))
+
+
+def relative_to(file_path: Column, root: str) -> Column:
+    """A file path (as Spark reports it, with scheme) relative to folder ``root``."""
+    return F.regexp_replace(file_path, "^.*?" + _escape(_strip_scheme(root)) + "/", "")
+
+
+def number_lines(raw: DataFrame) -> DataFrame:
+    """Give text lines their 1-based line numbers within their files.
+
+    ``raw`` must come straight from a text scan (no shuffle in between) with
+    columns ``_file`` (file path), ``_block`` (byte offset of the split),
+    ``path`` (the name to report) and ``line``.  Each scan task numbers its own
+    lines; the line counts of the same file's earlier splits -- a tiny table
+    with one row per split -- give each split its starting number.  No file is
+    read whole by one task and no line order is lost in a shuffle.
+    """
+    scanned = raw.withColumn("_pid", F.spark_partition_id()).withColumn("_idx", F.monotonically_increasing_id())
+    chunks = scanned.groupBy("_file", "_block", "_pid").agg(
         F.min("_idx").alias("_first"), F.count(F.lit(1)).alias("_c")
     )
     chunks = chunks.withColumn(
@@ -79,12 +96,11 @@ def read_landed_text(spark: SparkSession, folder: str) -> DataFrame:
             F.lit(0),
         ),
     )
-    numbered = raw.join(chunks, ["_file", "_block", "_pid"])
-    relative = F.regexp_replace(F.col("_file"), "^.*?" + _escape(_strip_scheme(root)) + "/", "")
+    numbered = scanned.join(chunks, ["_file", "_block", "_pid"])
     return numbered.select(
-        relative.alias("path"),
+        "path",
         (F.col("_before") + F.col("_idx") - F.col("_first") + F.lit(1)).cast("bigint").alias("line_no"),
-        "line",
+        F.regexp_replace("line", r"\r\z", "").alias("line"),
     )
 
 
