@@ -20,7 +20,6 @@ path for plain functions:
 
 from __future__ import annotations
 
-import functools
 import sys
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import Any
@@ -60,39 +59,31 @@ def reduce_by_key(
 
     rows = df.select(*keys, *values).dropna(subset=list(values))
     key_fields = [rows.schema[k] for k in keys]
-    partial_schema = StructType(
-        key_fields + [StructField(n, output_type) for n in names] + [StructField("_salt", DoubleType())]
-    )
+    partial_schema = StructType(key_fields + [StructField(n, output_type) for n in names])
     n_keys = len(keys)
 
-    def combine_frame(pdf: pd.DataFrame, value_cols: list[str]) -> list[tuple]:
-        out = []
-        for key, group in pdf.groupby(list(keys), sort=False, dropna=False):
-            key = key if isinstance(key, tuple) else (key,)
-            tuples = group[value_cols].itertuples(index=False, name=None)
-            out.append((*key, *functools.reduce(fn, tuples)))
-        return out
-
-    def within_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        # Fold all batches of one input partition into one partial per key.
-        acc: dict[tuple, tuple] = {}
-        for pdf in batches:
-            for row in combine_frame(pdf, list(values)):
-                k, v = row[:n_keys], row[n_keys:]
-                acc[k] = fn(acc[k], v) if k in acc else v
-        if acc:
-            yield pd.DataFrame([(*k, *v, 0.0) for k, v in acc.items()], columns=[*keys, *names, "_salt"])
-
-    def across(pdf: pd.DataFrame) -> pd.DataFrame:
-        combined = combine_frame(pdf, names)
-        return pd.DataFrame([(*r, 0.0) for r in combined], columns=[*keys, *names, "_salt"])
-
-    partials = rows.mapInPandas(within_partition, partial_schema)
-    # Spread one key's partials over salt buckets, then combine the buckets.
-    partials = partials.withColumn("_salt", F.pmod(F.spark_partition_id(), F.lit(SALT_BUCKETS)).cast("double"))
-    level2 = partials.groupBy(*keys, "_salt").applyInPandas(across, partial_schema)
-    final = level2.groupBy(*keys).applyInPandas(across, partial_schema)
-    return final.drop("_salt")
+    def combine(value_cols: list[str]) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+        # Fold every row of one partition into one value per key, in a dict.
+        def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            acc: dict[tuple, tuple] = {}
+            for pdf in batches:
+                for row in pdf[[*keys, *value_cols]].itertuples(index=False, name=None):
+                    k, v = row[:n_keys], row[n_keys:]
+                    acc[k] = fn(acc[k], v) if k in acc else v
+            if acc:
+                yield pd.DataFrame([(*k, *v) for k, v in acc.items()], columns=[*keys, *names])
+
+        return run
+
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Level 1: one partial per (input partition, key) -- the map-side combine.
+    partials = rows.mapInPandas(combine(list(values)), partial_schema)
+    # Level 2: a key's partials are spread over salt buckets by their source
+    # partition, so a key present everywhere is combined by many tasks.
+    salted = partials.withColumn("_salt", F.pmod(F.spark_partition_id(), F.lit(SALT_BUCKETS)))
+    level2 = salted.repartition(n, *keys, "_salt").drop("_salt").mapInPandas(combine(names), partial_schema)
+    # Level 3: at most SALT_BUCKETS partials per key remain.
+    return level2.repartition(n, *keys).mapInPandas(combine(names), partial_schema)
 
 
 def expand_rows(

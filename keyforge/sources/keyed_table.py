@@ -131,6 +131,18 @@ def upsert(
     """
     target = spark.table(table.name)
     columns = target.columns
+    if not target.inputFiles():
+        # Nothing stored can clash: resolve the batch and write it directly
+        # (the job does not read the table it overwrites, so no staging copy).
+        batch = latest_per_key(
+            require_keys(updates.select(*columns), table.key), table.key, list(order) or [F.lit(0)], columns=columns
+        )
+        staged = batch.select(*columns)
+        if table.partition_by:
+            staged = staged.hint("rebalance", *table.partition_by)
+        _overwrite_from(spark, staged, table)
+        spark.catalog.refreshTable(table.name)
+        return
     incoming = require_keys(updates.select(*columns), table.key).withColumn("_incoming", F.lit(1))
     stored = target
     if table.partition_by:
