@@ -24,9 +24,17 @@ DIMENSIONS = (
 )
 
 
-def distinct_events(event_log: DataFrame) -> DataFrame:
-    """One row per event id (copies share every column)."""
-    return distinct_by(event_log, ["eventid"])
+def distinct_events(event_log: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """One row per event id, keeping ``columns`` (default: all).
+
+    Copies of an event share every column, so the distinct rows of the needed
+    columns (with the id) are one row per event.  ``distinct`` groups on those
+    columns with no aggregate buffer, so it runs as a hash aggregate that
+    combines copies map-side, and only the needed columns are scanned.
+    """
+    if columns is None:
+        return distinct_by(event_log, ["eventid"])
+    return event_log.select("eventid", *[c for c in columns if c != "eventid"]).distinct()
 
 
 def events(spark: SparkSession, base: str) -> DataFrame:
@@ -36,7 +44,7 @@ def events(spark: SparkSession, base: str) -> DataFrame:
 def frequency_report(event_rows: DataFrame) -> DataFrame:
     """Counts per value of each dimension with printable labels, ordered by dimension then value."""
     names = [d for d, _ in DIMENSIONS]
-    counted = frequencies(event_rows.select(*names), names)
+    counted = frequencies(distinct_events(event_rows, names).select(*names), names)
     display = None
     dim_index = None
     numeric_value = None
@@ -63,12 +71,12 @@ def frequency_report(event_rows: DataFrame) -> DataFrame:
 
 
 def event_frequency_report(spark: SparkSession, base: str) -> DataFrame:
-    return frequency_report(events(spark, base))
+    return frequency_report(read_table(spark, base, "event_log"))
 
 
 def event_type_by_date(spark: SparkSession, base: str) -> DataFrame:
     return (
-        events(spark, base)
+        distinct_events(read_table(spark, base, "event_log"), ["eventdate", "eventtype"])
         .groupBy("eventdate", "eventtype")
         .agg(F.count(F.lit(1)).alias("n_events"))
         .orderBy("eventdate", "eventtype")

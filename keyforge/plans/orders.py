@@ -101,7 +101,8 @@ def top_customers_by_value(spark: SparkSession, base: str, k: int = 10) -> DataF
     owners = read_table(spark, base, "purchase_orders").select("orderno", "customerid").distinct()
     per_customer = owners.join(per_order, "orderno", "left").groupBy("customerid").agg(F.sum("v").alias("value"))
     best = top_k(per_customer, [F.col("value").desc_nulls_last(), F.col("customerid").asc()], k)
-    named = best.join(buyers(spark, base), "customerid", "left")
+    # The k winners (at most k rows) are broadcast to look up their names.
+    named = buyers(spark, base).join(F.broadcast(best), "customerid", "right")
     return named.select("rank", "customerid", "customername", "value").orderBy("rank")
 
 
@@ -112,7 +113,8 @@ def top_items_by_value(spark: SparkSession, base: str, k: int = 10) -> DataFrame
     )
     best = top_k(per_item, [F.col("value").desc_nulls_last(), F.col("itemno").asc()], k)
     catalog = read_table(spark, base, "catalog").select("itemno", "itemname")
-    return best.join(catalog, "itemno", "left").select("rank", "itemno", "itemname", "n_lines", "value").orderBy("rank")
+    named = catalog.join(F.broadcast(best), "itemno", "right")
+    return named.select("rank", "itemno", "itemname", "n_lines", "value").orderBy("rank")
 
 
 def nullable_read(spark: SparkSession, base: str) -> DataFrame:

@@ -25,7 +25,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from keyforge.plans.drugs import DRUG_SCHEMA
 from keyforge.plans.inspections import INSPECTION_SCHEMA
 from keyforge.plans.ledger import LEDGER_KEY, LEDGER_ORDER, LEDGER_SCHEMA
-from keyforge.plans.trades import TRADE_SCHEMA
+from keyforge.plans.trades import TRADE_SCHEMA, create_trade_table
 from keyforge.sources.keyed_table import KeyedTable, create_keyed_table
 from keyforge.sources.landing import (
     DRUG_KEY,
@@ -81,7 +81,15 @@ def landed_text_stream(
 
 
 def create_landing_table(spark: SparkSession, family: str, name: str) -> KeyedTable:
-    """The keyed table of one file family, keeping each row's source line position."""
+    """The keyed table of one file family, keeping each row's source line position.
+
+    Trades are partitioned by trading day (part of their key), so a micro-batch
+    rewrites only the days its files carry.  Drug-event and inspection keys
+    hold no coarse column, so their tables are rewritten whole per batch;
+    give those streams batches of many files.
+    """
+    if family == "trade":
+        return create_trade_table(spark, name)
     _, schema, key = FAMILIES[family]
     return create_keyed_table(spark, name, with_source_columns(schema), key)
 

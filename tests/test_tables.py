@@ -20,7 +20,7 @@ from keyforge.sources.keyed_table import (
     read_keyed,
     upsert,
 )
-from keyforge.sources.landing import drug_table, inspection_table, read_landed_text, trade_table
+from keyforge.sources.landing import TRADE_COLUMNS, drug_table, inspection_table, read_landed_text, trade_table
 
 LEDGER_ROWS_SCHEMA = "accno string, date string, id string, amount double, loaded_at timestamp"
 
@@ -151,7 +151,8 @@ def test_trade_load_failure_writes_nothing(spark):
     bad = landed(spark, [("landing/trade/e/a.csv", 1, "QB,2024-01-01,9,9,9,9,9"), ("landing/trade/e/a.csv", 2, "QC,short")])
     with pytest.raises(Exception):
         load_trades(spark, bad, name)
-    assert [tuple(r)[:7] for r in read_keyed(spark, table).collect()] == [("QB", "2024-01-01", 5.0, 6.0, 4.0, 5.5, 10)]
+    stored = read_keyed(spark, table).select(*TRADE_COLUMNS).collect()
+    assert [tuple(r) for r in stored] == [("QB", "2024-01-01", 5.0, 6.0, 4.0, 5.5, 10)]
 
 
 def test_drug_loader_skips_short_lines_and_cuts_quoted_names(spark):
