@@ -80,6 +80,27 @@ def failed_top_restaurants(spark: SparkSession, base: str, k: int = 10) -> DataF
     return top_counts(rows, "name", "occurcount", k)
 
 
+def license_history(inspection_rows: DataFrame) -> DataFrame:
+    """Per license: inspections, failures, first and last inspection day, and the latest result.
+
+    Inspection dates are ``MM/DD/YYYY`` text; a date that does not parse is
+    ignored for the first/last days and ranks below every parsed date when
+    choosing the latest result (ties by inspection id).
+    """
+    day = F.try_to_date(F.col("inspectiondate"), "MM/dd/yyyy")
+    return inspection_rows.groupBy("license").agg(
+        F.count(F.lit(1)).alias("n_inspections"),
+        F.count_if(F.col("results") == FAIL).alias("n_failed"),
+        F.min(day).alias("first_date"),
+        F.max(day).alias("last_date"),
+        F.max_by("results", F.struct(day, F.col("inspectionid"))).alias("last_result"),
+    )
+
+
+def inspection_license_history(spark: SparkSession, base: str) -> DataFrame:
+    return license_history(inspections(spark, base))
+
+
 def closed_restaurants(spark: SparkSession, base: str) -> DataFrame:
     """Name and address of every restaurant inspection found out of business, sorted by name."""
     rows = inspections(spark, base).where(
@@ -108,5 +129,15 @@ FAILED_TOP_RISKS_SQL = _top_names_sql("risk", f"results = '{FAIL}'")
 CONDITIONAL_TOP_NAMES_SQL = _top_names_sql("name", f"results = '{CONDITIONAL_PASS}'")
 FAILED_TOP_RESTAURANTS_SQL = _top_names_sql("name", f"results = '{FAIL}' AND facilitytype = '{RESTAURANT}'")
 
+LICENSE_HISTORY_SQL = f"""WITH {INSPECTION_CTE},
+dated AS (SELECT *, try_strptime(inspectiondate, '%m/%d/%Y')::DATE AS day FROM loaded),
+latest AS (
+    SELECT license, results AS last_result FROM (
+        SELECT license, results, row_number() OVER (
+            PARTITION BY license ORDER BY day DESC NULLS LAST, inspectionid DESC) AS rn FROM dated) WHERE rn = 1)
+SELECT d.license, count(*) AS n_inspections, count(*) FILTER (WHERE results = '{FAIL}') AS n_failed,
+       min(day) AS first_date, max(day) AS last_date, any_value(l.last_result) AS last_result
+FROM dated d JOIN latest l ON d.license = l.license GROUP BY d.license"""
+
 CLOSED_RESTAURANTS_SQL = f"""WITH {INSPECTION_CTE}
 SELECT name, address FROM loaded WHERE results = '{OUT_OF_BUSINESS}' AND facilitytype = '{RESTAURANT}' ORDER BY name"""

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType, TimestampType
 
@@ -253,6 +253,74 @@ def ledger_sorted_by_amount(spark: SparkSession, base: str) -> DataFrame:
     return with_positions(rows, order)
 
 
+def daily_balances(current: DataFrame) -> DataFrame:
+    """Per account and booking day: the day's net amount, its transaction count and the running balance.
+
+    Days are first aggregated per account (combined map-side, so a hot account
+    costs no more than its number of days); the running balance is a window
+    over those daily rows, whose count per account is bounded by the number of
+    booking days, not by the number of transactions.  Days order as text, so
+    an impossible date such as ``2024-03-00`` sorts among its neighbours.
+    """
+    per_day = current.groupBy("accno", "date").agg(
+        F.sum("amount").alias("day_total"), F.count(F.lit(1)).alias("n_transactions")
+    )
+    by_day = Window.partitionBy("accno").orderBy("date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return per_day.select(
+        "accno",
+        "date",
+        "day_total",
+        "n_transactions",
+        F.sum(F.coalesce(F.col("day_total"), F.lit(0.0))).over(by_day).alias("balance"),
+    )
+
+
+def account_daily_balance(spark: SparkSession, base: str) -> DataFrame:
+    return daily_balances(ledger(spark, base))
+
+
+def load_quality(raw: DataFrame) -> DataFrame:
+    """Per booking day, how clean the raw loads were.
+
+    ``raw_rows`` all loaded rows; ``keys`` distinct ``(accno, date, id)``;
+    ``repeated_rows`` rows that exactly repeat another; ``corrected_keys`` keys
+    loaded with more than one distinct version; ``late_rows`` rows loaded more
+    than one day after their booking day (only for valid day text);
+    ``null_amounts`` rows without an amount.  Two aggregates, both combined
+    map-side: versions per key, then per day.
+    """
+    booked = F.try_to_date(F.col("date"), "yyyy-MM-dd")
+    rows = raw.select(
+        "accno",
+        "date",
+        "id",
+        "amount",
+        "loaded_at",
+        F.when(F.datediff(F.to_date("loaded_at"), booked) > 1, 1).otherwise(0).alias("_late"),
+    )
+    per_version = rows.groupBy("accno", "date", "id", "amount", "loaded_at").agg(
+        F.count(F.lit(1)).alias("_copies"), F.max("_late").alias("_late")
+    )
+    per_key = per_version.groupBy("accno", "date", "id").agg(
+        F.sum("_copies").alias("_rows"),
+        F.count(F.lit(1)).alias("_versions"),
+        F.sum(F.col("_copies") * F.col("_late")).alias("_late_rows"),
+        F.sum(F.when(F.col("amount").isNull(), F.col("_copies")).otherwise(0)).alias("_nulls"),
+    )
+    return per_key.groupBy("date").agg(
+        F.sum("_rows").alias("raw_rows"),
+        F.count(F.lit(1)).alias("keys"),
+        (F.sum("_rows") - F.sum("_versions")).alias("repeated_rows"),
+        F.count_if(F.col("_versions") > 1).alias("corrected_keys"),
+        F.sum("_late_rows").alias("late_rows"),
+        F.sum("_nulls").alias("null_amounts"),
+    )
+
+
+def ledger_load_quality(spark: SparkSession, base: str) -> DataFrame:
+    return load_quality(read_table(spark, base, "ledger_entries"))
+
+
 def daily_active_accounts_approx(spark: SparkSession, base: str, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct accounts per booking day (HyperLogLog++), with exact raw row counts."""
     raw = read_table(spark, base, "ledger_entries")
@@ -319,3 +387,24 @@ FROM current_ledger ORDER BY position"""
 
 DAILY_ACCOUNTS_EXACT_SQL = """SELECT date, count(DISTINCT accno) AS accounts, count(*) AS n_rows
 FROM ledger_entries GROUP BY date"""
+
+DAILY_BALANCE_SQL = f"""WITH {CURRENT_LEDGER_CTE},
+per_day AS (SELECT accno, date, sum(amount) AS day_total, count(*) AS n_transactions
+            FROM current_ledger GROUP BY accno, date)
+SELECT accno, date, day_total, n_transactions,
+       sum(coalesce(day_total, 0.0)) OVER (PARTITION BY accno ORDER BY date
+                                           ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS balance
+FROM per_day"""
+
+LOAD_QUALITY_SQL = """WITH rows AS (
+    SELECT *, CASE WHEN CAST(loaded_at AS DATE) - try_strptime(date, '%Y-%m-%d')::DATE > 1 THEN 1 ELSE 0 END AS late
+    FROM ledger_entries),
+per_key AS (
+    SELECT accno, date, id, count(*) AS n,
+           count(DISTINCT (amount, loaded_at)) AS versions,
+           sum(late) AS late_rows, count(*) FILTER (WHERE amount IS NULL) AS nulls
+    FROM rows GROUP BY accno, date, id)
+SELECT date, sum(n) AS raw_rows, count(*) AS keys, sum(n) - sum(versions) AS repeated_rows,
+       count(*) FILTER (WHERE versions > 1) AS corrected_keys, sum(late_rows) AS late_rows,
+       sum(nulls) AS null_amounts
+FROM per_key GROUP BY date"""
