@@ -37,13 +37,19 @@ def bipartite_components(edges: DataFrame, left: str, right: str) -> DataFrame:
     for _ in range(MAX_ROUNDS):
         right_min = links.join(labels, "u").groupBy("r").agg(F.min("label").alias("m"))
         offered = links.join(right_min, "r").groupBy("u").agg(F.min("m").alias("m"))
-        stepped = labels.join(offered, "u", "left").select(
+        # Hooking: a node's current label (its root) also takes the smaller
+        # label the node found, so every node pointing at that root learns it
+        # through the jumps below instead of waiting for its own propagation.
+        hooks = labels.join(offered, "u").groupBy("label").agg(F.min("m").alias("m")).withColumnRenamed("label", "u")
+        candidates = offered.unionByName(hooks).groupBy("u").agg(F.min("m").alias("m"))
+        jumped = labels.join(candidates, "u", "left").select(
             "u", F.least(F.col("label"), F.coalesce(F.col("m"), F.col("label"))).alias("label")
         )
-        parent = stepped.select(F.col("u").alias("label"), F.col("label").alias("grand"))
-        jumped = stepped.join(parent, "label", "left").select(
-            "u", F.least(F.col("label"), F.coalesce(F.col("grand"), F.col("label"))).alias("label")
-        )
+        for _jump in range(2):
+            parent = jumped.select(F.col("u").alias("label"), F.col("label").alias("grand"))
+            jumped = jumped.join(parent, "label", "left").select(
+                "u", F.least(F.col("label"), F.coalesce(F.col("grand"), F.col("label"))).alias("label")
+            )
         jumped = reliable_checkpoint(jumped)
         changed = jumped.join(labels.withColumnRenamed("label", "old"), "u").where(F.col("label") != F.col("old")).limit(1).count()
         labels = jumped
