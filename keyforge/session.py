@@ -34,14 +34,19 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 
 
 def reliable_checkpoint(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder and cut its lineage.
+    """Materialise ``df`` as a Parquet table in the shared work folder and read it back.
 
     Used where a plan reads the same intermediate twice and both reads must see
     identical rows (for example row positions after a range-partitioned sort),
     and so that a lost executor does not force recomputation from the source.
+    Unlike ``Dataset.checkpoint``, which computes the plan once for the action
+    and again to write the checkpoint, the write computes it exactly once and
+    stores it columnar and compressed.
     """
-    work_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = scratch_path(spark, "checkpoint")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def delete_path(spark: SparkSession, path: str) -> None:
