@@ -116,7 +116,7 @@ def shared_ip_account_groups(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-# -- reference SQL (DuckDB, input tables as views) ------------------------------
+# -- equivalent SQL (DuckDB, input tables as views) ------------------------------
 
 _LOGINS = "(SELECT DISTINCT accno, ipaddress, date FROM login_ips)"
 

@@ -70,7 +70,7 @@ def table_row_counts(spark: SparkSession, base: str) -> DataFrame:
     return row_counts(spark, base, INPUT_TABLES)
 
 
-# -- reference SQL (DuckDB, input tables as views) ------------------------------
+# -- equivalent SQL (DuckDB, input tables as views) ------------------------------
 
 LIFECYCLE_SQL = """SELECT count(DISTINCT itemno) AS n_rows, min(itemno) AS first_itemno,
        arg_min(itemname, itemno) AS first_itemname, count(DISTINCT itemunit) AS n_units FROM catalog"""

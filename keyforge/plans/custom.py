@@ -64,7 +64,7 @@ def custom_row_function(spark: SparkSession, base: str) -> DataFrame:
     return map_rows(watched, direction, ["amount"], "direction", StringType())
 
 
-# -- reference SQL (DuckDB, input tables as views) ------------------------------
+# -- equivalent SQL (DuckDB, input tables as views) ------------------------------
 
 CUSTOM_REDUCER_SQL = f"""WITH {CURRENT_LEDGER_CTE}
 SELECT accno, sum(amount) AS total, min(amount) AS lowest, max(amount) AS highest

@@ -52,7 +52,7 @@ def drugs_least_reported(spark: SparkSession, base: str, k: int = 10) -> DataFra
     return top_counts(drugs(spark, base), "drugname", "eventcount", k, ascending=True)
 
 
-# -- reference SQL (DuckDB, input tables as views) ------------------------------
+# -- equivalent SQL (DuckDB, input tables as views) ------------------------------
 
 DRUG_CTE = keyed_landing_sql(DRUG_PREFIX, DRUG_COLUMNS, DRUG_KEY, {}, 5)
 

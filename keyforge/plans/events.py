@@ -83,7 +83,7 @@ def event_type_by_date(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-# -- reference SQL (DuckDB, input tables as views) ------------------------------
+# -- equivalent SQL (DuckDB, input tables as views) ------------------------------
 
 EVENTS_CTE = """events AS (
     SELECT * FROM event_log QUALIFY row_number() OVER (PARTITION BY eventid ORDER BY received_at) = 1)"""

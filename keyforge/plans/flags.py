@@ -93,7 +93,7 @@ def flagged_account_exposure(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-# -- reference SQL (DuckDB, input tables as views) ------------------------------
+# -- equivalent SQL (DuckDB, input tables as views) ------------------------------
 
 # Flag-list entries: split at commas, trailing empty fields dropped.
 ENTRIES_CTE = """entries AS (

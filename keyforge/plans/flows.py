@@ -130,7 +130,7 @@ def lowest_deposit(spark: SparkSession, base: str) -> DataFrame:
     return extreme_deposit(ledger(spark, base), largest=False)
 
 
-# -- reference SQL (DuckDB, input tables as views) ------------------------------
+# -- equivalent SQL (DuckDB, input tables as views) ------------------------------
 
 _FLOWS_CTE = f"""{CURRENT_LEDGER_CTE},
 flows AS (SELECT accno, date, id, amount,

@@ -109,7 +109,7 @@ def closed_restaurants(spark: SparkSession, base: str) -> DataFrame:
     return rows.select("name", "address").orderBy("name")
 
 
-# -- reference SQL (DuckDB, input tables as views) ------------------------------
+# -- equivalent SQL (DuckDB, input tables as views) ------------------------------
 
 INSPECTION_CTE = keyed_landing_sql(INSPECTION_PREFIX, INSPECTION_COLUMNS, INSPECTION_KEY, {}, 15)
 

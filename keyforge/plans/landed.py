@@ -19,7 +19,7 @@ def split_fields(spark: SparkSession, base: str) -> DataFrame:
     return split_lines(read_table(spark, base, "landing_lines"))
 
 
-# Reference SQL (DuckDB, input tables as views).
+# Equivalent SQL (DuckDB, input tables as views).
 SPLIT_FIELDS_SQL = """SELECT path, line_no, f AS fields, CAST(len(f) AS INTEGER) AS n_fields FROM (
     SELECT path, line_no,
            CASE WHEN regexp_full_match(line, ',+') THEN []::VARCHAR[]

@@ -330,7 +330,7 @@ def daily_active_accounts_approx(spark: SparkSession, base: str, rsd: float = 0.
     )
 
 
-# -- reference SQL ------------------------------------------------------------
+# -- equivalent SQL ------------------------------------------------------------
 # Plain SQL statements of the same results, written for DuckDB over the input
 # tables registered as views under their own names.  Tests compare each job
 # with its statement.

@@ -139,7 +139,7 @@ def widen_numbers(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-# -- reference SQL (DuckDB, input tables as views) ------------------------------
+# -- equivalent SQL (DuckDB, input tables as views) ------------------------------
 
 _HEADERS = "(SELECT DISTINCT orderno, date, customerid FROM purchase_orders)"
 _LINES = "(SELECT DISTINCT orderno, itemno, itemname, quantity, amount FROM order_lines)"

@@ -186,7 +186,7 @@ def resolve(parsed: DataFrame, key: list[str], columns: list[str], with_source:
 
 
 def landed_fields_sql(prefix: str) -> str:
-    """Reference SQL (DuckDB) for one file family's lines with their split fields, as CTE ``fields``."""
+    """Equivalent SQL (DuckDB) for one file family's lines with their split fields, as CTE ``fields``."""
     return f"""fields AS (
     SELECT path, line_no,
            CASE WHEN regexp_full_match(line, ',+') THEN []::VARCHAR[]
@@ -195,7 +195,7 @@ def landed_fields_sql(prefix: str) -> str:
 
 
 def keyed_landing_sql(prefix: str, columns: list[str], key: list[str], casts: dict[str, str], min_fields: int) -> str:
-    """Reference SQL (DuckDB) for a keyed landing table as CTE ``loaded``: greatest (path, line_no) per key."""
+    """Equivalent SQL (DuckDB) for a keyed landing table as CTE ``loaded``: greatest (path, line_no) per key."""
     exprs = []
     for i, c in enumerate(columns):
         e = f"f[{i + 1}]"

@@ -50,7 +50,7 @@ def odd() -> str:
 
 
 def duck(base: str, sql: str) -> pd.DataFrame:
-    """Run reference SQL in DuckDB over the input tables of ``base`` registered as views."""
+    """Run equivalent SQL in DuckDB over the input tables of ``base`` registered as views."""
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for name in INPUT_TABLES:
