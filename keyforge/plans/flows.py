@@ -28,6 +28,21 @@ def deposits(current: DataFrame) -> DataFrame:
     return current.where(F.col("amount") > 0)
 
 
+def withdrawals(current: DataFrame) -> DataFrame:
+    """Rows with a negative amount; the sign is kept."""
+    return current.where(F.col("amount") < 0)
+
+
+def union_all(first: DataFrame, second: DataFrame) -> DataFrame:
+    """Rows of both inputs, repeats kept, columns matched by name.
+
+    ``union_all(deposits(c), withdrawals(c))`` is the combined flow table:
+    zero and null amounts are in neither part.  The jobs use the single
+    filter of ``flow_table`` instead, which reads the ledger once.
+    """
+    return first.unionByName(second)
+
+
 def flow_summary(current: DataFrame) -> DataFrame:
     """Sum, extremes, mean and count per ``(accno, flow)`` plus ``flow = 'all'`` per account.
 

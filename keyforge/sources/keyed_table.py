@@ -101,6 +101,29 @@ def drop_keyed_table(spark: SparkSession, table: KeyedTable) -> None:
     spark.sql(f"DROP TABLE IF EXISTS {_quote(table.name)}")
 
 
+def upsert_positional(
+    spark: SparkSession,
+    table: KeyedTable,
+    rows: DataFrame,
+    columns: Sequence[str] | None = None,
+    order: Sequence[Column | str] = (),
+) -> None:
+    """Upsert rows whose columns are bound by position.
+
+    ``rows``' columns are renamed, in order, to ``columns`` (default: all the
+    table's columns); a table column left out must be nullable and is written
+    as null.
+    """
+    target = spark.table(table.name).schema
+    names = list(columns) if columns is not None else target.fieldNames()
+    if len(names) != len(rows.columns):
+        raise ValueError(f"{len(rows.columns)} columns given for {len(names)} names")
+    bound = rows.toDF(*names)
+    missing = [f for f in target.fields if f.name not in names]
+    bound = bound.select(*names, *[F.lit(None).cast(f.dataType).alias(f.name) for f in missing])
+    upsert(spark, table, bound, order)
+
+
 _OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
 
 

@@ -7,8 +7,10 @@ later selects two columns and filters on a key reads only those.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -64,6 +66,30 @@ def select_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return df.select(*columns)
 
 
+def rows_source(spark: SparkSession, rows: Sequence[tuple], schema: StructType | str) -> DataFrame:
+    """A distributed table from a small collection of tuples held by the caller.
+
+    Meant for dimension-sized inputs such as parameter lists; large inputs
+    belong in files read by the executors.
+    """
+    return spark.createDataFrame(list(rows), schema)
+
+
+@contextmanager
+def cached_scan(df: DataFrame) -> Iterator[DataFrame]:
+    """Reuse one scan across several queries inside a ``with`` block.
+
+    The rows are kept in executor memory, spilling to disk, and released on
+    exit.  A lost executor's share is recomputed from the source, so the cached
+    plan must be deterministic (a file scan and narrow transformations are).
+    """
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        yield cached
+    finally:
+        cached.unpersist()
+
+
 def row_counts(spark: SparkSession, base: str, names: Sequence[str] = INPUT_TABLES) -> DataFrame:
     """``(table_name, row_count)`` for each input table, repeats counted.
 

@@ -210,6 +210,25 @@ def test_read_landed_text_numbers_lines_exactly(spark):
     assert by_file["landing/drug/b.txt"] == {1: "", 2: "x,y,,", 3: "last"}
 
 
+def test_positional_upsert_rows_source_and_cached_scan(spark):
+    from keyforge.plans.flows import deposits, flow_table, union_all, withdrawals
+    from keyforge.sources.keyed_table import upsert_positional
+    from keyforge.sources.tables import cached_scan, rows_source
+
+    schema = StructType([StructField("k", StringType()), StructField("v", DoubleType()), StructField("note", StringType())])
+    table = create_keyed_table(spark, fresh("positional"), schema, ["k"])
+    upsert_positional(spark, table, rows_source(spark, [("a", 1.0), ("b", -2.0)], "x string, y double"), ["k", "v"])
+    upsert_positional(spark, table, rows_source(spark, [("a", 3.0, "again")], "p string, q double, r string"))
+    assert sorted(tuple(r) for r in read_keyed(spark, table).collect()) == [("a", 3.0, "again"), ("b", -2.0, None)]
+
+    current = ledger.current_ledger(ledger_rows(spark, RAW))
+    with cached_scan(current) as shared:
+        combined = union_all(deposits(shared), withdrawals(shared))
+        assert sorted(map(tuple, combined.select("id", "amount").collect())) == sorted(
+            map(tuple, flow_table(shared).select("id", "amount").collect())
+        )
+
+
 def test_typed_ledger_schema():
     assert ledger.LEDGER_SCHEMA.fieldNames() == ["accno", "date", "id", "amount", "loaded_at"]
     assert isinstance(ledger.LEDGER_SCHEMA["loaded_at"].dataType, TimestampType)
