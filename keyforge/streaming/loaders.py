@@ -26,7 +26,7 @@ from keyforge.plans.drugs import DRUG_SCHEMA
 from keyforge.plans.inspections import INSPECTION_SCHEMA
 from keyforge.plans.ledger import LEDGER_KEY, LEDGER_ORDER, LEDGER_SCHEMA
 from keyforge.plans.trades import TRADE_SCHEMA, create_trade_table
-from keyforge.sources.keyed_table import KeyedTable, create_keyed_table
+from keyforge.sources.keyed_table import KeyedTable, create_keyed_table, upsert
 from keyforge.sources.landing import (
     DRUG_KEY,
     INSPECTION_KEY,
@@ -157,8 +157,6 @@ def start_event_counts(
     )
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        from keyforge.sources.keyed_table import upsert
-
         upsert(batch.sparkSession, table, batch.select(*EVENT_COUNT_SCHEMA.fieldNames()))
 
     writer = counts.writeStream.outputMode("update").foreachBatch(merge).option("checkpointLocation", checkpoint)
