@@ -94,6 +94,36 @@ def cogroup_trans_ips(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def activity_window(holder_df: DataFrame, current: DataFrame, logins: DataFrame) -> DataFrame:
+    """Per holder with transactions: first and last booking day, and logins inside that window.
+
+    Days are compared as ``YYYY-MM-DD`` text.  The ledger is reduced to one row
+    per account before any join, so a hot account's transactions never meet
+    its logins row by row.
+    """
+    span = current.groupBy("accno").agg(
+        F.min("date").alias("first_day"), F.max("date").alias("last_day"), F.count(F.lit(1)).alias("n_transactions")
+    )
+    spanned = holder_df.select("accno").join(span, "accno")
+    inside = (
+        logins.join(spanned.select("accno", "first_day", "last_day"), "accno")
+        .where((F.col("date") >= F.col("first_day")) & (F.col("date") <= F.col("last_day")))
+        .groupBy("accno")
+        .agg(F.count_distinct("ipaddress").alias("n_addresses"))
+    )
+    return spanned.join(inside, "accno", "left").select(
+        "accno",
+        "first_day",
+        "last_day",
+        "n_transactions",
+        F.coalesce(F.col("n_addresses"), F.lit(0)).cast("bigint").alias("n_addresses"),
+    )
+
+
+def holder_activity_window(spark: SparkSession, base: str) -> DataFrame:
+    return activity_window(holders(spark, base), ledger(spark, base), login_rows(spark, base))
+
+
 def shared_ip_account_groups(spark: SparkSession, base: str) -> DataFrame:
     """Accounts grouped by shared login addresses, followed transitively.
 
@@ -142,6 +172,15 @@ FROM holders h LEFT JOIN current_ledger l ON h.accno = l.accno ORDER BY h.accno"
 LEDGER_IP_REPORT_SQL = f"""WITH {CURRENT_LEDGER_CTE}
 SELECT l.accno, l.id, l.amount, i.ipaddress FROM current_ledger l JOIN {_LOGINS} i ON l.accno = i.accno"""
 
+ACTIVITY_WINDOW_SQL = f"""WITH {CURRENT_LEDGER_CTE},
+span AS (SELECT accno, min(date) AS first_day, max(date) AS last_day, count(*) AS n_transactions
+         FROM current_ledger WHERE accno IN (SELECT accno FROM holders) GROUP BY accno),
+inside AS (SELECT s.accno, count(DISTINCT i.ipaddress) AS n_addresses
+           FROM span s JOIN {_LOGINS} i ON s.accno = i.accno
+           WHERE i.date >= s.first_day AND i.date <= s.last_day GROUP BY s.accno)
+SELECT s.accno, s.first_day, s.last_day, s.n_transactions, coalesce(inside.n_addresses, 0) AS n_addresses
+FROM span s LEFT JOIN inside ON s.accno = inside.accno"""
+
 COGROUP_SQL = f"""WITH {CURRENT_LEDGER_CTE},
 a AS (SELECT accno, list_sort(list(amount), 'ASC', 'NULLS FIRST') AS amounts FROM current_ledger GROUP BY accno),
 b AS (SELECT accno, list_sort(list(ipaddress)) AS ipaddresses FROM {_LOGINS} GROUP BY accno)

@@ -9,6 +9,7 @@ Per ``(primaryid, caseid, drugseq)`` the line from the greatest
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from keyforge.operators.ranking import top_counts
@@ -52,6 +53,26 @@ def drugs_least_reported(spark: SparkSession, base: str, k: int = 10) -> DataFra
     return top_counts(drugs(spark, base), "drugname", "eventcount", k, ascending=True)
 
 
+# Role codes of a drug in a report, in their usual order: primary suspect,
+# secondary suspect, concomitant, interacting.
+ROLE_CODES = ("PS", "SS", "C", "I")
+
+
+def role_mix(drug_rows: DataFrame) -> DataFrame:
+    """Per exact drug name: reports in total and per role code (other codes counted apart).
+
+    One aggregate with conditional counts, combined map-side; no pivot pass to
+    discover the codes.
+    """
+    counts = [F.count_if(F.col("rolecod") == code).alias(f"n_{code.lower()}") for code in ROLE_CODES]
+    other = F.count_if(~F.col("rolecod").isin(*ROLE_CODES)).alias("n_other")
+    return drug_rows.groupBy("drugname").agg(F.count(F.lit(1)).alias("n_reports"), *counts, other)
+
+
+def drug_role_mix(spark: SparkSession, base: str) -> DataFrame:
+    return role_mix(drugs(spark, base))
+
+
 # -- equivalent SQL (DuckDB, input tables as views) ------------------------------
 
 DRUG_CTE = keyed_landing_sql(DRUG_PREFIX, DRUG_COLUMNS, DRUG_KEY, {}, 5)
@@ -62,6 +83,13 @@ DRUGS_MOST_SQL = f"""WITH {DRUG_CTE}
 SELECT CAST(row_number() OVER (ORDER BY count(*) DESC, drugname) AS INTEGER) AS rank, drugname, count(*) AS eventcount
 FROM loaded GROUP BY drugname ORDER BY rank LIMIT 10"""
 
+ROLE_MIX_SQL = f"""WITH {DRUG_CTE}
+SELECT drugname, count(*) AS n_reports,
+       count(*) FILTER (WHERE rolecod = 'PS') AS n_ps, count(*) FILTER (WHERE rolecod = 'SS') AS n_ss,
+       count(*) FILTER (WHERE rolecod = 'C') AS n_c, count(*) FILTER (WHERE rolecod = 'I') AS n_i,
+       count(*) FILTER (WHERE rolecod NOT IN ('PS', 'SS', 'C', 'I')) AS n_other
+FROM loaded GROUP BY drugname"""
+
 DRUGS_LEAST_SQL = f"""WITH {DRUG_CTE}
 SELECT CAST(row_number() OVER (ORDER BY count(*) ASC, drugname) AS INTEGER) AS rank, drugname, count(*) AS eventcount
 FROM loaded GROUP BY drugname ORDER BY rank LIMIT 10"""
