@@ -74,6 +74,10 @@ def create_keyed_table(
     missing = [k for k in [*key, *partition_by] if k not in schema.fieldNames()]
     if missing:
         raise ValueError(f"key or partition columns not in schema: {missing}")
+    if not set(partition_by) <= set(key):
+        # An upsert reads only the partitions its batch touches, so a key must
+        # never move between partitions: partition columns come from the key.
+        raise ValueError(f"partition columns {list(partition_by)} must be part of the key {list(key)}")
     cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
     parts = f" PARTITIONED BY ({', '.join(f'`{p}`' for p in partition_by)})" if partition_by else ""
     spark.sql(

@@ -98,6 +98,12 @@ def test_partitioned_upsert_rewrites_only_touched_partitions(spark):
     assert len(table_state(spark, table)) == len(EXPECTED) + 1
 
 
+def test_partition_columns_must_come_from_the_key(spark):
+    schema = StructType([StructField("k", StringType()), StructField("day", StringType()), StructField("v", DoubleType())])
+    with pytest.raises(ValueError, match="part of the key"):
+        create_keyed_table(spark, fresh("bad_parts"), schema, ["k"], partition_by=["day"])
+
+
 def test_table_lifecycle_and_handles(spark):
     create_namespace(spark, "keyforge_lifecycle_test")
     schema = StructType([StructField("k", StringType()), StructField("v", DoubleType())])
