@@ -101,6 +101,22 @@ def read_keyed(spark: SparkSession, table: KeyedTable) -> DataFrame:
     return spark.table(table.name)
 
 
+def lookup(spark: SparkSession, table: KeyedTable, **key_values: object) -> DataFrame:
+    """Rows whose key columns equal the given values (any subset of the key).
+
+    Values on partition columns prune whole partitions; the others reach the
+    Parquet reader as pushed filters, which skip row groups because files are
+    written sorted by key.
+    """
+    unknown = [k for k in key_values if k not in table.key]
+    if unknown:
+        raise ValueError(f"not key columns of {table.name}: {unknown}")
+    rows = spark.table(table.name)
+    for column, value in key_values.items():
+        rows = rows.where(F.col(column) == F.lit(value))
+    return rows
+
+
 def drop_keyed_table(spark: SparkSession, table: KeyedTable) -> None:
     spark.sql(f"DROP TABLE IF EXISTS {_quote(table.name)}")
 
@@ -132,7 +148,13 @@ _OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
 
 
 def _overwrite_from(spark: SparkSession, staged: DataFrame, table: KeyedTable) -> None:
-    """Overwrite ``table`` with ``staged``: whole table, or only the partitions present in ``staged``."""
+    """Overwrite ``table`` with ``staged``: whole table, or only the partitions present in ``staged``.
+
+    Files are written sorted by partition columns, then key, so each file's
+    row groups cover narrow key ranges and key lookups skip most of them.
+    """
+    order = [*table.partition_by, *[k for k in table.key if k not in table.partition_by]]
+    staged = staged.sortWithinPartitions(*order)
     if not table.partition_by:
         staged.write.insertInto(table.name, overwrite=True)
         return

@@ -98,6 +98,18 @@ def test_partitioned_upsert_rewrites_only_touched_partitions(spark):
     assert len(table_state(spark, table)) == len(EXPECTED) + 1
 
 
+def test_lookup_prunes_partitions_and_pushes_key_filters(spark):
+    from keyforge.sources.keyed_table import lookup
+
+    table = ledger.load_ledger(spark, ledger_rows(spark, RAW), fresh("ledger_lookup"))
+    found = lookup(spark, table, accno="AC1", date="2024-01-01")
+    assert [(r["id"], r["amount"]) for r in found.collect()] == [("i1", 12.0)]
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(date" in plan and "EqualTo(accno,AC1)" in plan
+    with pytest.raises(ValueError):
+        lookup(spark, table, amount=1.0)
+
+
 def test_partition_columns_must_come_from_the_key(spark):
     schema = StructType([StructField("k", StringType()), StructField("day", StringType()), StructField("v", DoubleType())])
     with pytest.raises(ValueError, match="part of the key"):
