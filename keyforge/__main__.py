@@ -16,6 +16,7 @@ from pyspark.sql import SparkSession
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the command line, run the job and write its result."""
     parser = argparse.ArgumentParser(prog="keyforge", description=__doc__.splitlines()[0])
     parser.add_argument("job", help="module.job, for example ledger.ledger_account_summary")
     parser.add_argument("input_dir", help="folder holding the input tables as <name>.parquet")

@@ -25,6 +25,7 @@ def login_rows(spark: SparkSession, base: str) -> DataFrame:
 
 
 def holders(spark: SparkSession, base: str) -> DataFrame:
+    """The account holders table."""
     return read_table(spark, base, "holders")
 
 
@@ -34,6 +35,7 @@ def holder_transactions(holder_df: DataFrame, current: DataFrame) -> DataFrame:
 
 
 def holder_ledger_joins(spark: SparkSession, base: str) -> DataFrame:
+    """Holders joined one-to-many with their current transactions."""
     return holder_transactions(holders(spark, base), ledger(spark, base)).select("accno", "fname", "date", "id", "amount")
 
 
@@ -121,6 +123,7 @@ def activity_window(holder_df: DataFrame, current: DataFrame, logins: DataFrame)
 
 
 def holder_activity_window(spark: SparkSession, base: str) -> DataFrame:
+    """Per holder: first and last booking day, transactions, and logins inside that window."""
     return activity_window(holders(spark, base), ledger(spark, base), login_rows(spark, base))
 
 

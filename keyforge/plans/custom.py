@@ -54,6 +54,7 @@ def direction(amount: float | None) -> str | None:
 
 
 def on_watch(accno: str, watch: frozenset) -> bool:
+    """Whether an account is on the captured watch list."""
     return accno in watch
 
 

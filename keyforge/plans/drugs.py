@@ -37,19 +37,23 @@ def load_drugs(spark: SparkSession, landed_lines: DataFrame, name: str) -> Keyed
 
 
 def drugs(spark: SparkSession, base: str) -> DataFrame:
+    """The keyed drug-event table a load of the landed drug files produces (not written)."""
     return drug_table(read_table(spark, base, "landing_lines"))
 
 
 def drug_event_ingest_report(spark: SparkSession, base: str) -> DataFrame:
+    """Load the drug-event files into a new keyed table and read it back."""
     table = load_drugs(spark, read_table(spark, base, "landing_lines"), job_table_name(spark, "drug"))
     return read_keyed(spark, table).select(*DRUG_COLUMNS)
 
 
 def drugs_most_reported(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
+    """The drug names with the most reports; ties by name."""
     return top_counts(drugs(spark, base), "drugname", "eventcount", k)
 
 
 def drugs_least_reported(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
+    """The drug names with the fewest reports; ties by name."""
     return top_counts(drugs(spark, base), "drugname", "eventcount", k, ascending=True)
 
 
@@ -70,6 +74,7 @@ def role_mix(drug_rows: DataFrame) -> DataFrame:
 
 
 def drug_role_mix(spark: SparkSession, base: str) -> DataFrame:
+    """Reports per drug name, in total and per role code."""
     return role_mix(drugs(spark, base))
 
 

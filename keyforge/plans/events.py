@@ -38,6 +38,7 @@ def distinct_events(event_log: DataFrame, columns: list[str] | None = None) -> D
 
 
 def events(spark: SparkSession, base: str) -> DataFrame:
+    """One row per event of the event log."""
     return distinct_events(read_table(spark, base, "event_log"))
 
 
@@ -71,10 +72,12 @@ def frequency_report(event_rows: DataFrame) -> DataFrame:
 
 
 def event_frequency_report(spark: SparkSession, base: str) -> DataFrame:
+    """Event counts by type, date, impact, urgency and status, with printable labels."""
     return frequency_report(read_table(spark, base, "event_log"))
 
 
 def event_type_by_date(spark: SparkSession, base: str) -> DataFrame:
+    """Event counts per day and type, ordered by day then type."""
     return (
         distinct_events(read_table(spark, base, "event_log"), ["eventdate", "eventtype"])
         .groupBy("eventdate", "eventtype")

@@ -22,26 +22,32 @@ def flag_entries(flag_lists: DataFrame) -> DataFrame:
 
 
 def entries(spark: SparkSession, base: str) -> DataFrame:
+    """Every account mention of every flag list, as ``(accno, date)``."""
     return flag_entries(read_table(spark, base, "flag_lists"))
 
 
 def flagged_accounts_report(spark: SparkSession, base: str) -> DataFrame:
+    """The flag-list expansion: one row per account mention (repeats kept)."""
     return entries(spark, base)
 
 
 def flags_by_date(spark: SparkSession, base: str) -> DataFrame:
+    """Account mentions per list date, repeats counted, ordered by date."""
     return entries(spark, base).groupBy("date").agg(F.count(F.lit(1)).alias("mentions")).orderBy("date")
 
 
 def flags_by_account(spark: SparkSession, base: str) -> DataFrame:
+    """How many times each account was flagged."""
     return entries(spark, base).groupBy("accno").agg(F.count(F.lit(1)).alias("times"))
 
 
 def flagged_accounts(spark: SparkSession, base: str) -> DataFrame:
+    """The distinct flagged accounts."""
     return entries(spark, base).select("accno").distinct()
 
 
 def flagged_account_count(spark: SparkSession, base: str) -> DataFrame:
+    """Exact number of distinct flagged accounts."""
     return entries(spark, base).agg(F.count_distinct("accno").alias("n_accounts"))
 
 

@@ -25,6 +25,7 @@ def flow_table(current: DataFrame) -> DataFrame:
 
 
 def deposits(current: DataFrame) -> DataFrame:
+    """Rows with a positive amount."""
     return current.where(F.col("amount") > 0)
 
 
@@ -95,6 +96,7 @@ def deposit_range_of(current: DataFrame) -> DataFrame:
 
 
 def deposit_counts_of(current: DataFrame) -> DataFrame:
+    """Number of deposits per account."""
     return deposits(current).groupBy("accno").agg(F.count(F.lit(1)).alias("n_deposits"))
 
 
@@ -118,30 +120,37 @@ def flow_report(current: DataFrame) -> dict[str, DataFrame]:
 
 
 def ledger_flow_report(spark: SparkSession, base: str) -> DataFrame:
+    """The combined flow table of the current ledger."""
     return flow_table(ledger(spark, base))
 
 
 def ledger_flow_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Per account: sum, extremes, mean and count of deposits, withdrawals and both."""
     return flow_summary(ledger(spark, base))
 
 
 def flow_reconciliation(spark: SparkSession, base: str) -> DataFrame:
+    """Counts showing whether deposits plus withdrawals cover the ledger."""
     return reconciliation(ledger(spark, base))
 
 
 def deposit_range(spark: SparkSession, base: str) -> DataFrame:
+    """``[smallest, largest]`` deposit per account, sorted by account."""
     return deposit_range_of(ledger(spark, base))
 
 
 def deposit_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Number of deposits per account."""
     return deposit_counts_of(ledger(spark, base))
 
 
 def highest_deposit(spark: SparkSession, base: str) -> DataFrame:
+    """The largest deposit and its account."""
     return extreme_deposit(ledger(spark, base), largest=True)
 
 
 def lowest_deposit(spark: SparkSession, base: str) -> DataFrame:
+    """The smallest positive deposit and its account."""
     return extreme_deposit(ledger(spark, base), largest=False)
 
 

@@ -42,10 +42,12 @@ def load_inspections(spark: SparkSession, landed_lines: DataFrame, name: str) ->
 
 
 def inspections(spark: SparkSession, base: str) -> DataFrame:
+    """The keyed inspection table a load of the landed inspection files produces (not written)."""
     return inspection_table(read_table(spark, base, "landing_lines"))
 
 
 def inspection_ingest_report(spark: SparkSession, base: str) -> DataFrame:
+    """Load the inspection files into a new keyed table and read it back."""
     table = load_inspections(spark, read_table(spark, base, "landing_lines"), job_table_name(spark, "inspection"))
     return read_keyed(spark, table).select(*INSPECTION_COLUMNS)
 
@@ -55,27 +57,33 @@ def _failed(df: DataFrame) -> DataFrame:
 
 
 def inspections_top_names(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
+    """Business names inspected most often (branches of a chain share a name)."""
     return top_counts(inspections(spark, base), "name", "occurcount", k)
 
 
 def failed_top_names(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
+    """Business names with the most failed inspections."""
     return top_counts(_failed(inspections(spark, base)), "name", "occurcount", k)
 
 
 def failed_top_facilities(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
+    """Facility types with the most failed inspections."""
     return top_counts(_failed(inspections(spark, base)), "facilitytype", "occurcount", k)
 
 
 def failed_top_risks(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
+    """Risk categories with the most failed inspections."""
     return top_counts(_failed(inspections(spark, base)), "risk", "occurcount", k)
 
 
 def conditional_top_names(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
+    """Business names with the most passes with conditions."""
     rows = inspections(spark, base).where(F.col("results") == CONDITIONAL_PASS)
     return top_counts(rows, "name", "occurcount", k)
 
 
 def failed_top_restaurants(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
+    """Restaurant names with the most failed inspections."""
     rows = _failed(inspections(spark, base)).where(F.col("facilitytype") == RESTAURANT)
     return top_counts(rows, "name", "occurcount", k)
 
@@ -98,6 +106,7 @@ def license_history(inspection_rows: DataFrame) -> DataFrame:
 
 
 def inspection_license_history(spark: SparkSession, base: str) -> DataFrame:
+    """Per license: inspections, failures, first and last day and latest result."""
     return license_history(inspections(spark, base))
 
 

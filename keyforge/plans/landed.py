@@ -16,6 +16,7 @@ def split_lines(lines: DataFrame) -> DataFrame:
 
 
 def split_fields(spark: SparkSession, base: str) -> DataFrame:
+    """Every landed line split into fields the way the loaders split it."""
     return split_lines(read_table(spark, base, "landing_lines"))
 
 

@@ -52,6 +52,7 @@ def current_ledger(raw: DataFrame) -> DataFrame:
 
 
 def ledger(spark: SparkSession, base: str) -> DataFrame:
+    """The current ledger built from the raw ledger rows under ``base``."""
     return current_ledger(read_table(spark, base, "ledger_entries"))
 
 
@@ -148,6 +149,7 @@ def account_day_lookup_observed(raw: DataFrame, accno: str = DEFAULT_ACCOUNT, da
 
 
 def account_day_lookup(spark: SparkSession, base: str, accno: str = DEFAULT_ACCOUNT, date: str = DEFAULT_DAY) -> DataFrame:
+    """``(accno, id, amount)`` of one account's current transactions on one booking day."""
     rows, _ = account_day_lookup_observed(read_table(spark, base, "ledger_entries"), accno, date)
     return rows
 
@@ -160,6 +162,7 @@ def lookup_total(raw: DataFrame, accno: str = DEFAULT_ACCOUNT, date: str = DEFAU
 
 
 def observed_total(spark: SparkSession, base: str, accno: str = DEFAULT_ACCOUNT, date: str = DEFAULT_DAY) -> DataFrame:
+    """Total amount and row count of an account-day lookup."""
     return lookup_total(read_table(spark, base, "ledger_entries"), accno, date)
 
 
@@ -198,6 +201,7 @@ def audit_extract(spark: SparkSession, current: DataFrame, name: str, threshold:
 
 
 def high_value_audit(spark: SparkSession, base: str, threshold: float = AUDIT_THRESHOLD) -> DataFrame:
+    """Extract current transactions above the threshold into a new keyed audit table and read it back."""
     table = audit_extract(spark, ledger(spark, base), job_table_name(spark, "highval"), threshold)
     return read_keyed(spark, table)
 
@@ -229,6 +233,7 @@ WHERE accno = :account OR date = :day OR amount > :threshold
 
 
 def sql_filters(spark: SparkSession, current: DataFrame, account: str, day: str, threshold: float) -> DataFrame:
+    """Run the four labelled ledger filters in SQL over ``current`` with bound parameters."""
     register_views({"ledger": current})
     return spark.sql(LEDGER_FILTERS_SQL, args={"account": account, "day": day, "threshold": float(threshold)})
 
@@ -240,6 +245,7 @@ def ledger_sql_filters(
     day: str = DEFAULT_DAY,
     threshold: float = FILTER_THRESHOLD,
 ) -> DataFrame:
+    """The four SQL filters over the current ledger: by account, by day, by amount, by amount and day."""
     return sql_filters(spark, ledger(spark, base), account, day, threshold)
 
 
@@ -276,6 +282,7 @@ def daily_balances(current: DataFrame) -> DataFrame:
 
 
 def account_daily_balance(spark: SparkSession, base: str) -> DataFrame:
+    """Per account and booking day: net amount, transactions and running balance."""
     return daily_balances(ledger(spark, base))
 
 
@@ -318,6 +325,7 @@ def load_quality(raw: DataFrame) -> DataFrame:
 
 
 def ledger_load_quality(spark: SparkSession, base: str) -> DataFrame:
+    """Per booking day: raw rows, keys, repeats, corrections, late loads and null amounts."""
     return load_quality(read_table(spark, base, "ledger_entries"))
 
 

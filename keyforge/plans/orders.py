@@ -16,14 +16,17 @@ from keyforge.sources.tables import read_table
 
 
 def headers(spark: SparkSession, base: str) -> DataFrame:
+    """The distinct order headers."""
     return read_table(spark, base, "purchase_orders").select("orderno", "date", "customerid").distinct()
 
 
 def lines(spark: SparkSession, base: str) -> DataFrame:
+    """The distinct order lines."""
     return read_table(spark, base, "order_lines").select("orderno", "itemno", "itemname", "quantity", "amount").distinct()
 
 
 def buyers(spark: SparkSession, base: str) -> DataFrame:
+    """The buyers table."""
     return read_table(spark, base, "buyers").select("customerid", "customername")
 
 

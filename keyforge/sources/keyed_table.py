@@ -118,6 +118,7 @@ def lookup(spark: SparkSession, table: KeyedTable, **key_values: object) -> Data
 
 
 def drop_keyed_table(spark: SparkSession, table: KeyedTable) -> None:
+    """Drop a keyed table (its files go with it)."""
     spark.sql(f"DROP TABLE IF EXISTS {_quote(table.name)}")
 
 

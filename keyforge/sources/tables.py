@@ -33,6 +33,7 @@ INPUT_TABLES = (
 
 
 def table_path(base: str, name: str) -> str:
+    """Path of input table ``name`` under folder ``base``."""
     return f"{base.rstrip('/')}/{name}.parquet"
 
 

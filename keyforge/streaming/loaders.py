@@ -116,6 +116,7 @@ def start_landing_load(
 
 
 def create_ledger_table(spark: SparkSession, name: str) -> KeyedTable:
+    """The keyed ledger table, partitioned by booking day (created when absent)."""
     return create_keyed_table(spark, name, LEDGER_SCHEMA, LEDGER_KEY, partition_by=("date",))
 
 
@@ -132,6 +133,7 @@ def start_ledger_upsert(rows: DataFrame, table: KeyedTable, checkpoint: str, ava
 
 
 def create_event_count_table(spark: SparkSession, name: str) -> KeyedTable:
+    """The keyed table of event counts per type and day (created when absent)."""
     return create_keyed_table(spark, name, EVENT_COUNT_SCHEMA, ("eventtype", "eventdate"))
 
 
