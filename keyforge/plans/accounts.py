@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 
 from keyforge.operators.components import bipartite_components
 from keyforge.operators.joins import cogroup, join_with_defaults
+from keyforge.plans.common import save_outputs
 from keyforge.plans.ledger import CURRENT_LEDGER_CTE, ledger
+from keyforge.session import reliable_checkpoint
 from keyforge.sources.tables import read_table
 
 NO_TRANSACTION = "No Transaction"
@@ -35,8 +37,26 @@ def holder_transactions(holder_df: DataFrame, current: DataFrame) -> DataFrame:
 
 
 def holder_ledger_joins(spark: SparkSession, base: str) -> DataFrame:
-    """Holders joined one-to-many with their current transactions."""
-    return holder_transactions(holders(spark, base), ledger(spark, base)).select("accno", "fname", "date", "id", "amount")
+    """The whole holder-to-transactions job; returns holders joined one-to-many with their transactions.
+
+    The current ledger is resolved once and materialised; the two side outputs
+    (holders with distinct logins, transactions with the holder's name) are
+    written as tables.
+    """
+    current = reliable_checkpoint(ledger(spark, base))
+    holder_df = holders(spark, base)
+    joined = holder_transactions(holder_df, current)
+    save_outputs(
+        spark,
+        "holder_joins",
+        {
+            "holder_distinct_ips": holder_df.select("accno", "fname")
+            .join(login_rows(spark, base), "accno")
+            .select("accno", "fname", "date", "ipaddress"),
+            "ledger_with_holder": joined.select("accno", "date", "id", "fname", "amount"),
+        },
+    )
+    return joined.select("accno", "fname", "date", "id", "amount")
 
 
 def ledger_with_holder(spark: SparkSession, base: str) -> DataFrame:
@@ -54,35 +74,65 @@ def holder_distinct_ips(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-def ledger_outer_join_report(spark: SparkSession, base: str) -> DataFrame:
+def transactions_with_names(holder_df: DataFrame, current: DataFrame) -> DataFrame:
     """Every current transaction with its holder's name (null for orphans), sorted by account."""
-    joined = holders(spark, base).select("accno", "fname").join(
-        ledger(spark, base).select("accno", "date", "id", "amount"), "accno", "right"
-    )
+    joined = holder_df.select("accno", "fname").join(current.select("accno", "date", "id", "amount"), "accno", "right")
     return joined.select("accno", "fname", "date", "id", "amount").orderBy("accno")
 
 
-def holder_left_defaults(spark: SparkSession, base: str) -> DataFrame:
+def holders_with_defaults(holder_df: DataFrame, current: DataFrame) -> DataFrame:
     """Every holder with each transaction, or one default row (``No Transaction``, 0.0) if none."""
     joined = join_with_defaults(
-        holders(spark, base).select("accno", "fname"),
-        ledger(spark, base).select("accno", "date", "id", "amount"),
+        holder_df.select("accno", "fname"),
+        current.select("accno", "date", "id", "amount"),
         ["accno"],
         {"date": NO_TRANSACTION, "id": None, "amount": 0.0},
     )
     return joined.select("accno", "fname", "date", "id", "amount").orderBy("accno")
 
 
-def ledger_ip_report(spark: SparkSession, base: str) -> DataFrame:
+def ledger_outer_join_report(spark: SparkSession, base: str) -> DataFrame:
+    """The whole outer-join job; returns every transaction with its holder's name, sorted by account.
+
+    The side output (every holder with defaults for missing transactions) is
+    written as a table from the same materialised current ledger.
+    """
+    current = reliable_checkpoint(ledger(spark, base))
+    holder_df = holders(spark, base)
+    save_outputs(spark, "outer_joins", {"holder_left_defaults": holders_with_defaults(holder_df, current)})
+    return transactions_with_names(holder_df, current)
+
+
+def holder_left_defaults(spark: SparkSession, base: str) -> DataFrame:
+    """Every holder with each transaction, or one default row (``No Transaction``, 0.0) if none."""
+    return holders_with_defaults(holders(spark, base), ledger(spark, base))
+
+
+def transactions_with_addresses(current: DataFrame, logins: DataFrame) -> DataFrame:
     """Each current transaction paired with every login row of its account (dates ignored)."""
     return (
-        ledger(spark, base)
-        .select("accno", "id", "amount")
-        .join(login_rows(spark, base).select("accno", "ipaddress"), "accno")
+        current.select("accno", "id", "amount")
+        .join(logins.select("accno", "ipaddress"), "accno")
         .select("accno", "id", "amount", "ipaddress")
     )
 
 
+def ledger_ip_report(spark: SparkSession, base: str) -> DataFrame:
+    """The whole transactions-with-addresses job; returns each transaction with its account's addresses.
+
+    The side output (per account, all amounts and all addresses) is written as
+    a table from the same materialised current ledger and login rows.
+    """
+    current = reliable_checkpoint(ledger(spark, base))
+    logins = login_rows(spark, base)
+    save_outputs(
+        spark,
+        "ip_report",
+        {"cogroup_trans_ips": cogroup(current, logins, "accno", "amount", "ipaddress", "amounts", "ipaddresses")},
+    )
+    return transactions_with_addresses(current, logins)
+
+
 def cogroup_trans_ips(spark: SparkSession, base: str) -> DataFrame:
     """Per account on either side: its sorted amounts and its sorted login addresses."""
     return cogroup(

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from keyforge.sources.keyed_table import create_namespace
 
@@ -16,3 +16,18 @@ def job_table_name(spark: SparkSession, label: str, namespace: str = JOB_NAMESPA
     """A new, unused table name for one run of a job that writes a keyed table."""
     create_namespace(spark, namespace)
     return f"{namespace}.{label}_{uuid.uuid4().hex[:12]}"
+
+
+def save_outputs(spark: SparkSession, label: str, outputs: dict[str, DataFrame]) -> dict[str, str]:
+    """Write each side output of a job run as its own Parquet table; return output -> table name.
+
+    A job that produces several reports computes its shared input once
+    (a keyed table it wrote, or a materialised intermediate) and writes every
+    report from it; the caller gets the main result back as a DataFrame.
+    """
+    names = {}
+    for output, df in outputs.items():
+        name = job_table_name(spark, f"{label}_{output}")
+        df.write.format("parquet").saveAsTable(name)
+        names[output] = name
+    return names

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from keyforge.operators.ranking import top_counts
-from keyforge.plans.common import job_table_name
+from keyforge.plans.common import job_table_name, save_outputs
 from keyforge.sources.keyed_table import KeyedTable, create_keyed_table, read_keyed, upsert
 from keyforge.sources.landing import (
     DRUG_COLUMNS,
@@ -42,9 +42,18 @@ def drugs(spark: SparkSession, base: str) -> DataFrame:
 
 
 def drug_event_ingest_report(spark: SparkSession, base: str) -> DataFrame:
-    """Load the drug-event files into a new keyed table and read it back."""
+    """The whole drug-event job: load the files into a new keyed table, write the rankings, return the table."""
     table = load_drugs(spark, read_table(spark, base, "landing_lines"), job_table_name(spark, "drug"))
-    return read_keyed(spark, table).select(*DRUG_COLUMNS)
+    stored = read_keyed(spark, table).select(*DRUG_COLUMNS)
+    save_outputs(
+        spark,
+        "drug_report",
+        {
+            "drugs_most_reported": top_counts(stored, "drugname", "eventcount"),
+            "drugs_least_reported": top_counts(stored, "drugname", "eventcount", ascending=True),
+        },
+    )
+    return stored
 
 
 def drugs_most_reported(spark: SparkSession, base: str, k: int = 10) -> DataFrame:

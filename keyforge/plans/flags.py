@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyforge.functions.columns import split_fields
+from keyforge.plans.common import save_outputs
 from keyforge.plans.ledger import CURRENT_LEDGER_CTE, current_ledger
+from keyforge.session import reliable_checkpoint
 from keyforge.sources.tables import read_table
 
 
@@ -27,18 +29,44 @@ def entries(spark: SparkSession, base: str) -> DataFrame:
 
 
 def flagged_accounts_report(spark: SparkSession, base: str) -> DataFrame:
-    """The flag-list expansion: one row per account mention (repeats kept)."""
-    return entries(spark, base)
+    """The whole flagged-accounts job; returns one row per account mention (repeats kept).
+
+    The expansion is materialised once in the shared work folder and the four
+    side outputs (mentions by date and by account, distinct accounts, their
+    count) are written from it as tables.
+    """
+    mentions = reliable_checkpoint(entries(spark, base))
+    save_outputs(
+        spark,
+        "flag_report",
+        {
+            "flags_by_date": by_date(mentions),
+            "flags_by_account": by_account(mentions),
+            "flagged_accounts": mentions.select("accno").distinct(),
+            "flagged_account_count": mentions.agg(F.count_distinct("accno").alias("n_accounts")),
+        },
+    )
+    return mentions
+
+
+def by_date(mentions: DataFrame) -> DataFrame:
+    """Mentions per list date, ordered by date."""
+    return mentions.groupBy("date").agg(F.count(F.lit(1)).alias("mentions")).orderBy("date")
+
+
+def by_account(mentions: DataFrame) -> DataFrame:
+    """Mentions per account."""
+    return mentions.groupBy("accno").agg(F.count(F.lit(1)).alias("times"))
 
 
 def flags_by_date(spark: SparkSession, base: str) -> DataFrame:
     """Account mentions per list date, repeats counted, ordered by date."""
-    return entries(spark, base).groupBy("date").agg(F.count(F.lit(1)).alias("mentions")).orderBy("date")
+    return by_date(entries(spark, base))
 
 
 def flags_by_account(spark: SparkSession, base: str) -> DataFrame:
     """How many times each account was flagged."""
-    return entries(spark, base).groupBy("accno").agg(F.count(F.lit(1)).alias("times"))
+    return by_account(entries(spark, base))
 
 
 def flagged_accounts(spark: SparkSession, base: str) -> DataFrame:

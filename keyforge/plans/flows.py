@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keyforge.plans.common import save_outputs
 from keyforge.plans.ledger import CURRENT_LEDGER_CTE, ledger
+from keyforge.session import reliable_checkpoint
 
 
 def flow_table(current: DataFrame) -> DataFrame:
@@ -110,8 +112,8 @@ def flow_report(current: DataFrame) -> dict[str, DataFrame]:
     """The deposits-and-withdrawals job: the combined flow table and its side outputs."""
     return {
         "flows": flow_table(current),
-        "summary": flow_summary(current),
-        "reconciliation": reconciliation(current),
+        "ledger_flow_summary": flow_summary(current),
+        "flow_reconciliation": reconciliation(current),
         "deposit_range": deposit_range_of(current),
         "deposit_counts": deposit_counts_of(current),
         "highest_deposit": extreme_deposit(current, largest=True),
@@ -120,8 +122,17 @@ def flow_report(current: DataFrame) -> dict[str, DataFrame]:
 
 
 def ledger_flow_report(spark: SparkSession, base: str) -> DataFrame:
-    """The combined flow table of the current ledger."""
-    return flow_table(ledger(spark, base))
+    """The whole deposits-and-withdrawals job; returns the combined flow table.
+
+    The current ledger is resolved once and materialised in the shared work
+    folder; the six side outputs (flow summary, reconciliation, deposit ranges
+    and counts, extreme deposits) are written from it as tables.
+    """
+    current = reliable_checkpoint(ledger(spark, base))
+    outputs = flow_report(current)
+    flows = outputs.pop("flows")
+    save_outputs(spark, "flow_report", outputs)
+    return flows
 
 
 def ledger_flow_summary(spark: SparkSession, base: str) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from keyforge.operators.ranking import top_counts
-from keyforge.plans.common import job_table_name
+from keyforge.plans.common import job_table_name, save_outputs
 from keyforge.sources.keyed_table import KeyedTable, create_keyed_table, read_keyed, upsert
 from keyforge.sources.landing import (
     INSPECTION_COLUMNS,
@@ -47,9 +47,27 @@ def inspections(spark: SparkSession, base: str) -> DataFrame:
 
 
 def inspection_ingest_report(spark: SparkSession, base: str) -> DataFrame:
-    """Load the inspection files into a new keyed table and read it back."""
+    """The whole inspection job: load the files into a new keyed table, write the rankings, return the table."""
     table = load_inspections(spark, read_table(spark, base, "landing_lines"), job_table_name(spark, "inspection"))
-    return read_keyed(spark, table).select(*INSPECTION_COLUMNS)
+    stored = read_keyed(spark, table).select(*INSPECTION_COLUMNS)
+    save_outputs(spark, "inspection_report", inspection_report(stored))
+    return stored
+
+
+def inspection_report(rows: DataFrame, k: int = 10) -> dict[str, DataFrame]:
+    """The rankings and the closed-restaurant list the inspection job produces from its table."""
+    failed = rows.where(F.col("results") == FAIL)
+    return {
+        "inspections_top_names": top_counts(rows, "name", "occurcount", k),
+        "failed_top_names": top_counts(failed, "name", "occurcount", k),
+        "failed_top_facilities": top_counts(failed, "facilitytype", "occurcount", k),
+        "failed_top_risks": top_counts(failed, "risk", "occurcount", k),
+        "conditional_top_names": top_counts(rows.where(F.col("results") == CONDITIONAL_PASS), "name", "occurcount", k),
+        "failed_top_restaurants": top_counts(failed.where(F.col("facilitytype") == RESTAURANT), "name", "occurcount", k),
+        "closed_restaurants": rows.where(
+            (F.col("results") == OUT_OF_BUSINESS) & (F.col("facilitytype") == RESTAURANT)
+        ).select("name", "address"),
+    }
 
 
 def _failed(df: DataFrame) -> DataFrame:

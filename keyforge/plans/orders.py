@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from keyforge.operators.joins import cross_product
 from keyforge.operators.ranking import top_k
+from keyforge.plans.common import save_outputs
+from keyforge.session import reliable_checkpoint
 from keyforge.sources.tables import read_table
 
 
@@ -46,24 +48,54 @@ ORDER BY o.date, o.orderno, l.itemno
 """
 
 
-def order_join_report(spark: SparkSession, base: str) -> DataFrame:
+def order_lines_report(header_rows: DataFrame, line_rows: DataFrame) -> DataFrame:
     """Headers joined with their lines and line totals, sorted by date, order and item."""
-    joined = headers(spark, base).join(lines(spark, base), "orderno")
+    joined = header_rows.join(line_rows, "orderno")
     return joined.select(
         "date", "customerid", "orderno", "itemno", "itemname", "quantity", "amount", line_value().alias("line_total")
     ).orderBy("date", "orderno", "itemno")
 
 
+def order_join_report(spark: SparkSession, base: str) -> DataFrame:
+    """The whole order SQL job; returns headers joined with their lines and line totals.
+
+    The distinct headers are materialised once and shared by the side outputs
+    (the three buyer/order outer joins and the firm-item product), which are
+    written as tables.
+    """
+    header_rows = reliable_checkpoint(headers(spark, base))
+    buyer_rows = buyers(spark, base)
+    save_outputs(
+        spark,
+        "order_report",
+        {
+            "buyers_left_orders": buyers_with_orders(buyer_rows, header_rows, "left"),
+            "orders_left_buyers": _by_name(
+                header_rows.join(buyer_rows, "customerid", "left").select("customername", "customerid", "orderno", "date")
+            ),
+            "orders_right_buyers": buyers_with_orders(buyer_rows, header_rows, "right"),
+            "firm_item_cross": firm_items(spark, base),
+        },
+    )
+    return order_lines_report(header_rows, lines(spark, base))
+
+
+def buyers_with_orders(buyer_rows: DataFrame, header_rows: DataFrame, how: str) -> DataFrame:
+    """Buyers with their orders, all buyers kept; ``how`` writes it as a left join of buyers or a right join of orders."""
+    b = buyer_rows.alias("b")
+    h = header_rows.alias("h")
+    condition = F.col("b.customerid") == F.col("h.customerid")
+    joined = b.join(h, condition, "left") if how == "left" else h.join(b, condition, "right")
+    return _by_name(joined.select("b.customername", F.col("h.customerid"), "h.orderno", "h.date"))
+
+
 def _by_name(df: DataFrame) -> DataFrame:
     return df.orderBy(F.col("customername").asc_nulls_first())
 
 
 def buyers_left_orders(spark: SparkSession, base: str) -> DataFrame:
     """Every buyer with each of its orders; the order-side ``customerid`` is null for buyers without orders."""
-    b = buyers(spark, base).alias("b")
-    h = headers(spark, base).alias("h")
-    joined = b.join(h, F.col("b.customerid") == F.col("h.customerid"), "left")
-    return _by_name(joined.select("b.customername", F.col("h.customerid"), "h.orderno", "h.date"))
+    return buyers_with_orders(buyers(spark, base), headers(spark, base), "left")
 
 
 def orders_left_buyers(spark: SparkSession, base: str) -> DataFrame:
@@ -74,19 +106,21 @@ def orders_left_buyers(spark: SparkSession, base: str) -> DataFrame:
 
 def orders_right_buyers(spark: SparkSession, base: str) -> DataFrame:
     """The buyers-with-orders report written as a right outer join."""
-    h = headers(spark, base).alias("h")
-    b = buyers(spark, base).alias("b")
-    joined = h.join(b, F.col("h.customerid") == F.col("b.customerid"), "right")
-    return _by_name(joined.select("b.customername", F.col("h.customerid"), "h.orderno", "h.date"))
+    return buyers_with_orders(buyers(spark, base), headers(spark, base), "right")
 
 
-def firm_item_cross(spark: SparkSession, base: str) -> DataFrame:
+def firm_items(spark: SparkSession, base: str) -> DataFrame:
     """Every company paired with every catalog item, sorted by company then item."""
     firms = read_table(spark, base, "firms").select("companyid", "companyname", "city")
     catalog = read_table(spark, base, "catalog").select("itemno", "itemname", "itemunit")
     return cross_product(firms, catalog).orderBy("companyid", "itemno")
 
 
+def firm_item_cross(spark: SparkSession, base: str) -> DataFrame:
+    """Every company paired with every catalog item, sorted by company then item."""
+    return firm_items(spark, base)
+
+
 def order_quantity_total(spark: SparkSession, base: str) -> DataFrame:
     """Number of distinct lines and their total quantity as a double."""
     return lines(spark, base).agg(

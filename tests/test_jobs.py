@@ -7,7 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from keyforge.plans import accounts, events, flags, flows, ledger, orders, stations
+from keyforge.plans import accounts, drugs, events, flags, flows, inspections, ledger, orders, stations, trades
 from keyforge.sources.tables import read_table
 from tests.conftest import assert_same_rows, data_root, duck, to_pandas
 from tests.test_operators import java_double_text, union_find_components
@@ -97,6 +97,42 @@ def test_observation_gathers_the_lookup_total(spark, small):
     assert total["total"] == pytest.approx(sum(r["amount"] for r in collected if r["amount"] is not None))
 
 
+WHOLE_JOBS = {
+    "flow_report": (flows.ledger_flow_report, {
+        "ledger_flow_summary": flows.ledger_flow_summary, "flow_reconciliation": flows.flow_reconciliation,
+        "deposit_range": flows.deposit_range, "deposit_counts": flows.deposit_counts,
+        "highest_deposit": flows.highest_deposit, "lowest_deposit": flows.lowest_deposit}),
+    "flag_report": (flags.flagged_accounts_report, {
+        "flags_by_date": flags.flags_by_date, "flags_by_account": flags.flags_by_account,
+        "flagged_accounts": flags.flagged_accounts, "flagged_account_count": flags.flagged_account_count}),
+    "holder_joins": (accounts.holder_ledger_joins, {
+        "holder_distinct_ips": accounts.holder_distinct_ips, "ledger_with_holder": accounts.ledger_with_holder}),
+    "outer_joins": (accounts.ledger_outer_join_report, {"holder_left_defaults": accounts.holder_left_defaults}),
+    "ip_report": (accounts.ledger_ip_report, {"cogroup_trans_ips": accounts.cogroup_trans_ips}),
+    "order_report": (orders.order_join_report, {
+        "buyers_left_orders": orders.buyers_left_orders, "orders_left_buyers": orders.orders_left_buyers,
+        "orders_right_buyers": orders.orders_right_buyers, "firm_item_cross": orders.firm_item_cross}),
+    "trade_report": (trades.trade_ingest_report, {
+        "trade_stats": trades.trade_stats, "trade_top_volume": trades.trade_top_volume,
+        "trade_bottom_close": trades.trade_bottom_close}),
+    "drug_report": (drugs.drug_event_ingest_report, {
+        "drugs_most_reported": drugs.drugs_most_reported, "drugs_least_reported": drugs.drugs_least_reported}),
+    "inspection_report": (inspections.inspection_ingest_report, {
+        "failed_top_risks": inspections.failed_top_risks, "closed_restaurants": inspections.closed_restaurants}),
+}
+
+
+@pytest.mark.parametrize("label", sorted(WHOLE_JOBS))
+def test_whole_jobs_write_their_side_outputs(spark, small, label):
+    job, side = WHOLE_JOBS[label]
+    before = {t.name for t in spark.catalog.listTables("keyforge_jobs")} if spark.catalog.databaseExists("keyforge_jobs") else set()
+    job(spark, small).count()
+    written = {t.name for t in spark.catalog.listTables("keyforge_jobs")} - before
+    for output, standalone in side.items():
+        [table] = [t for t in written if t.startswith(f"{label}_{output}_")]
+        assert_same_rows(to_pandas(spark.table(f"keyforge_jobs.{table}")), to_pandas(standalone(spark, small)))
+
+
 def plan_of(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
