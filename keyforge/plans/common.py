@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,6 +11,8 @@ from keyforge.sources.keyed_table import create_namespace
 
 # Catalog namespace where the jobs keep the keyed tables they write.
 JOB_NAMESPACE = "keyforge_jobs"
+# Side outputs of one job written at the same time.
+MAX_CONCURRENT_WRITES = 4
 
 
 def job_table_name(spark: SparkSession, label: str, namespace: str = JOB_NAMESPACE) -> str:
@@ -25,9 +28,13 @@ def save_outputs(spark: SparkSession, label: str, outputs: dict[str, DataFrame])
     (a keyed table it wrote, or a materialised intermediate) and writes every
     report from it; the caller gets the main result back as a DataFrame.
     """
-    names = {}
-    for output, df in outputs.items():
-        name = job_table_name(spark, f"{label}_{output}")
-        df.write.format("parquet").saveAsTable(name)
-        names[output] = name
+    names = {output: job_table_name(spark, f"{label}_{output}") for output in outputs}
+    # The writes are independent Spark jobs; submitting them together lets the
+    # scheduler run their tasks side by side instead of one job at a time.
+    with ThreadPoolExecutor(max_workers=max(1, min(MAX_CONCURRENT_WRITES, len(outputs)))) as pool:
+        futures = [
+            pool.submit(df.write.format("parquet").saveAsTable, names[output]) for output, df in outputs.items()
+        ]
+        for future in futures:
+            future.result()
     return names
