@@ -33,7 +33,7 @@ def bipartite_components(edges: DataFrame, left: str, right: str) -> DataFrame:
     ``edges`` holds ``(left, right)`` pairs; repeats are ignored.
     """
     links = reliable_checkpoint(edges.select(F.col(left).alias("u"), F.col(right).alias("r")).distinct())
-    labels = reliable_checkpoint(links.select("u").distinct().withColumn("label", F.col("u")))
+    labels = links.select("u").distinct().withColumn("label", F.col("u"))
     for _ in range(MAX_ROUNDS):
         right_min = links.join(labels, "u").groupBy("r").agg(F.min("label").alias("m"))
         offered = links.join(right_min, "r").groupBy("u").agg(F.min("m").alias("m"))
@@ -43,16 +43,20 @@ def bipartite_components(edges: DataFrame, left: str, right: str) -> DataFrame:
         hooks = labels.join(offered, "u").groupBy("label").agg(F.min("m").alias("m")).withColumnRenamed("label", "u")
         candidates = offered.unionByName(hooks).groupBy("u").agg(F.min("m").alias("m"))
         jumped = labels.join(candidates, "u", "left").select(
-            "u", F.least(F.col("label"), F.coalesce(F.col("m"), F.col("label"))).alias("label")
+            "u",
+            F.col("label").alias("old"),
+            F.least(F.col("label"), F.coalesce(F.col("m"), F.col("label"))).alias("label"),
         )
         for _jump in range(2):
             parent = jumped.select(F.col("u").alias("label"), F.col("label").alias("grand"))
             jumped = jumped.join(parent, "label", "left").select(
-                "u", F.least(F.col("label"), F.coalesce(F.col("grand"), F.col("label"))).alias("label")
+                "u", "old", F.least(F.col("label"), F.coalesce(F.col("grand"), F.col("label"))).alias("label")
             )
+        # The round's labels, with the previous ones, are materialised once;
+        # convergence is then a scan of that table, not another join.
         jumped = reliable_checkpoint(jumped)
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "u").where(F.col("label") != F.col("old")).limit(1).count()
-        labels = jumped
+        changed = jumped.where(F.col("label") != F.col("old")).limit(1).count()
+        labels = jumped.select("u", "label")
         if changed == 0:
             break
     else:
