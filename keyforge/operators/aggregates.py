@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from keyforge.session import reliable_checkpoint
+from keyforge.session import bucketed_checkpoint
 
 _SUMMARY_FUNCTIONS = {
     "sum": F.sum,
@@ -42,11 +42,22 @@ def rank_within_key(
     """Add ``_pos`` (1-based position of the row within its key, by ``order``) and ``_n`` (key size).
 
     A window partitioned by key would sort each key's rows inside a single
-    task.  Instead the rows are range-partitioned on ``(key, order)``, which
-    spreads a large key over many partitions; each partition numbers its rows,
-    and a small per-(key, partition) table of counts supplies the offset of
-    every partition's slice of a key.  ``order`` must make rows of a key
-    unique for positions to be deterministic.
+    task.  Instead:
+
+    1. the rows are range-partitioned and sorted on ``(key, order)`` -- the one
+       full shuffle -- which spreads a large key over many partitions, and
+       each row is tagged with its partition id;
+    2. the result is materialised once as a table bucketed by partition id,
+       so that windows and aggregates over ``(partition, key)`` need no
+       further shuffle: every row gets its position and count within its
+       partition's slice of the key;
+    3. only keys that span several partitions need offsets from other
+       partitions.  Each partition boundary is crossed by at most one key, so
+       those keys have at most twice as many slices as there are partitions:
+       that small table is broadcast and supplies each slice's offset and the
+       key's total count.
+
+    ``order`` must make rows of a key unique for positions to be deterministic.
     """
     sort_cols = [F.col(k) for k in key] + list(order)
     numbered = (
@@ -55,23 +66,29 @@ def rank_within_key(
         .withColumn("_pid", F.spark_partition_id())
         .withColumn("_idx", F.monotonically_increasing_id())
     )
-    # Both uses below must see the same partition assignment, so materialise once.
-    numbered = reliable_checkpoint(numbered)
-    slices = numbered.groupBy(*key, "_pid").agg(
-        F.min("_idx").alias("_first"), F.count(F.lit(1)).alias("_c")
+    placed = bucketed_checkpoint(numbered, "_pid")
+    in_slice = Window.partitionBy("_pid", *key)
+    ranked = placed.select(
+        "*",
+        F.row_number().over(in_slice.orderBy("_idx")).alias("_lpos"),
+        F.count(F.lit(1)).over(in_slice).alias("_lc"),
     )
+    slices = placed.groupBy(*key, "_pid").agg(F.count(F.lit(1)).alias("_c"))
+    spanning_keys = slices.groupBy(*key).agg(F.count(F.lit(1)).alias("_k")).where(F.col("_k") > 1).select(*key)
+    # Bounded by the partition count (see above), so broadcasting is safe.
+    spanning = slices.join(F.broadcast(spanning_keys), list(key), "left_semi")
     by_pid = Window.partitionBy(*key).orderBy("_pid")
-    slices = slices.select(
+    offsets = spanning.select(
         *key,
         "_pid",
-        "_first",
         F.coalesce(F.sum("_c").over(by_pid.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_before"),
         F.sum("_c").over(Window.partitionBy(*key)).alias("_n"),
     )
     return (
-        numbered.join(slices, [*key, "_pid"])
-        .withColumn("_pos", F.col("_before") + (F.col("_idx") - F.col("_first")) + F.lit(1))
-        .drop("_pid", "_idx", "_first", "_before")
+        ranked.join(F.broadcast(offsets), [*key, "_pid"], "left")
+        .withColumn("_pos", F.coalesce(F.col("_before"), F.lit(0)) + F.col("_lpos"))
+        .withColumn("_n", F.coalesce(F.col("_n"), F.col("_lc")))
+        .drop("_pid", "_idx", "_lpos", "_lc", "_before")
     )
 
 

@@ -49,6 +49,28 @@ def reliable_checkpoint(df: DataFrame) -> DataFrame:
     return spark.read.parquet(path)
 
 
+# Catalog namespace of the intermediate tables written by ``bucketed_checkpoint``.
+WORK_NAMESPACE = "keyforge_work"
+
+
+def bucketed_checkpoint(df: DataFrame, column: str, buckets: int | None = None) -> DataFrame:
+    """Materialise ``df`` as a table bucketed by ``column`` in the shared work folder.
+
+    Like :func:`reliable_checkpoint`, but the planner knows the result is
+    hash-partitioned by ``column``: windows and aggregates whose grouping
+    includes ``column`` then run without another shuffle.  Rows that share a
+    value of ``column`` in one input partition are written to one file, so a
+    range-partitioned input tagged with its partition id costs one file per
+    partition.
+    """
+    spark = df.sparkSession
+    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {WORK_NAMESPACE}")
+    name = f"{WORK_NAMESPACE}.bucketed_{uuid.uuid4().hex}"
+    df.write.bucketBy(n, column).option("path", scratch_path(spark, "bucketed")).saveAsTable(name)
+    return spark.table(name)
+
+
 def delete_path(spark: SparkSession, path: str) -> None:
     """Remove a folder this library created earlier in the same run."""
     jvm = spark.sparkContext._jvm
