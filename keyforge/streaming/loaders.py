@@ -159,7 +159,16 @@ def start_event_counts(
     )
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        upsert(batch.sparkSession, table, batch.select(*EVENT_COUNT_SCHEMA.fieldNames()))
+        # The batch holds only the counts that changed (update mode), one row
+        # per (type, day): keep it while it is checked and merged, so the
+        # stateful operators behind it run once.
+        changed = batch.select(*EVENT_COUNT_SCHEMA.fieldNames()).persist()
+        try:
+            # Batches that only advance the watermark change no count.
+            if not changed.isEmpty():
+                upsert(batch.sparkSession, table, changed)
+        finally:
+            changed.unpersist()
 
     writer = counts.writeStream.outputMode("update").foreachBatch(merge).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer

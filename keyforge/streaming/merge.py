@@ -38,6 +38,8 @@ def start_keyed_merge(
     """
 
     def merge(batch: DataFrame, batch_id: int) -> None:
+        if batch.isEmpty():
+            return
         upsert(batch.sparkSession, table, prepare(batch), order)
 
     writer = stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
