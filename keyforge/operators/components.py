@@ -12,9 +12,11 @@ initially itself.  Each round
 
 Labels only decrease and converge to the smallest left node of each component.
 All steps are aggregates (combined map-side) and equi-joins, so a right node
-shared by a very large number of left nodes is handled by partial aggregation
-and adaptive skew-join splitting, not by one task.  Labels are checkpointed
-every round to keep the lineage short.
+shared by a very large number of left nodes is handled by partial aggregation,
+not by one task.  The edges are written once bucketed by each endpoint and the
+labels are written bucketed by node every round (which also keeps the lineage
+short), so the joins of a round read the edges in place and only the partial
+minima are shuffled.
 """
 
 from __future__ import annotations
@@ -22,7 +24,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keyforge.session import reliable_checkpoint
+from keyforge.session import bucketed_checkpoint
 
 MAX_ROUNDS = 200
 
@@ -32,11 +34,16 @@ def bipartite_components(edges: DataFrame, left: str, right: str) -> DataFrame:
 
     ``edges`` holds ``(left, right)`` pairs; repeats are ignored.
     """
-    links = reliable_checkpoint(edges.select(F.col(left).alias("u"), F.col(right).alias("r")).distinct())
-    labels = links.select("u").distinct().withColumn("label", F.col("u"))
+    distinct_links = edges.select(F.col(left).alias("u"), F.col(right).alias("r")).distinct()
+    # The edge list is the largest input of every round.  It is written once
+    # bucketed by each endpoint (and the labels bucketed by node), so the
+    # per-round joins read it in place instead of shuffling it again.
+    by_node = bucketed_checkpoint(distinct_links, "u")
+    by_right = bucketed_checkpoint(distinct_links, "r")
+    labels = by_node.select("u").distinct().withColumn("label", F.col("u"))
     for _ in range(MAX_ROUNDS):
-        right_min = links.join(labels, "u").groupBy("r").agg(F.min("label").alias("m"))
-        offered = links.join(right_min, "r").groupBy("u").agg(F.min("m").alias("m"))
+        right_min = by_node.join(labels, "u").groupBy("r").agg(F.min("label").alias("m"))
+        offered = by_right.join(right_min, "r").groupBy("u").agg(F.min("m").alias("m"))
         # Hooking: a node's current label (its root) also takes the smaller
         # label the node found, so every node pointing at that root learns it
         # through the jumps below instead of waiting for its own propagation.
@@ -54,7 +61,7 @@ def bipartite_components(edges: DataFrame, left: str, right: str) -> DataFrame:
             )
         # The round's labels, with the previous ones, are materialised once;
         # convergence is then a scan of that table, not another join.
-        jumped = reliable_checkpoint(jumped)
+        jumped = bucketed_checkpoint(jumped, "u")
         changed = jumped.where(F.col("label") != F.col("old")).limit(1).count()
         labels = jumped.select("u", "label")
         if changed == 0:
