@@ -142,6 +142,19 @@ def test_key_lookup_reaches_the_scan(spark, small):
     assert "PushedFilters: [IsNotNull(accno), IsNotNull(date), EqualTo(accno,AC0000000042), EqualTo(date,2024-03-15)]" in plan
 
 
+def test_positions_do_not_reshuffle_the_sorted_rows(spark, small):
+    from keyforge.operators.aggregates import rank_within_key
+
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        rows = ledger.ledger(spark, small).select("accno", "id", "amount")
+        plan = plan_of(rank_within_key(rows, ["accno"], [F.col("id")]))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "Window" in plan and "keyforge_work.bucketed_" in plan
+    assert "hashpartitioning(_pid" not in plan
+
+
 def test_top_k_plans_take_ordered(spark, small):
     from keyforge.plans import drugs
 
