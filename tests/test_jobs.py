@@ -155,6 +155,14 @@ def test_positions_do_not_reshuffle_the_sorted_rows(spark, small):
     assert "hashpartitioning(_pid" not in plan
 
 
+def test_command_line_runs_a_job(spark, small, tmp_path):
+    from keyforge.__main__ import main
+
+    out = str(tmp_path / "deposit_counts")
+    main(["flows.deposit_counts", small, out])
+    assert_same_rows(to_pandas(spark.read.parquet(out)), to_pandas(flows.deposit_counts(spark, small)))
+
+
 def test_top_k_plans_take_ordered(spark, small):
     from keyforge.plans import drugs
 
