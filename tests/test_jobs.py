@@ -155,6 +155,12 @@ def test_positions_do_not_reshuffle_the_sorted_rows(spark, small):
     assert "hashpartitioning(_pid" not in plan
 
 
+def test_watch_list_reaches_the_scan_and_is_broadcast(spark, small):
+    plan = plan_of(ledger.watchlist_transactions(spark, small))
+    assert "In(accno, [AC0000000007,AC0000000042])" in plan
+    assert "BroadcastHashJoin" in plan and "LeftSemi" in plan
+
+
 def test_command_line_runs_a_job(spark, small, tmp_path):
     from keyforge.__main__ import main
 
