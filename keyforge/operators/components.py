@@ -1,22 +1,18 @@
-"""Connected components of a bipartite graph, as iterated DataFrame joins.
+"""Connected components as iterated joins and aggregates.
 
-Nodes on the left (for example accounts) are linked when they share a node on
-the right (for example a login address).  Every left node carries a label,
-initially itself.  Each round
+The links are rewritten round by round until every component is a star around
+its smallest node.  A round has two steps:
 
-1. gives every right node the smallest label among its left neighbours,
-2. gives every left node the smallest of its own label and those of its right
-   neighbours, and
-3. jumps each label to its own label's label (pointer jumping), which roughly
-   halves the remaining distance to the component's minimum.
+* *large star*: every node passes its smallest neighbour (or itself) on to its
+  larger neighbours;
+* *small star*: every node passes its smallest neighbour on to its other
+  smaller neighbours.
 
-Labels only decrease and converge to the smallest left node of each component.
-All steps are aggregates (combined map-side) and equi-joins, so a right node
-shared by a very large number of left nodes is handled by partial aggregation,
-not by one task.  The edges are written once bucketed by each endpoint and the
-labels are written bucketed by node every round (which also keeps the lineage
-short), so the joins of a round read the edges in place and only the partial
-minima are shuffled.
+Neither step adds links beyond a constant factor or disconnects anything, and
+the number of rounds grows with the logarithm of the longest chain.  Minima are
+aggregated map-side and the joins that hand them out are plain equi-joins, so
+adaptive execution can split a node that holds a large share of all links.
+Each round is written to the shared work folder and the one before is deleted.
 """
 
 from __future__ import annotations
@@ -24,48 +20,54 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keyforge.session import bucketed_checkpoint
+from keyforge.session import delete_path, scratch_path
 
-MAX_ROUNDS = 200
+
+def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
+    """``(node, label)`` for every node of ``links``; ``label`` is the smallest node it can reach.
+
+    ``links`` holds undirected ``(left, right)`` pairs of one orderable type.
+    Repeats and either direction are fine; a node linked only to itself keeps
+    its own label, and links with a null end are ignored.
+    """
+    spark = links.sparkSession
+    pairs = links.select(F.col(left).alias("u"), F.col(right).alias("v")).where("u IS NOT NULL AND v IS NOT NULL")
+    start = scratch_path(spark, "links")
+    pairs.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct().write.parquet(start)
+    given = spark.read.parquet(start)
+    # From here on u > v in every link.
+    current, path = given.where("u > v"), None
+    while not _is_star_forest(current):
+        both = current.unionByName(current.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        nearest = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
+        large = both.join(nearest, "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+        lowest = large.groupBy("u").agg(F.min("v").alias("m"))
+        passed = large.join(lowest, "u").where("v > m").select(F.col("v").alias("u"), F.col("m").alias("v"))
+        following = scratch_path(spark, "links")
+        passed.unionByName(lowest.withColumnRenamed("m", "v")).distinct().write.parquet(following)
+        if path:
+            delete_path(spark, path)
+        current, path = spark.read.parquet(following), following
+    labels = current.select(F.col("u").alias("node"), F.col("v").alias("label"))
+    roots = given.select(F.col("v").alias("node")).distinct().join(labels, "node", "left_anti")
+    return labels.unionByName(roots.withColumn("label", F.col("node")))
+
+
+def _is_star_forest(links: DataFrame) -> bool:
+    """Whether every linked node points at one node only, and that one points nowhere."""
+    several = links.groupBy("u").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("u")
+    chained = links.select("u").join(links.select(F.col("v").alias("u")).distinct(), "u", "left_semi")
+    return several.limit(1).unionByName(chained.limit(1)).isEmpty()
 
 
 def bipartite_components(edges: DataFrame, left: str, right: str) -> DataFrame:
     """``(left, label)`` where label is the smallest left node in the node's component.
 
-    ``edges`` holds ``(left, right)`` pairs; repeats are ignored.
+    ``edges`` holds ``(left, right)`` pairs; left nodes are linked when they
+    share a right node.  Each is linked to the smallest left node of that right
+    node, so a right node shared by many adds one link per neighbour, not one
+    per pair.
     """
-    distinct_links = edges.select(F.col(left).alias("u"), F.col(right).alias("r")).distinct()
-    # The edge list is the largest input of every round.  It is written once
-    # bucketed by each endpoint (and the labels bucketed by node), so the
-    # per-round joins read it in place instead of shuffling it again.
-    by_node = bucketed_checkpoint(distinct_links, "u")
-    by_right = bucketed_checkpoint(distinct_links, "r")
-    labels = by_node.select("u").distinct().withColumn("label", F.col("u"))
-    for _ in range(MAX_ROUNDS):
-        right_min = by_node.join(labels, "u").groupBy("r").agg(F.min("label").alias("m"))
-        offered = by_right.join(right_min, "r").groupBy("u").agg(F.min("m").alias("m"))
-        # Hooking: a node's current label (its root) also takes the smaller
-        # label the node found, so every node pointing at that root learns it
-        # through the jumps below instead of waiting for its own propagation.
-        hooks = labels.join(offered, "u").groupBy("label").agg(F.min("m").alias("m")).withColumnRenamed("label", "u")
-        candidates = offered.unionByName(hooks).groupBy("u").agg(F.min("m").alias("m"))
-        jumped = labels.join(candidates, "u", "left").select(
-            "u",
-            F.col("label").alias("old"),
-            F.least(F.col("label"), F.coalesce(F.col("m"), F.col("label"))).alias("label"),
-        )
-        for _jump in range(2):
-            parent = jumped.select(F.col("u").alias("label"), F.col("label").alias("grand"))
-            jumped = jumped.join(parent, "label", "left").select(
-                "u", "old", F.least(F.col("label"), F.coalesce(F.col("grand"), F.col("label"))).alias("label")
-            )
-        # The round's labels, with the previous ones, are materialised once;
-        # convergence is then a scan of that table, not another join.
-        jumped = bucketed_checkpoint(jumped, "u")
-        changed = jumped.where(F.col("label") != F.col("old")).limit(1).count()
-        labels = jumped.select("u", "label")
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not converge in {MAX_ROUNDS} rounds")
-    return labels.select(F.col("u").alias(left), "label")
+    smallest = edges.groupBy(right).agg(F.min(left).alias("_first"))
+    links = edges.join(smallest, right).select(left, "_first")
+    return connected_components(links, left, "_first").withColumnRenamed("node", left)

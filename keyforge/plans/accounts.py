@@ -194,7 +194,9 @@ def shared_ip_account_groups(spark: SparkSession, base: str) -> DataFrame:
         .groupBy("group_id")
         .agg(F.count(F.lit(1)).alias("n_addresses"))
     )
-    return labels.join(sizes, "group_id").join(addresses, "group_id").select(
+    # Both are one row per group; joining them first leaves a single join on the
+    # group id for the accounts, which adaptive execution can split.
+    return labels.join(sizes.join(addresses, "group_id"), "group_id").select(
         "accno", "group_id", "group_size", "n_addresses"
     )
 

@@ -3,8 +3,9 @@
 Jobs that cut lineage (``checkpoint``) or stage a table before swapping it in
 need a folder every executor can reach.  The cluster names it in
 ``spark.checkpoint.dir``; we read that setting and never invent a machine-local
-one.  Only when no checkpoint folder is configured at all do we fall back to a
-folder inside the session's warehouse, which is shared storage by definition.
+one.  Only a local session, where driver and executors are one process, may run
+without it: its intermediates go beside the session's warehouse.  A cluster
+without the setting is an error.
 """
 
 from __future__ import annotations
@@ -21,6 +22,8 @@ def work_dir(spark: SparkSession) -> str:
     if not configured:
         configured = sc.getCheckpointDir()
     if not configured:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         configured = warehouse.rstrip("/") + "/_keyforge_work"
     if sc.getCheckpointDir() is None:
