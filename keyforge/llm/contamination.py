@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyforge.llm.texts import text_key
+from keyforge.session import reliable_checkpoint
 from keyforge.sources.tables import read_table
 
 WINDOW_WORDS = 13
@@ -60,11 +61,14 @@ def window_hits(docs: DataFrame, items: DataFrame, window_words: int = WINDOW_WO
     without an id counts as the empty text.  Repeated rows stay repeated.
     Documents without words have no hits.
     """
-    worded = docs.select("doc_id", text_key().alias("text_key"), text_words("text").alias("words"))
-    windows = item_windows(items, window_words)
+    # Written tables have a known size, from which Spark can tell whether to broadcast them.
+    windows = reliable_checkpoint(item_windows(items, window_words))
+    vocabulary = reliable_checkpoint(windows.select(F.explode("window").alias("word")).distinct())
     # Rarity of each benchmark word over all documents; one missing there cannot match.
-    vocabulary = windows.select(F.explode("window").alias("word")).distinct()
-    rarity = worded.select(F.explode("words").alias("word")).join(vocabulary, "word", "left_semi").groupBy("word").count()
+    # explode_outer: for explode, Spark adds a filter that would split every text a second time.
+    rarity = (
+        docs.select(F.explode_outer(text_words("text")).alias("word")).join(vocabulary, "word", "left_semi").groupBy("word").count()
+    )
     ranked = (
         windows.select("item_id", "window", F.posexplode("window").alias("offset", "word"))
         .join(rarity, "word", "left")
@@ -73,7 +77,13 @@ def window_hits(docs: DataFrame, items: DataFrame, window_words: int = WINDOW_WO
         .where("prefix.count > 0")
         .select("item_id", "window", "prefix.word", "prefix.offset")
     )
-    places = worded.select("doc_id", "text_key", F.size("words").alias("n_words"), F.posexplode("words").alias("place", "word"))
+    ranked = reliable_checkpoint(ranked)
+    prefixes = reliable_checkpoint(ranked.select("word").distinct())
+    places = (
+        docs.select("doc_id", text_key().alias("text_key"), text_words("text").alias("words"))
+        .select("doc_id", "text_key", F.size("words").alias("n_words"), F.posexplode_outer("words").alias("place", "word"))
+        .join(prefixes, "word", "left_semi")
+    )
     candidates = (
         places.join(ranked, "word")
         .withColumn("start", F.col("place") - F.col("offset"))
@@ -99,7 +109,9 @@ def window_hits(docs: DataFrame, items: DataFrame, window_words: int = WINDOW_WO
         lambda done: done["hit"],
     )
     return (
-        worded.join(candidates, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_key") == F.col("_key")), "left")
+        docs.select("doc_id", "text", text_key().alias("text_key"))
+        .join(candidates, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_key") == F.col("_key")), "left")
+        .select("doc_id", "text_key", text_words("text").alias("words"), "candidates")
         .select("doc_id", "text_key", "words", found.alias("found"))
         .select(
             "doc_id",
