@@ -130,7 +130,9 @@ def is_contaminated(percent: int = HIT_PERCENT) -> Column:
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, percent: int = HIT_PERCENT) -> DataFrame:
     """``docs`` without the documents contaminated by ``items``."""
-    bad = window_hits(docs, items).where(is_contaminated(percent)).select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"))
+    # Written first: a filter on the hits would else be pushed below them and split each text once per candidate.
+    hits = reliable_checkpoint(window_hits(docs, items))
+    bad = hits.where(is_contaminated(percent)).select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"))
     return docs.join(bad, F.col("doc_id").eqNullSafe(F.col("_id")) & (text_key() == F.col("_key")), "left_anti")
 
 

@@ -37,7 +37,6 @@ MODEL_NAME = "piece_bpe_32k.model"
 # Score of a character that no piece covers and that is written as bytes: below any path of pieces.
 _BYTES_SCORE = -100.0
 _UNREACHED = -math.inf
-_NO_PIECE = (0.0, -1)
 
 
 def _meeting_point(back: list[int], open_positions: list[int]) -> int:
@@ -72,14 +71,22 @@ class PieceCodec:
         self.restored_start = np.cumsum(self.restored_length) - self.restored_length
         spans_blank = any(re.search(f"[^{BLANK}]{BLANK}", piece) for piece in self.id)
         self.words = re.compile(r"(?s).+" if spans_blank else f"{BLANK}+[^{BLANK}]*|[^{BLANK}]+")
-        # What follows from each beginning of a piece: its score and id, or None if no piece ends there.
-        self.next: dict[str, tuple[float, int] | None] = {piece[:n]: None for piece in self.id for n in range(1, len(piece))}
-        self.next.update({piece: (self.score[piece], i) for piece, i in self.id.items()})
+        # A tree over the pieces' characters.  A node is (children, score, id); id is -1 where no piece ends.
+        self.tree: dict[str, tuple] = {}
+        for piece in self.id:
+            self._plant(piece)
         self.cache: dict[str, bytes] = {}
 
+    def _plant(self, piece: str) -> None:
+        children = self.tree
+        for char in piece[:-1]:
+            children = children.setdefault(char, ({}, 0.0, -1))[0]
+        below = children[piece[-1]][0] if piece[-1] in children else {}
+        children[piece[-1]] = (below, self.score[piece], self.id[piece])
+
     def segment(self, text: str) -> list[int]:
         """Ids of the best segmentation of a text whose blanks are already ``BLANK``."""
-        following, longest, n = self.next.get, self.longest, len(text)
+        longest, n = self.longest, len(text)
         out: list[int] = []
         # All positions below are relative to the last committed boundary.
         base, room = 0, n if n < 4 * longest else 5 * longest
@@ -87,13 +94,15 @@ class PieceCodec:
         for start in range(n):
             at = start - base
             reached = score[at]
-            for end in range(start + 1, n + 1):
-                piece = text[start:end]
-                step = following(piece, _NO_PIECE)
-                if step is _NO_PIECE:
+            children, end = self.tree, at
+            for char in text[start : start + longest]:
+                node = children.get(char)
+                if node is None:
                     break
-                if step is not None and reached + step[0] > score[end - base]:
-                    score[end - base], back[end - base], ids[end - base] = reached + step[0], at, step[1]
+                end += 1
+                children, gain, piece = node
+                if piece >= 0 and reached + gain > score[end]:
+                    score[end], back[end], ids[end] = reached + gain, at, piece
             if reached + _BYTES_SCORE > score[at + 1]:
                 score[at + 1], back[at + 1], ids[at + 1] = reached + _BYTES_SCORE, at, -1
             if start + 1 == n or at + 1 >= 4 * longest:
