@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyforge.llm.linear import train_svm
-from keyforge.llm.texts import byte_view, split_remainder, with_text_columns
+from keyforge.llm.texts import BLANK, letter_bytes, split_remainder, with_text_columns
 from keyforge.sources.tables import read_table
 
 UNKNOWN = "und"
@@ -43,13 +43,6 @@ FAMILIES = {
     "uralic": ("fi", "et", "hu"),
 }
 
-_BLANK = 32
-# Lower-cases A-Z, keeps a-z and all bytes of non-ASCII characters, blanks the rest.
-_FOLD = np.full(256, _BLANK, np.uint32)
-_FOLD[128:] = np.arange(128, 256)
-_FOLD[97:123] = np.arange(97, 123)
-_FOLD[65:91] = np.arange(97, 123)
-
 
 def family_of(lang: str) -> str:
     """The family of a language code."""
@@ -57,23 +50,12 @@ def family_of(lang: str) -> str:
 
 
 def _trigram_buckets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Bucket of each trigram of a run of texts, the texts' first and end positions in it, and which have ASCII letters.
-
-    Texts are set apart by blanks, so each has a trigram for its first and last
-    letters and none reaches into its neighbour.
-    """
-    raw, offsets = byte_view(texts)
-    n = len(texts)
-    lengths = np.diff(offsets)
-    # Each text gets a blank before it and two after it.
-    spread = np.full(len(raw) + 3 * n, _BLANK, np.uint32)
-    spread[np.arange(len(raw)) + np.repeat(3 * np.arange(n) + 1, lengths)] = _FOLD[raw]
-    starts = offsets[:-1] + 3 * np.arange(n)
-    ends = starts + lengths + 1
+    """Bucket of each trigram of a run of texts, the texts' first and end positions in it, and which have ASCII letters."""
+    spread, starts, ends = letter_bytes(texts)
     codes = (spread[:-2] * np.uint32(0x9E3779B1)) ^ (spread[1:-1] * np.uint32(0x85EBCA6B)) ^ (spread[2:] * np.uint32(0xC2B2AE35))
     codes = (codes * np.uint32(0x27D4EB2F)) >> np.uint32(32 - BUCKET_BITS)
     # Runs of blanks say nothing about the language.
-    codes[(spread[:-2] == _BLANK) & (spread[1:-1] == _BLANK)] = 1 << BUCKET_BITS
+    codes[(spread[:-2] == BLANK) & (spread[1:-1] == BLANK)] = 1 << BUCKET_BITS
     letters = np.concatenate([[0], np.cumsum((spread >= 97) & (spread < 123))])
     return codes, starts, ends, letters[ends] > letters[starts]
 

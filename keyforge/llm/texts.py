@@ -60,6 +60,29 @@ def byte_view(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+BLANK = 32
+# Lower-cases A-Z, keeps a-z and all bytes of non-ASCII characters, blanks the rest.
+_FOLD = np.full(256, BLANK, np.uint32)
+_FOLD[128:] = np.arange(128, 256)
+_FOLD[97:123] = np.arange(97, 123)
+_FOLD[65:91] = np.arange(97, 123)
+
+
+def letter_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Letters of all texts end to end with everything else blanked, and each text's first and end position.
+
+    Texts are set apart by blanks -- one before, two after -- so that a short run
+    of bytes that starts in one text, or at its leading blank, never reaches
+    letters of the next.
+    """
+    raw, offsets = byte_view(texts)
+    lengths, index = np.diff(offsets), np.arange(len(texts))
+    letters = np.full(len(raw) + 3 * len(texts), BLANK, np.uint32)
+    letters[np.arange(len(raw)) + np.repeat(3 * index + 1, lengths)] = _FOLD[raw]
+    starts = offsets[:-1] + 3 * index
+    return letters, starts, starts + lengths + 1
+
+
 def split_remainder(doc_id: str, folds: int) -> Column:
     """``crc32`` of the id's decimal text modulo ``folds``: a stable split of documents into folds."""
     return F.crc32(F.col(doc_id).cast("string").cast("binary")) % folds
