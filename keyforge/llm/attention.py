@@ -97,24 +97,24 @@ def _attend(weights: dict[str, np.ndarray], inputs: np.ndarray) -> tuple[np.ndar
     """States of a batch of windows, and what the gradients need."""
     x = weights["ids"][inputs] + weights["places"]
     query, key, value = x @ weights["query"], x @ weights["key"], x @ weights["value"]
-    scores = query @ key.transpose(0, 2, 1) + _FUTURE
-    scores -= scores.max(axis=-1, keepdims=True)
+    # Keys before queries: numpy reduces over any axis but the last several times faster.
+    scores = key @ np.ascontiguousarray(query.transpose(0, 2, 1)) + _FUTURE.T
+    scores -= scores.max(axis=1, keepdims=True)
     np.exp(scores, out=scores)
-    scores /= scores.sum(axis=-1, keepdims=True)
-    seen = scores @ value
-    return x + seen, x, query, key, value, scores
+    scores /= scores.sum(axis=1, keepdims=True)
+    seen = np.ascontiguousarray(value.transpose(0, 2, 1)) @ scores
+    return x + seen.transpose(0, 2, 1), x, query, key, value, scores.transpose(0, 2, 1)
 
 
 def log_probabilities(model: AttentionModel, inputs: np.ndarray, targets: np.ndarray, scored: np.ndarray) -> np.ndarray:
     """Natural log-probability of the ``targets`` at the ``scored`` positions of a batch of windows, in order."""
     states = _attend(model.weights, inputs)[0][scored]
     ids = targets[scored]
-    logits = states @ model.weights["out"] + model.weights["bias"]
-    chosen = logits[np.arange(len(ids)), model.classes[ids]]
-    top = logits.max(axis=1)
-    logits -= top[:, None]
+    logits = model.weights["out"].T @ states.T + model.weights["bias"][:, None]
+    logits -= logits.max(axis=0)
+    chosen = logits[model.classes[ids], np.arange(len(ids))]
     np.exp(logits, out=logits)
-    return chosen - top - np.log(logits.sum(axis=1)) + model.within[ids]
+    return chosen - np.log(logits.sum(axis=0)) + model.within[ids]
 
 
 def text_scores(model: AttentionModel, ids: np.ndarray, offsets: np.ndarray, first: int) -> np.ndarray:

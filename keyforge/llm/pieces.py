@@ -209,7 +209,7 @@ def decode_ids(encoded: DataFrame, model_file: str) -> DataFrame:
 
         return annotate
 
-    return with_text_columns(encoded, make, "decoded string", text="ids")
+    return with_text_columns(encoded, make, "decoded string", inputs=("ids",))
 
 
 def default_model() -> str:

@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from keyforge.llm.rolling import BASE, STEP, RollingHash, repeated
 from keyforge.llm.texts import byte_view, with_text_columns
 from keyforge.sources.tables import read_table
 
@@ -30,36 +31,6 @@ _SPACE = np.zeros(256, bool)
 _SPACE[[32, *range(9, 14)]] = True
 _SYMBOL = np.zeros(256, bool)
 _SYMBOL[[ord(c) for c in "#*$%&|<>"]] = True
-_BYTE_CODES = np.random.default_rng(11).integers(1, 1 << 63, 256, dtype=np.uint64)
-_BASE = 0x9E3779B97F4A7C15
-_STEP = np.uint64(0xD6E8FEB86659FD93)
-
-
-def _powers(base: int, n: int) -> np.ndarray:
-    """``base`` to the powers 0 to ``n``, modulo 2**64."""
-    return np.concatenate([np.ones(1, np.uint64), np.cumprod(np.full(n, base, np.uint64))])
-
-
-class RollingHash:
-    """Hashes of any byte ranges of one buffer, in constant time each."""
-
-    def __init__(self, raw: np.ndarray):
-        self.sums = np.zeros(len(raw) + 1, np.uint64)
-        np.cumsum(_BYTE_CODES[raw] * _powers(_BASE, len(raw))[:-1], out=self.sums[1:])
-        self.shift = _powers(pow(_BASE, -1, 1 << 64), len(raw))
-
-    def __call__(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        codes = (self.sums[ends] - self.sums[starts]) * self.shift[starts]
-        return (codes ^ (codes >> np.uint64(29))) * _STEP
-
-
-def _repeated(codes: np.ndarray) -> np.ndarray:
-    """Which elements occur more than once."""
-    ordered = np.sort(codes)
-    twice = np.unique(ordered[1:][ordered[1:] == ordered[:-1]])
-    if not len(twice):
-        return np.zeros(len(codes), bool)
-    return twice[np.minimum(np.searchsorted(twice, codes), len(twice) - 1)] == codes
 
 
 def repetition(texts: pa.Array) -> dict[str, np.ndarray]:
@@ -98,23 +69,23 @@ def repetition(texts: pa.Array) -> dict[str, np.ndarray]:
     worded = before[line_ends] > before[line_starts]
     line_starts, line_ends = line_starts[worded], line_ends[worded]
     line_owner = np.searchsorted(offsets, line_starts, side="right") - 1
-    lines = hashes(line_starts, line_ends) + line_owner.astype(np.uint64) * _STEP
+    lines = hashes(line_starts, line_ends) + line_owner.astype(np.uint64) * STEP
     first = np.zeros(len(lines), bool)
     first[np.unique(lines, return_index=True)[1]] = True
     out["n_dup_lines"] = total(line_owner[~first])
     out["line_chars"] = total(line_owner[~first], (points[line_ends] - points[line_starts])[~first])
 
     # Texts are told apart by their owner in each n-gram's hash.
-    code = owner.astype(np.uint64) * np.uint64(_BASE)
+    code = owner.astype(np.uint64) * np.uint64(BASE)
     factor = 1
     for length in range(1, max(*MAX_NGRAM_SHARE, REPEAT_WINDOW) + 1):
         reach = max(0, len(words) - length + 1)
         code = code[:reach] + words[length - 1 :] * np.uint64(factor)
-        factor = factor * int(_STEP) % (1 << 64)
+        factor = factor * int(STEP) % (1 << 64)
         if length not in MAX_NGRAM_SHARE and length != REPEAT_WINDOW:
             continue
         whole = np.flatnonzero(owner[:reach] == owner[length - 1 :])
-        twice = whole[_repeated(code[whole])]
+        twice = whole[repeated(code[whole])]
         edges = np.zeros(len(words) + 1, np.int64)
         np.add.at(edges, twice, 1)
         np.add.at(edges, twice + length, -1)

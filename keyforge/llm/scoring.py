@@ -70,17 +70,18 @@ class WordIds:
         self.first, self.end = self.library.bos_id(), self.library.eos_id()
         self.known: dict[bytes, bytes] = {}
 
-    def learn(self, words: set[bytes]) -> None:
+    def learn(self, texts: list[list[bytes]]) -> None:
         """Encode the words not remembered yet."""
         if len(self.known) > WORDS_HELD:
             self.known.clear()
-        new = [w for w in words if w not in self.known]
+        known = self.known
+        new = list({w for words in texts for w in words if w not in known})
         encoded = self.library.encode([w.decode() for w in new], num_threads=1)
         self.known.update({w: np.array(ids, np.int32).tobytes() for w, ids in zip(new, encoded)})
 
     def encode(self, texts: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts end to end, an end id after each, and the texts' offsets."""
-        self.learn(set().union(*texts))
+        self.learn(texts)
         known, end = self.known, np.array([self.end], np.int32).tobytes()
         coded = [b"".join([*[known[w] for w in words], end]) for words in texts]
         return np.frombuffer(b"".join(coded), np.int32), np.cumsum([0, *[len(c) // 4 for c in coded]])
@@ -162,10 +163,11 @@ def score_texts(docs: DataFrame, training: DataFrame, model_file: str) -> DataFr
 
         def annotate(texts: pa.Array) -> list[pa.Array]:
             tokens = [text_tokens(t) for t in texts.to_pylist()]
-            rare = [[w for w in words if w not in gain] for words in tokens]
+            gains = [list(map(gain.get, words)) for words in tokens]
+            rare = [[w for w, known in zip(words, found) if known is None] for words, found in zip(tokens, gains)]
             return [
                 pa.array([len(words) + 1 for words in tokens], pa.int64()),
-                pa.array([sum([gain[w] for w in words if w in gain]) for words in tokens], pa.float64()),
+                pa.array([float(sum(filter(None, found))) for found in gains], pa.float64()),
                 pa.array(rare, pa.list_(pa.binary())),
                 pa.array(text_scores(attention, *coder.encode(tokens), coder.first)),
             ]

@@ -63,7 +63,7 @@ def fingerprint(text: str | None, shingle_words: int = SHINGLE_WORDS) -> int:
     return int(np.packbits(2 * ones > len(hashes), bitorder="little").view("<u8")[0])
 
 
-def with_fingerprint(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, text: str = "text") -> DataFrame:
+def with_fingerprint(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """``docs`` plus ``fingerprint``: the SimHash as a signed 64-bit integer."""
 
     def make():
@@ -73,7 +73,7 @@ def with_fingerprint(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, text:
 
         return annotate
 
-    return with_text_columns(docs, make, "fingerprint long", text)
+    return with_text_columns(docs, make, "fingerprint long")
 
 
 def list_links(members: np.ndarray, max_distance: int) -> np.ndarray:

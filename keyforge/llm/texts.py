@@ -7,7 +7,7 @@ follows the slice, not the partition.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -20,12 +20,12 @@ SLICE_ROWS = 256
 
 
 def with_text_columns(
-    docs: DataFrame, make: Callable[[], Callable[[pa.Array], list[pa.Array]]], fields: str, text: str = "text"
+    docs: DataFrame, make: Callable[[], Callable[..., list[pa.Array]]], fields: str, inputs: Sequence[str] = ("text",)
 ) -> DataFrame:
-    """``docs`` plus the columns ``fields`` (a DDL string) computed from its text column.
+    """``docs`` plus the columns ``fields`` (a DDL string) computed from its column ``inputs``, by default the text.
 
-    ``make()`` runs once per task and returns a function from an Arrow array of
-    texts to one Arrow array per new column.  All other columns pass through;
+    ``make()`` runs once per task and returns a function from one Arrow array per
+    input to one Arrow array per new column.  All other columns pass through;
     a column that already has a new column's name is replaced.
     """
     added = StructType.fromDDL(fields)
@@ -38,9 +38,9 @@ def with_text_columns(
         for batch in batches:
             for start in range(0, batch.num_rows, SLICE_ROWS):
                 part = batch.slice(start, SLICE_ROWS)
-                texts = part.column(part.schema.get_field_index(text))
+                given = [part.column(part.schema.get_field_index(name)) for name in inputs]
                 yield pa.RecordBatch.from_arrays(
-                    [*part.columns, *annotate(texts)], names=[*part.schema.names, *names]
+                    [*part.columns, *annotate(*given)], names=[*part.schema.names, *names]
                 )
 
     return kept.mapInArrow(run, schema)
