@@ -18,7 +18,8 @@ third of all documents thus costs one segment per task.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from itertools import compress
+from itertools import compress, groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -27,16 +28,16 @@ from pyspark.sql import functions as F
 
 from keyforge.llm.fm_index import FMIndex
 from keyforge.llm.rolling import STEP, RollingHash, repeated
-from keyforge.llm.texts import text_key, with_text_columns
+from keyforge.llm.texts import with_text_columns
 from keyforge.sources.tables import read_table
 
 WINDOW_WORDS = 13
 ANCHOR_WORDS = 3
-# Texts, and bytes of segments, hashed at a time.
-TEXTS_AT_ONCE = 1_000
+# Bytes of texts or segments hashed at a time.
 BYTES_AT_ONCE = 4_000_000
-_SEGMENT = "anchor long, doc_id long, text_key long, start int, end int, segment binary"
-_SPAN = "doc_id long, text_key long, start int, end int"
+# Shards per shuffle partition.  A shard is indexed at a time, so more of them take less memory.
+SHARDS_PER_PARTITION = 4
+_SPAN = "doc_id long, text_key int, start int, end int"
 _NO_ID = np.iinfo(np.int64).max
 
 
@@ -98,36 +99,57 @@ def cut_segments(texts: list[bytes], window_words: int) -> dict[str, np.ndarray]
     }
 
 
-def _send_segments(window_words: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _slices(texts: list[bytes]) -> Iterator[tuple[int, int]]:
+    """Ranges of texts with about ``BYTES_AT_ONCE`` bytes each."""
+    begin, size = 0, 0
+    for i, text in enumerate(texts):
+        size += len(text)
+        if size >= BYTES_AT_ONCE or i + 1 == len(texts):
+            yield begin, i + 1
+            begin, size = i + 1, 0
+
+
+def _settled(codes: np.ndarray, docs: np.ndarray) -> np.ndarray:
+    """Which segments equal another one of a smaller document id."""
+    order = np.lexsort((docs, codes))
+    head = np.ones(len(order), bool)
+    head[1:] = codes[order][1:] != codes[order][:-1]
+    out = np.zeros(len(order), bool)
+    if len(order):
+        out[order] = docs[order] > docs[order][head][np.cumsum(head) - 1]
+    return out
+
+
+def _send_segments(window_words: int, n_shards: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def pack(found: dict[str, np.ndarray], docs: np.ndarray, keys: np.ndarray, texts: list[bytes]) -> Iterator[tuple[int, bytes]]:
+        """The segments of some texts as one compressed record batch per shard; settled ones without their words."""
+        joined = b"\n".join(texts)
+        owner = docs[found["text"]]
+        words = [None if s else joined[a:b] for s, a, b in zip(_settled(found["code"], owner).tolist(), found["at"].tolist(), found["to"].tolist())]
+        columns = [
+            pa.array(owner), pa.array(keys[found["text"]]), pa.array(found["start"].astype(np.int32)),
+            pa.array(found["end"].astype(np.int32)), pa.array(words, pa.binary()),
+        ]
+        batch = pa.RecordBatch.from_arrays(columns, names=["doc_id", "text_key", "start", "end", "segment"])
+        shard = (found["anchor"] % np.uint64(n_shards)).astype(np.int64)
+        order = np.argsort(shard, kind="stable")
+        batch, bounds = batch.take(pa.array(order)), np.searchsorted(shard[order], np.arange(n_shards + 1))
+        for i in np.flatnonzero(np.diff(bounds)).tolist():
+            sink = pa.BufferOutputStream()
+            part = pa.RecordBatch.from_arrays([c.take(pa.array(np.arange(bounds[i], bounds[i + 1]))) for c in batch.columns], schema=batch.schema)
+            with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+                stream.write_batch(part)
+            yield i, sink.getvalue().to_pybytes()
+
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for begin in range(0, batch.num_rows, TEXTS_AT_ONCE):
-                part = batch.slice(begin, TEXTS_AT_ONCE)
-                ids = part.column(0).fill_null(_NO_ID).to_numpy()
-                keys = part.column(1).to_numpy()
-                texts = [b" ".join(t.encode().split()) if t else b"" for t in part.column(2).to_pylist()]
-                found = cut_segments(texts, window_words)
-                doc = ids[found["text"]]
-                # Of equal segments only those of the smallest id go on; the others are settled.
-                order = np.lexsort((doc, found["code"]))
-                code, sorted_doc = found["code"][order], doc[order]
-                head = np.ones(len(order), bool)
-                head[1:] = code[1:] != code[:-1]
-                least = sorted_doc[head][np.cumsum(head) - 1] if len(order) else sorted_doc
-                settled = np.zeros(len(order), bool)
-                settled[order] = sorted_doc > least
-                joined = b"\n".join(texts)
-                segments = [None if s else joined[a:b] for s, a, b in zip(settled.tolist(), found["at"].tolist(), found["to"].tolist())]
+            docs, keys = batch.column(0).fill_null(_NO_ID).to_numpy(), batch.column(1).to_numpy()
+            texts = [b" ".join(t.encode().split()) if t else b"" for t in batch.column(2).to_pylist()]
+            for a, b in _slices(texts):
+                packs = list(pack(cut_segments(texts[a:b], window_words), docs[a:b], keys[a:b], texts[a:b]))
                 yield pa.RecordBatch.from_arrays(
-                    [
-                        # Settled segments need no company: their own position spreads them.
-                        pa.array(np.where(settled, found["at"], found["anchor"].view(np.int64))),
-                        pa.array(doc), pa.array(keys[found["text"]]),
-                        pa.array(found["start"].astype(np.int32)), pa.array(found["end"].astype(np.int32)),
-                        pa.array(segments, pa.binary()),
-                    ],
-                    names=["anchor", "doc_id", "text_key", "start", "end", "segment"],
-                )
+                    [pa.array([i for i, _ in packs], pa.int32()), pa.array([p for _, p in packs], pa.binary())], names=["shard", "segments"]
+                )
 
     return send
 
@@ -137,14 +159,11 @@ def earlier_windows(segments: list[bytes], docs: np.ndarray, window_words: int)
 
     Returns each such window's segment and its first word there, in order.
     """
-    words, owner, size, begin = [], [], 0, 0
-    for i, segment in enumerate(segments):
-        size += len(segment)
-        if size >= BYTES_AT_ONCE or i + 1 == len(segments):
-            hashes, part, _, _ = _word_hashes(segments[begin : i + 1])
-            words.append(hashes)
-            owner.append(part + begin)
-            size, begin = 0, i + 1
+    words, owner = [], []
+    for a, b in _slices(segments):
+        hashes, part, _, _ = _word_hashes(segments[a:b])
+        words.append(hashes)
+        owner.append(part + a)
     none = np.zeros(0, np.int64)
     if not words:
         return none, none
@@ -184,31 +203,28 @@ def earlier_windows(segments: list[bytes], docs: np.ndarray, window_words: int)
     return owner[windows[late]], windows[late] - first_word
 
 
+def _shard_spans(packs: list[bytes], window_words: int) -> Iterator[pa.RecordBatch]:
+    """Repeated word ranges among the segments of one shard."""
+    table = pa.Table.from_batches([batch for pack in packs for batch in pa.ipc.open_stream(pack)])
+    names = ["doc_id", "text_key", "start", "end"]
+    yield from table.filter(table["segment"].is_null()).select(names).to_batches()
+    table = table.filter(table["segment"].is_valid())
+    docs, keys, start = (table[n].to_numpy() for n in names[:3])
+    segment, window = earlier_windows(table["segment"].to_pylist(), docs, window_words)
+    # Neighbouring windows of a segment become one span.
+    fresh = np.ones(len(segment), bool)
+    fresh[1:] = (np.diff(segment) != 0) | (np.diff(window) != 1)
+    last = window[np.append(np.flatnonzero(fresh)[1:], len(segment)) - 1] if len(segment) else window
+    segment, first = segment[fresh], window[fresh]
+    ranges = [(start[segment] + first).astype(np.int32), (start[segment] + last + window_words).astype(np.int32)]
+    yield pa.RecordBatch.from_arrays([pa.array(c) for c in (docs[segment], keys[segment], *ranges)], names=names)
+
+
 def _find_spans(window_words: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["doc_id", "text_key", "start", "end"]
-        held = []
-        for batch in batches:
-            settled = batch.filter(batch.column("segment").is_null())
-            yield pa.RecordBatch.from_arrays([settled.column(n) for n in names], names=names)
-            held.append(batch.filter(batch.column("segment").is_valid()))
-        if not held:
-            return
-        table = pa.Table.from_batches(held)
-        docs, start = table["doc_id"].to_numpy(), table["start"].to_numpy()
-        segment, window = earlier_windows(table["segment"].to_pylist(), docs, window_words)
-        # Neighbouring windows of a segment become one span.
-        fresh = np.ones(len(segment), bool)
-        fresh[1:] = (np.diff(segment) != 0) | (np.diff(window) != 1)
-        last = np.append(np.flatnonzero(fresh)[1:], len(segment)) - 1 if len(segment) else segment
-        segment, first, last = segment[fresh], window[fresh], window[last]
-        yield pa.RecordBatch.from_arrays(
-            [
-                pa.array(docs[segment]), pa.array(table["text_key"].to_numpy()[segment]),
-                pa.array((start[segment] + first).astype(np.int32)), pa.array((start[segment] + last + window_words).astype(np.int32)),
-            ],
-            names=names,
-        )
+        rows = ((shard, pack) for batch in batches for shard, pack in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()))
+        for _, packs in groupby(rows, key=itemgetter(0)):
+            yield from _shard_spans([pack for _, pack in packs], window_words)
 
     return find
 
@@ -219,8 +235,10 @@ def repeated_spans(docs: DataFrame, window_words: int = WINDOW_WORDS) -> DataFra
     Documents without an id count as later than all others.  Rows that share id
     and text are one document.
     """
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_key().alias("text_key"), "text")
-    return texts.mapInArrow(_send_segments(window_words), _SEGMENT).repartition("anchor").mapInArrow(_find_spans(window_words), _SPAN)
+    n_shards = SHARDS_PER_PARTITION * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.hash("text").alias("text_key"), "text")
+    segments = texts.mapInArrow(_send_segments(window_words, n_shards), "shard int, segments binary")
+    return segments.repartition("shard").sortWithinPartitions("shard").mapInArrow(_find_spans(window_words), _SPAN)
 
 
 def remove_repeated(docs: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
@@ -234,7 +252,7 @@ def remove_repeated(docs: DataFrame, window_words: int = WINDOW_WORDS) -> DataFr
         .agg(F.flatten(F.collect_list(F.array("start", "end"))).alias("_spans"))
         .select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), "_spans")
     )
-    same = (F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_ID)) == F.col("_id")) & (text_key() == F.col("_key"))
+    same = (F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_ID)) == F.col("_id")) & (F.hash("text") == F.col("_key"))
 
     def make() -> Callable[[pa.Array, pa.Array], list[pa.Array]]:
         def annotate(texts: pa.Array, spans: pa.Array) -> list[pa.Array]:
