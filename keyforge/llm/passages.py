@@ -34,10 +34,11 @@ from keyforge.sources.tables import read_table
 WINDOW_WORDS = 13
 ANCHOR_WORDS = 3
 # Bytes of texts or segments hashed at a time.
-BYTES_AT_ONCE = 4_000_000
+BYTES_AT_ONCE = 6_000_000
 # Shards per shuffle partition.  A shard is indexed at a time, so more of them take less memory.
-SHARDS_PER_PARTITION = 4
+SHARDS_PER_PARTITION = 2
 _SPAN = "doc_id long, text_key int, start int, end int"
+_PLACE = np.uint64((1 << 32) - 1)
 _NO_ID = np.iinfo(np.int64).max
 
 
@@ -56,13 +57,13 @@ def _word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray
 
 
 def _window_hashes(words: np.ndarray, length: int) -> np.ndarray:
-    """Hash of the ``length`` words from each position on."""
-    reach = max(0, len(words) - length + 1)
-    code, factor = np.zeros(reach, np.uint64), 1
-    for i in range(length):
-        code += words[i : i + reach] * np.uint64(factor)
-        factor = factor * int(STEP) % (1 << 64)
-    return code ^ (code >> np.uint64(31))
+    """Hash of the ``length`` words from each position on, put together from those of halves."""
+    codes, reached = words, 1
+    while reached < length:
+        shift = min(reached, length - reached)
+        codes = codes[: max(0, len(codes) - shift)] * np.uint64(pow(int(STEP), shift, 1 << 64)) + codes[shift:]
+        codes, reached = codes ^ (codes >> np.uint64(31)), reached + shift
+    return codes
 
 
 def cut_segments(texts: list[bytes], window_words: int) -> dict[str, np.ndarray]:
@@ -75,16 +76,16 @@ def cut_segments(texts: list[bytes], window_words: int) -> dict[str, np.ndarray]
     words, owner, starts, ends = _word_hashes(texts)
     anchors = _window_hashes(words, ANCHOR_WORDS)
     reach = max(0, len(words) - window_words + 1)
-    smallest, place = anchors[:reach].copy(), np.arange(reach)
-    for shift in range(1, window_words - ANCHOR_WORDS + 1):
-        ahead = anchors[shift : shift + reach]
-        better = ahead < smallest
-        smallest[better] = ahead[better]
-        place[better] = np.flatnonzero(better) + shift
+    # The hash's upper bits and the place below them: the least of a window gives both.
+    least = (anchors & ~_PLACE) | np.arange(len(anchors), dtype=np.uint64)
+    spread, reached = window_words - ANCHOR_WORDS + 1, 1
+    while reached < spread:
+        shift = min(reached, spread - reached)
+        least, reached = np.minimum(least[: max(0, len(least) - shift)], least[shift:]), reached + shift
     whole = np.flatnonzero(owner[:reach] == owner[window_words - 1 :]) if reach else np.zeros(0, np.int64)
     # A new segment starts where the anchor moves on or a window is left out between texts.
     fresh = np.ones(len(whole), bool)
-    fresh[1:] = (place[whole[1:]] != place[whole[:-1]]) | (np.diff(whole) != 1)
+    fresh[1:] = (least[whole[1:]] != least[whole[:-1]]) | (np.diff(whole) != 1)
     first = whole[fresh]
     last = whole[np.append(np.flatnonzero(fresh)[1:], len(whole)) - 1] + window_words - 1 if len(whole) else first
     offset = np.searchsorted(owner, owner[first])
@@ -95,7 +96,7 @@ def cut_segments(texts: list[bytes], window_words: int) -> dict[str, np.ndarray]
     code = (sums[last + 1] - sums[first] - np.uint64(2) * first.astype(np.uint64) * total) * STEP ^ total
     return {
         "text": owner[first], "start": first - offset, "end": last + 1 - offset,
-        "anchor": smallest[first], "code": code, "at": starts[first], "to": ends[last],
+        "anchor": least[first] & ~_PLACE, "code": code, "at": starts[first], "to": ends[last],
     }
 
 
@@ -131,7 +132,7 @@ def _send_segments(window_words: int, n_shards: int) -> Callable[[Iterator[pa.Re
             pa.array(found["end"].astype(np.int32)), pa.array(words, pa.binary()),
         ]
         batch = pa.RecordBatch.from_arrays(columns, names=["doc_id", "text_key", "start", "end", "segment"])
-        shard = (found["anchor"] % np.uint64(n_shards)).astype(np.int64)
+        shard = ((found["anchor"] >> np.uint64(32)) % np.uint64(n_shards)).astype(np.int64)
         order = np.argsort(shard, kind="stable")
         batch, bounds = batch.take(pa.array(order)), np.searchsorted(shard[order], np.arange(n_shards + 1))
         for i in np.flatnonzero(np.diff(bounds)).tolist():

@@ -9,9 +9,17 @@ BASE = 0x9E3779B97F4A7C15
 STEP = np.uint64(0xD6E8FEB86659FD93)
 
 
+# Powers computed so far, by base.
+_known_powers: dict[int, np.ndarray] = {}
+
+
 def _powers(base: int, n: int) -> np.ndarray:
     """``base`` to the powers 0 to ``n``, modulo 2**64."""
-    return np.concatenate([np.ones(1, np.uint64), np.cumprod(np.full(n, base, np.uint64))])
+    known = _known_powers.get(base)
+    if known is None or len(known) <= n:
+        known = np.concatenate([np.ones(1, np.uint64), np.cumprod(np.full(n + (n >> 2), base, np.uint64))])
+        _known_powers[base] = known
+    return known[: n + 1]
 
 
 class RollingHash:
