@@ -68,8 +68,8 @@ def uuid_v1_ticks(u: Column | str) -> Column:
 def uuid_v1_time(u: Column | str) -> Column:
     """The instant encoded in a version-1 UUID, truncated to microseconds (UTC)."""
     since_unix = uuid_v1_ticks(u) - F.lit(UUID_EPOCH_OFFSET_TICKS)
-    micros = (since_unix - F.pmod(since_unix, F.lit(10))).cast("bigint") / F.lit(10)
-    return F.timestamp_micros(micros.cast("bigint"))
+    # Whole-number division: a double is too coarse for today's instants.
+    return F.timestamp_micros(F.call_function("div", since_unix - F.pmod(since_unix, F.lit(10)), F.lit(10)))
 
 
 def uuid_v1_from(ts: Column | str, node: Column | str) -> Column:

@@ -77,7 +77,7 @@ def holder_distinct_ips(spark: SparkSession, base: str) -> DataFrame:
 def transactions_with_names(holder_df: DataFrame, current: DataFrame) -> DataFrame:
     """Every current transaction with its holder's name (null for orphans), sorted by account."""
     joined = holder_df.select("accno", "fname").join(current.select("accno", "date", "id", "amount"), "accno", "right")
-    return joined.select("accno", "fname", "date", "id", "amount").orderBy("accno")
+    return joined.select("accno", "fname", "date", "id", "amount").orderBy("accno", "date", "id")
 
 
 def holders_with_defaults(holder_df: DataFrame, current: DataFrame) -> DataFrame:
@@ -88,7 +88,7 @@ def holders_with_defaults(holder_df: DataFrame, current: DataFrame) -> DataFrame
         ["accno"],
         {"date": NO_TRANSACTION, "id": None, "amount": 0.0},
     )
-    return joined.select("accno", "fname", "date", "id", "amount").orderBy("accno")
+    return joined.select("accno", "fname", "date", "id", "amount").orderBy("accno", "date", "id")
 
 
 def ledger_outer_join_report(spark: SparkSession, base: str) -> DataFrame:

@@ -66,7 +66,7 @@ def inspection_report(rows: DataFrame, k: int = 10) -> dict[str, DataFrame]:
         "failed_top_restaurants": top_counts(failed.where(F.col("facilitytype") == RESTAURANT), "name", "occurcount", k),
         "closed_restaurants": rows.where(
             (F.col("results") == OUT_OF_BUSINESS) & (F.col("facilitytype") == RESTAURANT)
-        ).select("name", "address"),
+        ).select("name", "address").orderBy("name", "address"),
     }
 
 
@@ -133,7 +133,7 @@ def closed_restaurants(spark: SparkSession, base: str) -> DataFrame:
     rows = inspections(spark, base).where(
         (F.col("results") == OUT_OF_BUSINESS) & (F.col("facilitytype") == RESTAURANT)
     )
-    return rows.select("name", "address").orderBy("name")
+    return rows.select("name", "address").orderBy("name", "address")
 
 
 # -- equivalent SQL (DuckDB, input tables as views) ------------------------------

@@ -90,7 +90,8 @@ def buyers_with_orders(buyer_rows: DataFrame, header_rows: DataFrame, how: str)
 
 
 def _by_name(df: DataFrame) -> DataFrame:
-    return df.orderBy(F.col("customername").asc_nulls_first())
+    # The further columns spread buyers without a name over many sort ranges.
+    return df.orderBy(F.col("customername").asc_nulls_first(), "customerid", "orderno")
 
 
 def buyers_left_orders(spark: SparkSession, base: str) -> DataFrame:

@@ -74,6 +74,13 @@ def bucketed_checkpoint(df: DataFrame, column: str, buckets: int | None = None)
     return spark.table(name)
 
 
+def child_folders(spark: SparkSession, path: str) -> dict[str, str]:
+    """Full paths of the folders directly under ``path``, by name."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    found = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(hpath)
+    return {f.getPath().getName(): f.getPath().toString() for f in found if f.isDirectory()}
+
+
 def delete_path(spark: SparkSession, path: str) -> None:
     """Remove a folder this library created earlier in the same run."""
     jvm = spark.sparkContext._jvm

@@ -5,35 +5,44 @@ properties.  Writes are upserts: an incoming row replaces the stored row with
 the same key when its ordering value is at least as great (the incoming row
 wins ties), which makes re-running a load a no-op.
 
-Spark will not overwrite a table it is reading, so an upsert
+An upsert never changes files in place.  It
 
 1. reads only the stored rows that can clash -- for a partitioned table, the
-   partitions the batch touches (the semi-join on the partition columns lets
-   dynamic partition pruning skip the rest);
+   partitions the batch touches;
 2. resolves the latest row per key over stored + incoming rows (an aggregate,
    combined map-side, so a hot key is not gathered into one task);
-3. writes the result to a staging folder under the shared work folder; and
-4. overwrites the target from staging -- only the touched partitions when the
-   table is partitioned (dynamic partition overwrite).
+3. writes the result once, to a new folder; and
+4. points the table, or each touched partition, at its new folder.
 
-A failure before step 4 leaves the table unchanged.  Step 4 is a plain Spark
-overwrite and not atomic across partitions; writers are expected to be single
-per table (a streaming query's micro-batches are sequential).
+A failure before step 4 leaves the table as it was.  Step 4 only changes the
+catalog, one partition at a time; repeating an interrupted upsert completes it.
+Writers are expected to be single per table.  Folders of replaced versions are
+deleted when the same run wrote them; those of earlier runs stay for the
+storage's retention policy, as other readers may still be on them.
+
+Partitions are named by a derived column that is never empty, because an empty
+partition value is stored as null; the key columns themselves are ordinary data.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from keyforge.operators.dedup import latest_per_key, require_keys
-from keyforge.session import delete_path, scratch_path
+from keyforge.session import child_folders, delete_path, scratch_path
 
 KEY_PROPERTY = "keyforge.key"
+# Prefix of the derived columns that partition a table.
+PARTITION_PREFIX = "part_of_"
+_EMPTY_VALUES = ("", "__HIVE_DEFAULT_PARTITION__")
+# Folders of table versions written by this run, by table and partition.
+_written: dict[tuple[str, str], str] = {}
 
 
 @dataclass(frozen=True)
@@ -49,6 +58,16 @@ def _quote(name: str) -> str:
     return ".".join(f"`{part}`" for part in name.split("."))
 
 
+def _partition_value(column: str) -> Column:
+    """The text that names the partition of a row, never empty."""
+    text = F.col(column).cast("string")
+    return F.when(text.isin(*_EMPTY_VALUES), F.lit("(empty)")).otherwise(text)
+
+
+def _partition_columns(table: KeyedTable) -> dict[str, Column]:
+    return {PARTITION_PREFIX + c: _partition_value(c) for c in table.partition_by}
+
+
 def create_namespace(spark: SparkSession, namespace: str) -> None:
     """Create a catalog namespace (database) when absent."""
     spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {_quote(namespace)}")
@@ -79,7 +98,8 @@ def create_keyed_table(
         # never move between partitions: partition columns come from the key.
         raise ValueError(f"partition columns {list(partition_by)} must be part of the key {list(key)}")
     cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-    parts = f" PARTITIONED BY ({', '.join(f'`{p}`' for p in partition_by)})" if partition_by else ""
+    cols += "".join(f", `{PARTITION_PREFIX}{p}` string" for p in partition_by)
+    parts = f" PARTITIONED BY ({', '.join(f'`{PARTITION_PREFIX}{p}`' for p in partition_by)})" if partition_by else ""
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {_quote(name)} ({cols}) USING parquet{parts} "
         f"TBLPROPERTIES ('{KEY_PROPERTY}' = '{','.join(key)}')"
@@ -92,13 +112,13 @@ def open_keyed_table(spark: SparkSession, name: str) -> KeyedTable:
     props = {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {_quote(name)}").collect()}
     if KEY_PROPERTY not in props:
         raise ValueError(f"{name} is not a keyed table")
-    parts = tuple(c.name for c in spark.catalog.listColumns(name) if c.isPartition)
+    parts = tuple(c.name.removeprefix(PARTITION_PREFIX) for c in spark.catalog.listColumns(name) if c.isPartition)
     return KeyedTable(name, tuple(props[KEY_PROPERTY].split(",")), parts)
 
 
 def read_keyed(spark: SparkSession, table: KeyedTable) -> DataFrame:
     """The table's rows, in its declared column order."""
-    return spark.table(table.name)
+    return spark.table(table.name).drop(*_partition_columns(table))
 
 
 def lookup(spark: SparkSession, table: KeyedTable, **key_values: object) -> DataFrame:
@@ -114,7 +134,9 @@ def lookup(spark: SparkSession, table: KeyedTable, **key_values: object) -> Data
     rows = spark.table(table.name)
     for column, value in key_values.items():
         rows = rows.where(F.col(column) == F.lit(value))
-    return rows
+        if column in table.partition_by:
+            rows = rows.where(F.col(PARTITION_PREFIX + column) == ("(empty)" if value in _EMPTY_VALUES else str(value)))
+    return rows.drop(*_partition_columns(table))
 
 
 def drop_keyed_table(spark: SparkSession, table: KeyedTable) -> None:
@@ -135,7 +157,7 @@ def upsert_positional(
     table's columns); a table column left out must be nullable and is written
     as null.
     """
-    target = spark.table(table.name).schema
+    target = read_keyed(spark, table).schema
     names = list(columns) if columns is not None else target.fieldNames()
     if len(names) != len(rows.columns):
         raise ValueError(f"{len(rows.columns)} columns given for {len(names)} names")
@@ -145,26 +167,37 @@ def upsert_positional(
     upsert(spark, table, bound, order)
 
 
-_OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
+def _literal(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def _overwrite_from(spark: SparkSession, staged: DataFrame, table: KeyedTable) -> None:
-    """Overwrite ``table`` with ``staged``: whole table, or only the partitions present in ``staged``.
-
-    Files are written sorted by partition columns, then key, so each file's
-    row groups cover narrow key ranges and key lookups skip most of them.
-    """
-    order = [*table.partition_by, *[k for k in table.key if k not in table.partition_by]]
-    staged = staged.sortWithinPartitions(*order)
+def _switch(spark: SparkSession, table: KeyedTable, folder: str) -> None:
+    """Point the table, or the partitions that ``folder`` holds, at the files in ``folder``."""
+    name = _quote(table.name)
     if not table.partition_by:
-        staged.write.insertInto(table.name, overwrite=True)
-        return
-    previous = spark.conf.get(_OVERWRITE_MODE)
-    spark.conf.set(_OVERWRITE_MODE, "dynamic")
-    try:
-        staged.write.insertInto(table.name, overwrite=True)
-    finally:
-        spark.conf.set(_OVERWRITE_MODE, previous)
+        spark.sql(f"ALTER TABLE {name} SET LOCATION {_literal(folder)}")
+        replaced = [_written.get((table.name, ""))]
+        _written[table.name, ""] = folder
+    else:
+        found = {(): folder}
+        for _ in table.partition_by:
+            found = {(*at, child): path for at, parent in found.items() for child, path in child_folders(spark, parent).items()}
+        present = {r["partition"] for r in spark.sql(f"SHOW PARTITIONS {name}").collect()}
+        added, replaced = [], []
+        for parts, path in found.items():
+            values = [part.split("=", 1) for part in parts]
+            spec = f"PARTITION ({', '.join(f'`{c}` = {_literal(unquote(v))}' for c, v in values)})"
+            if "/".join(parts) in present:
+                spark.sql(f"ALTER TABLE {name} {spec} SET LOCATION {_literal(path)}")
+                replaced.append(_written.get((table.name, "/".join(parts))))
+            else:
+                added.append(f"{spec} LOCATION {_literal(path)}")
+            _written[table.name, "/".join(parts)] = path
+        if added:
+            spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(added)}")
+    spark.catalog.refreshTable(table.name)
+    for path in filter(None, replaced):
+        delete_path(spark, path)
 
 
 def upsert(
@@ -177,39 +210,27 @@ def upsert(
 
     Incoming rows win ties with stored rows, so with an empty ``order`` every
     incoming row replaces its stored version.  A null key column fails the job
-    before anything is written.
+    before the table changes.
     """
-    target = spark.table(table.name)
-    columns = target.columns
-    if not target.inputFiles():
-        # Nothing stored can clash: resolve the batch and write it directly
-        # (the job does not read the table it overwrites, so no staging copy).
-        batch = latest_per_key(
-            require_keys(updates.select(*columns), table.key), table.key, list(order) or [F.lit(0)], columns=columns
-        )
-        staged = batch.select(*columns)
-        if table.partition_by:
-            staged = staged.hint("rebalance", *table.partition_by)
-        _overwrite_from(spark, staged, table)
-        spark.catalog.refreshTable(table.name)
-        return
-    incoming = require_keys(updates.select(*columns), table.key).withColumn("_incoming", F.lit(1))
-    stored = target
-    if table.partition_by:
-        touched = incoming.select(*table.partition_by).distinct()
-        stored = stored.join(touched, list(table.partition_by), "left_semi")
-    stored = stored.select(*columns).withColumn("_incoming", F.lit(0))
+    stored = spark.table(table.name)
+    parts = _partition_columns(table)
+    columns = [c for c in stored.columns if c not in parts]
+    incoming = require_keys(updates.select(*columns), table.key)
+    if parts and spark.sql(f"SHOW PARTITIONS {_quote(table.name)}").limit(1).count():
+        # One row per touched partition, so that the scan of the stored rows is pruned to them.
+        touched = incoming.select(*[c.alias(n) for n, c in parts.items()]).distinct().collect()
+        for name in parts:
+            stored = stored.where(F.col(name).isin(sorted({r[name] for r in touched})))
+    versions = stored.select(*columns).withColumn("_incoming", F.lit(0)).unionByName(incoming.withColumn("_incoming", F.lit(1)))
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order] + [F.col("_incoming")]
-    merged = latest_per_key(stored.unionByName(incoming), table.key, order_cols, columns=columns).select(*columns)
-    staging = scratch_path(spark, "upsert")
-    merged.write.parquet(staging)
-    try:
-        staged = spark.read.parquet(staging).select(*columns)
-        if table.partition_by:
-            # Few files per partition value; adaptive execution still splits a
-            # value that holds a large share of the rows over several tasks.
-            staged = staged.hint("rebalance", *table.partition_by)
-        _overwrite_from(spark, staged, table)
-    finally:
-        delete_path(spark, staging)
-    spark.catalog.refreshTable(table.name)
+    merged = latest_per_key(versions, table.key, order_cols, columns=columns).select(*columns)
+    if parts:
+        # Few files per partition value; adaptive execution still splits a
+        # value that holds a large share of the rows over several tasks.
+        merged = merged.withColumns(parts).hint("rebalance", *parts)
+    # Sorted by key, each file's row groups cover narrow key ranges and lookups skip most of them.
+    merged = merged.sortWithinPartitions(*parts, *table.key)
+    folder = scratch_path(spark, "table")
+    writer = merged.write.partitionBy(*parts) if parts else merged.write
+    writer.parquet(folder)
+    _switch(spark, table, folder)

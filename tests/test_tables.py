@@ -91,9 +91,9 @@ def test_null_key_fails_and_leaves_table_unchanged(spark):
 def test_partitioned_upsert_rewrites_only_touched_partitions(spark):
     name = fresh("ledger_parts")
     table = ledger.load_ledger(spark, ledger_rows(spark, RAW), name)
-    files_before = {f for f in spark.table(name).inputFiles() if "date=2024-03-00" in f}
+    files_before = {f for f in spark.table(name).inputFiles() if "part_of_date=2024-03-00" in f}
     ledger.load_ledger(spark, ledger_rows(spark, [("AC1", "2024-01-02", "i4", 7.0, T3)]), name)
-    files_after = {f for f in spark.table(name).inputFiles() if "date=2024-03-00" in f}
+    files_after = {f for f in spark.table(name).inputFiles() if "part_of_date=2024-03-00" in f}
     assert files_before == files_after
     assert len(table_state(spark, table)) == len(EXPECTED) + 1
 
@@ -105,7 +105,7 @@ def test_lookup_prunes_partitions_and_pushes_key_filters(spark):
     found = lookup(spark, table, accno="AC1", date="2024-01-01")
     assert [(r["id"], r["amount"]) for r in found.collect()] == [("i1", 12.0)]
     plan = found._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters: [isnotnull(date" in plan and "EqualTo(accno,AC1)" in plan
+    assert "PartitionFilters: [isnotnull(part_of_date" in plan and "EqualTo(accno,AC1)" in plan
     with pytest.raises(ValueError):
         lookup(spark, table, amount=1.0)
 
@@ -250,3 +250,36 @@ def test_positional_upsert_rows_source_and_cached_scan(spark):
 def test_typed_ledger_schema():
     assert ledger.LEDGER_SCHEMA.fieldNames() == ["accno", "date", "id", "amount", "loaded_at"]
     assert isinstance(ledger.LEDGER_SCHEMA["loaded_at"].dataType, TimestampType)
+
+
+def test_failed_write_keeps_every_row_and_a_retry_completes(spark):
+    from pyspark.sql import functions as F
+
+    for partitions in ((), ("date",)):
+        name = fresh("ledger_failing")
+        table = ledger.load_ledger(spark, ledger_rows(spark, RAW), name, partitions)
+        more = ledger_rows(spark, [("AC1", "2024-01-02", "i5", 7.0, T3), ("AC1", "2024-01-01", "i1", 50.0, T3)])
+        failing = more.withColumn("amount", F.when(F.col("id") == "i5", F.raise_error("stopped")).otherwise(F.col("amount")))
+        with pytest.raises(Exception, match="stopped"):
+            ledger.load_ledger(spark, failing, name, partitions)
+        assert table_state(spark, table) == EXPECTED
+        ledger.load_ledger(spark, more, name, partitions)
+        changed = {("AC1", "2024-01-01", "i1"): (50.0, T3), ("AC1", "2024-01-02", "i5"): (7.0, T3)}
+        assert table_state(spark, table) == EXPECTED | changed
+
+
+def test_rows_with_an_empty_partition_value_survive_later_loads(spark):
+    name = fresh("ledger_empty_days")
+    for i in range(3):
+        table = ledger.load_ledger(spark, ledger_rows(spark, [("AC1", "", f"i{i}", float(i), T1)]), name)
+    assert table_state(spark, table) == {("AC1", "", f"i{i}"): (float(i), T1) for i in range(3)}
+
+
+def test_id_times_are_exact_to_the_microsecond(spark):
+    from datetime import timedelta
+
+    from keyforge.functions.columns import uuid_v1_from, uuid_v1_time
+
+    instants = [datetime(2035, 2, 1, 3, 4, 5) + timedelta(microseconds=i) for i in range(200)] + [datetime(1965, 7, 1, 1, 1, 1, 999999)]
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(instants)], "n long, t timestamp")
+    assert rows.where(uuid_v1_time(uuid_v1_from("t", "n")) != rows.t).count() == 0
