@@ -11,7 +11,6 @@ from keyforge.functions.columns import (
     uuid_v1_from,
     uuid_v1_ticks,
     uuid_v1_time,
-    widen_int,
 )
 
 __all__ = [
@@ -25,5 +24,4 @@ __all__ = [
     "uuid_v1_from",
     "uuid_v1_ticks",
     "uuid_v1_time",
-    "widen_int",
 ]

@@ -159,9 +159,3 @@ def double_text(c: Column | str) -> Column:
     finite = ~(F.isnan(x) | (F.abs(x) == F.lit(float("inf"))))
     needs_check = finite & (x != 0) & (mantissa_digits >= 16)
     return F.when(needs_check, _java_style_from_scientific(x, _shortest_scientific(x))).otherwise(jvm_text)
-
-
-def widen_int(c: Column | str) -> tuple[Column, Column]:
-    """An int column read as a long and as a 38-digit integer decimal."""
-    x = _col(c)
-    return x.cast("bigint"), x.cast("decimal(38,0)")

@@ -1,9 +1,8 @@
-"""Per-key summaries and order-dependent folds.
+"""Order-dependent folds.
 
-``summarize`` is the plain map/reduce summary (one scan, partial aggregation
-before one shuffle).  ``rank_within_key`` and ``halving_fold`` handle the one
-summary that depends on row order -- the repeated pairwise average
-``f = (f + v) / 2`` -- without gathering any key's rows into one task.
+``rank_within_key`` and ``halving_fold`` handle a summary that depends on row
+order -- the repeated pairwise average ``f = (f + v) / 2`` -- without gathering
+any key's rows into one task.
 """
 
 from __future__ import annotations
@@ -15,24 +14,6 @@ from pyspark.sql import functions as F
 
 from keyforge.session import bucketed_checkpoint
 
-_SUMMARY_FUNCTIONS = {
-    "sum": F.sum,
-    "min": F.min,
-    "max": F.max,
-    "mean": F.avg,
-    "count": F.count,
-}
-
-
-def summarize(df: DataFrame, keys: Sequence[str], measures: dict[str, tuple[str, str]]) -> DataFrame:
-    """Group by ``keys`` and compute named measures in one aggregate.
-
-    ``measures`` maps an output name to ``(function, column)`` where function is
-    one of ``sum``, ``min``, ``max``, ``mean`` or ``count``.
-    """
-    aggs = [_SUMMARY_FUNCTIONS[fn](F.col(c)).alias(name) for name, (fn, c) in measures.items()]
-    return df.groupBy(*keys).agg(*aggs)
-
 
 def rank_within_key(
     df: DataFrame,

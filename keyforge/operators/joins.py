@@ -3,8 +3,8 @@
 Join strategy is left to Catalyst and adaptive execution: a side small enough
 by its measured size is broadcast automatically (``autoBroadcastJoinThreshold``
 is the size check), everything else is a shuffled sort-merge join, and
-adaptive skew handling splits oversized partitions.  We force a broadcast only
-where the side's size is bounded by construction and checked here.
+adaptive skew handling splits oversized partitions.  A broadcast is asked for
+only where the caller already holds the side in memory.
 """
 
 from __future__ import annotations
@@ -12,17 +12,10 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-# A list shipped to every task must stay small; beyond this it is joined as a table.
-BROADCAST_LIST_LIMIT = 100_000
-# Literal IN-lists are also pushed to the Parquet scan up to this size.
-PUSHDOWN_LIST_LIMIT = 1_000
-# Row bound under which the smaller side of a cross product is broadcast.
-BROADCAST_ROWS_LIMIT = 100_000
-
 
 def join_with_defaults(
     left: DataFrame,
@@ -88,31 +81,18 @@ def cogroup(
 def keep_listed(df: DataFrame, column: str, values: Iterable[str]) -> DataFrame:
     """Rows whose ``column`` equals one of ``values`` exactly; each row at most once.
 
-    A short list is pushed into the Parquet scan as an ``IN`` filter.  The list
-    is also shipped to every task once as a broadcast semi-join side; its size
-    is checked first, and a long list is joined as an ordinary shuffled table.
+    The caller holds the list in memory, so it is small enough to be sent to
+    every task, once, at any length.
     """
-    unique = sorted(set(values))
-    if not unique:
-        return df.limit(0)
-    spark: SparkSession = df.sparkSession
     schema = StructType([StructField(column, StringType(), False)])
-    watch = spark.createDataFrame([(v,) for v in unique], schema)
-    if len(unique) <= PUSHDOWN_LIST_LIMIT:
-        df = df.where(F.col(column).isin(unique))
-    if len(unique) <= BROADCAST_LIST_LIMIT:
-        watch = F.broadcast(watch)
-    return df.join(watch, column, "left_semi")
+    watch = df.sparkSession.createDataFrame([(v,) for v in sorted(set(values))], schema)
+    return df.join(F.broadcast(watch), column, "left_semi")
 
 
 def cross_product(small: DataFrame, other: DataFrame) -> DataFrame:
     """Every row of ``small`` paired with every row of ``other``.
 
     The output is the product of the two sizes, so this is meant for
-    dimension-sized inputs.  The smaller side is broadcast only after its row
-    count is checked against ``BROADCAST_ROWS_LIMIT``.
+    dimension-sized inputs.
     """
-    n_small = small.count()
-    if n_small <= BROADCAST_ROWS_LIMIT:
-        small = F.broadcast(small)
     return small.crossJoin(other)

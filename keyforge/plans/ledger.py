@@ -16,12 +16,11 @@ from pyspark.sql.types import DoubleType, StringType, StructField, StructType, T
 
 from keyforge.functions.columns import double_text, uuid_v1_ticks, uuid_v1_time
 from keyforge.operators.aggregates import halving_weight, rank_within_key
-from keyforge.operators.dedup import latest_per_key
 from keyforge.operators.joins import keep_listed
 from keyforge.operators.ranking import with_positions
-from keyforge.plans.common import job_table_name
+from keyforge.plans.common import job_table_name, save_outputs
 from keyforge.sources.keyed_table import KeyedTable, create_keyed_table, read_keyed, upsert
-from keyforge.sources.tables import read_table, register_views, typed_scan
+from keyforge.sources.tables import read_table, typed_scan
 
 LEDGER_KEY = ("accno", "date", "id")
 # Version order of a ledger row: later load wins, then the larger amount (null lowest).
@@ -45,9 +44,18 @@ DEFAULT_WATCH = ("AC0000000007", "AC0000000042")
 
 
 def current_ledger(raw: DataFrame) -> DataFrame:
-    """One row per ``(accno, date, id)``: the latest loaded version."""
-    return latest_per_key(
-        raw.select("accno", "date", "id", "amount", "loaded_at"), LEDGER_KEY, LEDGER_ORDER, columns=["amount", "loaded_at"]
+    """One row per ``(accno, date, id)``: the latest loaded version, of equally late ones the larger amount.
+
+    Both aggregates keep values of fixed width and so run in hash tables, and
+    share one shuffle.  As the shuffle is asked for here, a later join by
+    account makes its own, which adaptive execution can split.
+    """
+    return (
+        raw.repartition(*LEDGER_KEY)
+        .groupBy(*LEDGER_KEY, "loaded_at")
+        .agg(F.max("amount").alias("amount"))
+        .groupBy(*LEDGER_KEY)
+        .agg(F.max_by("amount", "loaded_at").alias("amount"), F.max("loaded_at").alias("loaded_at"))
     )
 
 
@@ -149,9 +157,13 @@ def account_day_lookup_observed(raw: DataFrame, accno: str = DEFAULT_ACCOUNT, da
 
 
 def account_day_lookup(spark: SparkSession, base: str, accno: str = DEFAULT_ACCOUNT, date: str = DEFAULT_DAY) -> DataFrame:
-    """``(accno, id, amount)`` of one account's current transactions on one booking day."""
-    rows, _ = account_day_lookup_observed(read_table(spark, base, "ledger_entries"), accno, date)
-    return rows
+    """``(accno, id, amount)`` of one account's current transactions on one booking day.
+
+    The side output, their total and number, is written as a table.
+    """
+    raw = read_table(spark, base, "ledger_entries")
+    save_outputs(spark, "account_day", {"observed_total": lookup_total(raw, accno, date)})
+    return lookup_day(raw, accno, date).select("accno", "id", "amount")
 
 
 def lookup_total(raw: DataFrame, accno: str = DEFAULT_ACCOUNT, date: str = DEFAULT_DAY) -> DataFrame:
@@ -219,10 +231,10 @@ def watchlist_transactions(spark: SparkSession, base: str, watch: Iterable[str]
 # -- SQL filters ------------------------------------------------------------
 
 # The four ledger filters, labelled, in one pass.  Values are bound as named
-# parameters; the ledger is exposed to SQL as the view ``ledger``.
+# parameters; ``{ledger}`` stands for the DataFrame, so no view of the caller is replaced.
 LEDGER_FILTERS_SQL = """
 SELECT f.`filter`, accno, date, id, amount
-FROM ledger
+FROM {ledger}
 LATERAL VIEW explode(filter(array(
     IF(accno = :account, 'account', NULL),
     IF(date = :day, 'day', NULL),
@@ -234,8 +246,8 @@ WHERE accno = :account OR date = :day OR amount > :threshold
 
 def sql_filters(spark: SparkSession, current: DataFrame, account: str, day: str, threshold: float) -> DataFrame:
     """Run the four labelled ledger filters in SQL over ``current`` with bound parameters."""
-    register_views({"ledger": current})
-    return spark.sql(LEDGER_FILTERS_SQL, args={"account": account, "day": day, "threshold": float(threshold)})
+    values = {"account": account, "day": day, "threshold": float(threshold)}
+    return spark.sql(LEDGER_FILTERS_SQL, args=values, ledger=current)
 
 
 def ledger_sql_filters(
@@ -293,8 +305,7 @@ def load_quality(raw: DataFrame) -> DataFrame:
     ``repeated_rows`` rows that exactly repeat another; ``corrected_keys`` keys
     loaded with more than one distinct version; ``late_rows`` rows loaded more
     than one day after their booking day (only for valid day text);
-    ``null_amounts`` rows without an amount.  Two aggregates, both combined
-    map-side: versions per key, then per day.
+    ``null_amounts`` rows without an amount.
     """
     booked = F.try_to_date(F.col("date"), "yyyy-MM-dd")
     rows = raw.select(
@@ -304,7 +315,7 @@ def load_quality(raw: DataFrame) -> DataFrame:
         "amount",
         "loaded_at",
         F.when(F.datediff(F.to_date("loaded_at"), booked) > 1, 1).otherwise(0).alias("_late"),
-    )
+    ).repartition("accno", "date", "id")  # serves both aggregates below
     per_version = rows.groupBy("accno", "date", "id", "amount", "loaded_at").agg(
         F.count(F.lit(1)).alias("_copies"), F.max("_late").alias("_late")
     )

@@ -62,11 +62,6 @@ def register_views(views: dict[str, DataFrame]) -> None:
         df.createOrReplaceTempView(name)
 
 
-def select_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Read only the named columns."""
-    return df.select(*columns)
-
-
 def rows_source(spark: SparkSession, rows: Sequence[tuple], schema: StructType | str) -> DataFrame:
     """A distributed table from a small collection of tuples held by the caller.
 

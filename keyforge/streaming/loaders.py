@@ -41,6 +41,9 @@ from keyforge.sources.landing import (
 )
 from keyforge.streaming.merge import start_keyed_merge
 
+# A file is taken however old it is; by default Spark skips those a week older than the newest one.
+ANY_AGE = "36500d"
+
 # File family -> (table rows from landed lines, table schema, key).
 FAMILIES = {
     "trade": (trade_table, TRADE_SCHEMA, TRADE_KEY),
@@ -70,7 +73,7 @@ def landed_text_stream(
     """
     schema = StructType([StructField("value", StringType())] + [StructField(c, StringType()) for c in partition_columns])
     root = folder.rstrip("/")
-    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).text(root)
+    stream = spark.readStream.schema(schema).options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_AGE).text(root)
     file_col = F.col("_metadata.file_path")
     return stream.select(
         (path if path is not None else relative_to(file_col, root)).alias("path"),

@@ -155,10 +155,15 @@ def test_positions_do_not_reshuffle_the_sorted_rows(spark, small):
     assert "hashpartitioning(_pid" not in plan
 
 
-def test_watch_list_reaches_the_scan_and_is_broadcast(spark, small):
-    plan = plan_of(ledger.watchlist_transactions(spark, small))
-    assert "In(accno, [AC0000000007,AC0000000042])" in plan
-    assert "BroadcastHashJoin" in plan and "LeftSemi" in plan
+def test_watch_list_is_broadcast_at_any_length(spark, small):
+    for watch in (ledger.DEFAULT_WATCH, [f"AC{i:010d}" for i in range(120_000)]):
+        plan = plan_of(ledger.watchlist_transactions(spark, small, watch))
+        assert "BroadcastHashJoin" in plan and "LeftSemi" in plan
+
+
+def test_current_ledger_uses_hash_aggregates_and_one_shuffle(spark, small):
+    plan = plan_of(ledger.ledger(spark, small))
+    assert "SortAggregate" not in plan and plan.count("Exchange hashpartitioning") == 1
 
 
 def test_command_line_runs_a_job(spark, small, tmp_path):
