@@ -89,7 +89,7 @@ class PieceCodec:
         longest, n = self.longest, len(text)
         out: list[int] = []
         # All positions below are relative to the last committed boundary.
-        base, room = 0, n if n < 4 * longest else 5 * longest
+        base, check, room = 0, 4 * longest, n if n < 4 * longest else 5 * longest
         score, back, ids = [0.0] + [_UNREACHED] * room, [0] * (room + 1), [-1] * (room + 1)
         for start in range(n):
             at = start - base
@@ -105,7 +105,7 @@ class PieceCodec:
                     score[end], back[end], ids[end] = reached + gain, at, piece
             if reached + _BYTES_SCORE > score[at + 1]:
                 score[at + 1], back[at + 1], ids[at + 1] = reached + _BYTES_SCORE, at, -1
-            if start + 1 == n or at + 1 >= 4 * longest:
+            if start + 1 == n or at + 1 >= check:
                 # At the end of the text only one position is open.
                 survivors = [at + 1] if start + 1 == n else [p for p in range(at + 1, at + 1 + longest) if score[p] > _UNREACHED]
                 shared = _meeting_point(back, survivors)
@@ -120,10 +120,13 @@ class PieceCodec:
                         out += [self.bytes[b] for b in text[base + position - 1].encode()]
                 if start + 1 == n:
                     break
-                # Go on from the committed boundary; every path that matters runs through it.
-                score = [x - score[shared] if x > _UNREACHED else x for x in score[shared:]] + [_UNREACHED] * (shared + longest)
-                back = [max(0, x - shared) for x in back[shared:]] + [0] * (shared + longest)
-                ids = ids[shared:] + [-1] * (shared + longest)
+                # Go on from the committed boundary; every path that matters runs through it.  In a
+                # monotonous text paths can stay apart for long: then look again at twice the distance.
+                check = max(4 * longest, 2 * (at + 1 - shared))
+                more = shared + check + longest + 1 - len(score)
+                score = [x - score[shared] if x > _UNREACHED else x for x in score[shared:]] + [_UNREACHED] * more
+                back = [max(0, x - shared) for x in back[shared:]] + [0] * more
+                ids = ids[shared:] + [-1] * more
                 base += shared
         return out
 
