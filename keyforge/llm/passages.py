@@ -33,8 +33,9 @@ from keyforge.sources.tables import read_table
 
 WINDOW_WORDS = 13
 ANCHOR_WORDS = 3
-# Bytes of texts or segments hashed at a time.
+# Bytes of texts cut and sent at a time, and bytes hashed at a time.
 BYTES_AT_ONCE = 6_000_000
+BYTES_HASHED = 1_000_000
 # Shards per shuffle partition.  A shard is indexed at a time, so more of them take less memory.
 SHARDS_PER_PARTITION = 2
 _SPAN = "doc_id long, text_key int, start int, end int"
@@ -42,18 +43,31 @@ _PLACE = np.uint64((1 << 32) - 1)
 _NO_ID = np.iinfo(np.int64).max
 
 
+def _slices(texts: list[bytes], size: int) -> Iterator[tuple[int, int, int]]:
+    """Ranges of texts with about ``size`` bytes each, and where each starts in the texts joined by single characters."""
+    begin, held, at = 0, 0, 0
+    for i, text in enumerate(texts):
+        held += len(text) + 1
+        if held >= size or i + 1 == len(texts):
+            yield begin, i + 1, at
+            begin, held, at = i + 1, 0, at + held
+
+
 def _word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Hashes of the words of texts in which single blanks part them, each word's text, and its start and end byte.
 
-    Bytes are counted over the texts joined by line breaks.
+    Bytes are counted over the texts joined by single characters.
     """
-    raw = np.frombuffer(b"\n".join(texts) + b"\n", np.uint8)
-    ends = np.flatnonzero((raw == 32) | (raw == 10))
-    starts = np.concatenate([[0], ends[:-1] + 1])
-    owner = np.cumsum(raw[ends] == 10) - (raw[ends] == 10)
-    real = ends > starts
-    starts, ends, owner = starts[real], ends[real], owner[real]
-    return RollingHash(raw)(starts, ends), owner, starts, ends
+    found = [(np.zeros(0, np.uint64), np.zeros(0, np.int32), np.zeros(0, np.int32), np.zeros(0, np.int32))]
+    for a, b, at in _slices(texts, BYTES_HASHED):
+        raw = np.frombuffer(b"\n".join(texts[a:b]) + b"\n", np.uint8)
+        ends = np.flatnonzero((raw == 32) | (raw == 10))
+        starts = np.concatenate([[0], ends[:-1] + 1])
+        owner = np.cumsum(raw[ends] == 10) - (raw[ends] == 10)
+        real = ends > starts
+        starts, ends, owner = starts[real], ends[real], owner[real]
+        found.append((RollingHash(raw)(starts, ends), *[(x + y).astype(np.int32) for x, y in ((owner, a), (starts, at), (ends, at))]))
+    return tuple(np.concatenate(part) for part in zip(*found))
 
 
 def _window_hashes(words: np.ndarray, length: int) -> np.ndarray:
@@ -100,16 +114,6 @@ def cut_segments(texts: list[bytes], window_words: int) -> dict[str, np.ndarray]
     }
 
 
-def _slices(texts: list[bytes]) -> Iterator[tuple[int, int]]:
-    """Ranges of texts with about ``BYTES_AT_ONCE`` bytes each."""
-    begin, size = 0, 0
-    for i, text in enumerate(texts):
-        size += len(text)
-        if size >= BYTES_AT_ONCE or i + 1 == len(texts):
-            yield begin, i + 1
-            begin, size = i + 1, 0
-
-
 def _settled(codes: np.ndarray, docs: np.ndarray) -> np.ndarray:
     """Which segments equal another one of a smaller document id."""
     order = np.lexsort((docs, codes))
@@ -146,7 +150,7 @@ def _send_segments(window_words: int, n_shards: int) -> Callable[[Iterator[pa.Re
         for batch in batches:
             docs, keys = batch.column(0).fill_null(_NO_ID).to_numpy(), batch.column(1).to_numpy()
             texts = [b" ".join(t.encode().split()) if t else b"" for t in batch.column(2).to_pylist()]
-            for a, b in _slices(texts):
+            for a, b, _ in _slices(texts, BYTES_AT_ONCE):
                 packs = list(pack(cut_segments(texts[a:b], window_words), docs[a:b], keys[a:b], texts[a:b]))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([i for i, _ in packs], pa.int32()), pa.array([p for _, p in packs], pa.binary())], names=["shard", "segments"]
@@ -160,15 +164,8 @@ def earlier_windows(segments: list[bytes], docs: np.ndarray, window_words: int)
 
     Returns each such window's segment and its first word there, in order.
     """
-    words, owner = [], []
-    for a, b in _slices(segments):
-        hashes, part, _, _ = _word_hashes(segments[a:b])
-        words.append(hashes)
-        owner.append(part + a)
+    words, owner, _, _ = _word_hashes(segments)
     none = np.zeros(0, np.int64)
-    if not words:
-        return none, none
-    words, owner = np.concatenate(words), np.concatenate(owner)
     reach = max(0, len(words) - window_words + 1)
     whole = np.flatnonzero(owner[:reach] == owner[window_words - 1 :]) if reach else none
     codes = _window_hashes(words, window_words)[whole]
@@ -183,11 +180,11 @@ def earlier_windows(segments: list[bytes], docs: np.ndarray, window_words: int)
     symbols = np.unique(words[kept], return_inverse=True)[1] + 1
     # Each segment is followed by a 0, which moves its words on by the segments before it.
     part = np.cumsum(np.concatenate([[0], np.diff(owner[kept]) != 0]))
-    text = np.zeros(len(kept) + int(part[-1]) + 1, np.int64)
+    text = np.zeros(len(kept) + int(part[-1]) + 1, np.int32)
     text[np.arange(len(kept)) + part] = symbols
     text_doc = np.full(len(text), _NO_ID)
     text_doc[np.arange(len(kept)) + part] = docs[owner[kept]]
-    new_place = np.zeros(len(words), np.int64)
+    new_place = np.zeros(len(words), np.int32)
     new_place[kept] = np.arange(len(kept)) + part
     index = FMIndex(text, window_words)
     _, one, back = np.unique(codes, return_index=True, return_inverse=True)

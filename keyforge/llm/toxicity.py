@@ -75,15 +75,18 @@ def train(
     all its n-grams, and counts ``weight[i]`` times.
     """
     n, size = len(toxic), 1 << BUCKET_BITS
-    kept = np.bincount(buckets, minlength=size)[buckets] >= MIN_TEXTS
-    owner = np.repeat(np.arange(n, dtype=np.int32), np.diff(offsets))[kept]
-    used, buckets = np.unique(buckets[kept], return_inverse=True)
-    buckets = buckets.astype(np.int32)
+    texts_with = np.bincount(buckets, minlength=size)
+    used = np.flatnonzero(texts_with >= MIN_TEXTS)
+    kept = (texts_with >= MIN_TEXTS)[buckets]
+    owner = np.repeat(np.arange(n), np.diff(offsets))[kept]
+    place = np.zeros(size, np.int64)
+    place[used] = np.arange(len(used))
+    buckets, shares = place[buckets[kept]], shares[kept]
     # An n-gram's embedding is scaled down by the root of its frequency, or the
     # common ones would drown a rare word that settles the matter.
-    frequency = np.bincount(buckets, shares[kept], minlength=len(used)) / n
+    frequency = np.bincount(buckets, shares, minlength=len(used)) / n
     scale = (1 / np.sqrt(frequency + 1e-5)).astype(np.float32)
-    amounts = shares[kept] * scale[buckets]
+    amounts = shares * scale[buckets]
     rng = np.random.default_rng(7)
     params = [rng.normal(0, 0.1, shape).astype(np.float32) for shape in ((len(used), DIMENSIONS), (DIMENSIONS, 2))]
     params.append(np.zeros(2, np.float32))
@@ -156,11 +159,14 @@ def fit(docs: DataFrame, labels: DataFrame, training_texts: int = TRAINING_TEXTS
     # Sorted, so that the model does not depend on the order in which tasks end.
     sample = sample.sort_by([("buckets", "ascending"), ("toxic", "ascending")])
     toxic = np.array(sample["toxic"].to_pylist())
-    ids = [np.frombuffer(b, np.int32) for b in sample["buckets"].to_pylist()]
-    shares = np.concatenate([np.frombuffer(b, np.float32) for b in sample["shares"].to_pylist()])
-    offsets = np.cumsum([0, *map(len, ids)])
+    # The values of a binary column stand end to end in one buffer.
+    _, ends, ids = sample["buckets"].combine_chunks().buffers()
+    offsets = np.frombuffer(ends, np.int32)[: len(toxic) + 1] // 4
+    buckets = np.frombuffer(ids, np.int32)[: offsets[-1]].copy()
+    shares = np.frombuffer(sample["shares"].combine_chunks().buffers()[2], np.float32)[: offsets[-1]].copy()
+    del sample, ids
     weight = np.where(toxic, 1 / share.get(True, 1.0), 1 / share.get(False, 1.0))
-    return train(np.concatenate(ids), shares, offsets, toxic, weight)
+    return train(buckets, shares, offsets, toxic, weight)
 
 
 def with_toxicity(docs: DataFrame, model: ToxicityModel | None) -> DataFrame:
