@@ -34,10 +34,10 @@ from keyforge.sources.tables import read_table
 WINDOW_WORDS = 13
 ANCHOR_WORDS = 3
 # Bytes of texts cut and sent at a time, and bytes hashed at a time.
-BYTES_AT_ONCE = 6_000_000
+BYTES_AT_ONCE = 12_000_000
 BYTES_HASHED = 1_000_000
 # Shards per shuffle partition.  A shard is indexed at a time, so more of them take less memory.
-SHARDS_PER_PARTITION = 2
+SHARDS_PER_PARTITION = 4
 _SPAN = "doc_id long, text_key int, start int, end int"
 _PLACE = np.uint64((1 << 32) - 1)
 _NO_ID = np.iinfo(np.int64).max
@@ -164,7 +164,7 @@ def earlier_windows(segments: list[bytes], docs: np.ndarray, window_words: int)
 
     Returns each such window's segment and its first word there, in order.
     """
-    words, owner, _, _ = _word_hashes(segments)
+    words, owner = _word_hashes(segments)[:2]
     none = np.zeros(0, np.int64)
     reach = max(0, len(words) - window_words + 1)
     whole = np.flatnonzero(owner[:reach] == owner[window_words - 1 :]) if reach else none
