@@ -35,7 +35,7 @@ SENTENCES = {
     "gpl-grant": "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 3 of the license or at your option any later version",
     "gpl-hope": "this program is distributed in the hope that it will be useful but without any warranty without even the implied warranty of merchantability or fitness for a particular purpose",
     "unlicense": "this is free and unencumbered software released into the public domain",
-}
+}
 
 # Identifiers in order, longest rules first; sentences in between that are not known do not matter.
 RULES = (

@@ -111,7 +111,7 @@ def cut_segments(texts: list[bytes], window_words: int) -> dict[str, np.ndarray]
     return {
         "text": owner[first], "start": first - offset, "end": last + 1 - offset,
         "anchor": least[first] & ~_PLACE, "code": code, "at": starts[first], "to": ends[last],
-    }
+    }
 
 
 def _settled(codes: np.ndarray, docs: np.ndarray) -> np.ndarray:
@@ -134,7 +134,7 @@ def _send_segments(window_words: int, n_shards: int) -> Callable[[Iterator[pa.Re
         columns = [
             pa.array(owner), pa.array(keys[found["text"]]), pa.array(found["start"].astype(np.int32)),
             pa.array(found["end"].astype(np.int32)), pa.array(words, pa.binary()),
-        ]
+        ]
         batch = pa.RecordBatch.from_arrays(columns, names=["doc_id", "text_key", "start", "end", "segment"])
         shard = ((found["anchor"] >> np.uint64(32)) % np.uint64(n_shards)).astype(np.int64)
         order = np.argsort(shard, kind="stable")

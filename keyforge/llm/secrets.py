@@ -55,7 +55,7 @@ COMMON_WORDS = (
     "computer", "internet", "server", "system", "root", "user", "guest", "test", "default", "changeme",
     "example", "access", "account", "private", "public", "token", "key", "pass", "company", "office",
     "the", "and", "you", "that", "with", "this", "for", "are", "not", "your",
-)
+)
 _WORD_RANK = {word: rank for rank, word in enumerate(COMMON_WORDS, 1)}
 _LONGEST_WORD = max(map(len, COMMON_WORDS))
 # Letters written as look-alikes, undone before a word is looked up.
