@@ -125,14 +125,14 @@ def predict(model: LanguageModel, texts: pa.Array) -> tuple[list[str], np.ndarra
 
 
 def fit(labelled: DataFrame, texts_per_language: int = TEXTS_PER_LANGUAGE, training_texts: int = TRAINING_TEXTS) -> LanguageModel | None:
-    """Train on a sample of ``labelled`` (``text, lang``) spread over each language's rows by a hash of the text.
+    """Train on a sample of ``labelled`` (``text, lang``) spread over each language's distinct texts by a hash.
 
     Rows without text or language are ignored.  Only feature vectors of fixed
     size reach the driver: about ``texts_per_language`` for a language, fewer if
     ``training_texts`` in all would be exceeded.  None when there is no row.
     """
     rows = labelled.where("text IS NOT NULL AND lang IS NOT NULL").select("text", "lang")
-    sizes = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
+    sizes = {r["lang"]: r["n"] for r in rows.groupBy("lang").agg(F.approx_count_distinct(F.xxhash64("text")).alias("n")).collect()}
     if not sizes:
         return None
     each = max(1, min(texts_per_language, training_texts // len(sizes)))
@@ -148,7 +148,8 @@ def fit(labelled: DataFrame, texts_per_language: int = TEXTS_PER_LANGUAGE, train
                 vectors = [v.tobytes() for v in _frequencies(part.column(0))]
                 yield pa.RecordBatch.from_arrays([part.column(1), pa.array(vectors, pa.binary())], names=["lang", "features"])
 
-    sample = rows.where(chosen).mapInArrow(describe, "lang string, features binary").toArrow().sort_by(
+    # Copies of a text share its hash, so a large group of them would be chosen as a whole.
+    sample = rows.where(chosen).distinct().mapInArrow(describe, "lang string, features binary").toArrow().sort_by(
         [("lang", "ascending"), ("features", "ascending")]
     )
     if not sample.num_rows:

@@ -4,7 +4,9 @@ A word is removed when it lies in a window of consecutive words that also
 starts in a document with a smaller id.
 
 Each window is led by its *anchor*, the few words in it with the smallest hash.
-Equal windows have equal anchors, so documents are cut into segments -- runs of
+Word sequences that are common in the corpus only lead a window when it has no
+other, so a phrase that stands in a third of all documents, each time between
+other words, does not bring them all to one place.  Equal windows have equal anchors, so documents are cut into segments -- runs of
 windows with one anchor -- and segments are brought together by anchor.  Each
 shard builds a compressed full-text index over its segments, searches it
 backwards for their windows, and reports those whose earliest document is
@@ -23,16 +25,22 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyforge.llm.fm_index import FMIndex
 from keyforge.llm.rolling import STEP, RollingHash, repeated
-from keyforge.llm.texts import with_text_columns
+from keyforge.llm.texts import SLICE_ROWS, with_text_columns
+from keyforge.session import reliable_checkpoint
 from keyforge.sources.tables import read_table
 
 WINDOW_WORDS = 13
 ANCHOR_WORDS = 3
+# An anchor is common when it makes up at least one in COMMON_SHARE of all word sequences of its length.
+COMMON_SHARE = 10_000
+# Anchors are counted in 2**COUNT_BITS buckets.
+COUNT_BITS = 20
 # Bytes of texts cut and sent at a time, and bytes hashed at a time.
 BYTES_AT_ONCE = 12_000_000
 BYTES_HASHED = 1_000_000
@@ -80,8 +88,40 @@ def _window_hashes(words: np.ndarray, length: int) -> np.ndarray:
     return codes
 
 
-def cut_segments(texts: list[bytes], window_words: int) -> dict[str, np.ndarray]:
-    """Segments of texts in which single blanks part the words.
+def _plain_words(texts: pa.Array) -> list[bytes]:
+    """The words of each text, parted by single blanks."""
+    return [b" ".join(t.encode().split()) if t else b"" for t in texts.to_pylist()]
+
+
+def common_anchors(texts: DataFrame, common_share: int = COMMON_SHARE) -> np.ndarray:
+    """Which buckets of anchors are common in all of ``texts`` (one column ``text``).
+
+    A task only reports buckets with half the share looked for.  A bucket with
+    the whole share has at least half of it in such tasks, so none is missed and
+    no more than ``2 * common_share`` are found, however many tasks there are.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = np.zeros(1 << COUNT_BITS, np.int64)
+        for batch in batches:
+            for start in range(0, batch.num_rows, SLICE_ROWS):
+                words = _word_hashes(_plain_words(batch.column(0).slice(start, SLICE_ROWS)))[0]
+                buckets = _window_hashes(words, ANCHOR_WORDS) >> np.uint64(64 - COUNT_BITS)
+                np.add.at(seen, buckets.astype(np.int64), 1)
+        many = np.flatnonzero(seen * 2 * common_share > seen.sum())
+        # The total goes along as bucket -1.
+        yield pa.RecordBatch.from_arrays([pa.array(np.append(many, -1)), pa.array(np.append(seen[many], seen.sum()))], names=["bucket", "n"])
+
+    counts = reliable_checkpoint(texts.mapInArrow(count, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n")))
+    total = counts.where("bucket = -1").agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    common = np.zeros(1 << COUNT_BITS, bool)
+    found = counts.where((F.col("bucket") >= 0) & (F.col("n") * 2 * common_share > total)).toArrow()
+    common[found["bucket"].to_numpy()] = True
+    return common
+
+
+def cut_segments(texts: list[bytes], window_words: int, common: np.ndarray) -> dict[str, np.ndarray]:
+    """Segments of texts in which single blanks part the words; ``common`` tells which buckets of anchors to avoid.
 
     ``text``: the text's index; ``start, end``: the segment's words; ``anchor``
     and ``code``: hashes of its anchor and of all of it; ``at, to``: its bytes
@@ -89,6 +129,9 @@ def cut_segments(texts: list[bytes], window_words: int) -> dict[str, np.ndarray]
     """
     words, owner, starts, ends = _word_hashes(texts)
     anchors = _window_hashes(words, ANCHOR_WORDS)
+    # Common ones come last in the order of hashes.
+    last_resort = common[(anchors >> np.uint64(64 - COUNT_BITS)).astype(np.int64)].astype(np.uint64) << np.uint64(63)
+    anchors = (anchors >> np.uint64(1)) | last_resort
     reach = max(0, len(words) - window_words + 1)
     # The hash's upper bits and the place below them: the least of a window gives both.
     least = (anchors & ~_PLACE) | np.arange(len(anchors), dtype=np.uint64)
@@ -125,7 +168,7 @@ def _settled(codes: np.ndarray, docs: np.ndarray) -> np.ndarray:
     return out
 
 
-def _send_segments(window_words: int, n_shards: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _send_segments(window_words: int, n_shards: int, common: Broadcast[np.ndarray]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def pack(found: dict[str, np.ndarray], docs: np.ndarray, keys: np.ndarray, texts: list[bytes]) -> Iterator[tuple[int, bytes]]:
         """The segments of some texts as one compressed record batch per shard; settled ones without their words."""
         joined = b"\n".join(texts)
@@ -149,9 +192,9 @@ def _send_segments(window_words: int, n_shards: int) -> Callable[[Iterator[pa.Re
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             docs, keys = batch.column(0).fill_null(_NO_ID).to_numpy(), batch.column(1).to_numpy()
-            texts = [b" ".join(t.encode().split()) if t else b"" for t in batch.column(2).to_pylist()]
+            texts = _plain_words(batch.column(2))
             for a, b, _ in _slices(texts, BYTES_AT_ONCE):
-                packs = list(pack(cut_segments(texts[a:b], window_words), docs[a:b], keys[a:b], texts[a:b]))
+                packs = list(pack(cut_segments(texts[a:b], window_words, common.value), docs[a:b], keys[a:b], texts[a:b]))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([i for i, _ in packs], pa.int32()), pa.array([p for _, p in packs], pa.binary())], names=["shard", "segments"]
                 )
@@ -235,7 +278,8 @@ def repeated_spans(docs: DataFrame, window_words: int = WINDOW_WORDS) -> DataFra
     """
     n_shards = SHARDS_PER_PARTITION * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.hash("text").alias("text_key"), "text")
-    segments = texts.mapInArrow(_send_segments(window_words, n_shards), "shard int, segments binary")
+    common = docs.sparkSession.sparkContext.broadcast(common_anchors(docs.select("text")))
+    segments = texts.mapInArrow(_send_segments(window_words, n_shards, common), "shard int, segments binary")
     return segments.repartition("shard").sortWithinPartitions("shard").mapInArrow(_find_spans(window_words), _SPAN)
 
 

@@ -128,7 +128,9 @@ def fit(docs: DataFrame, counts: np.ndarray, texts: int, model: bytes) -> Attent
                     rows = np.stack([inputs[chosen], targets[chosen]], axis=1).astype(np.int32)
                     yield pa.RecordBatch.from_arrays([pa.array([r.tobytes() for r in rows], pa.binary())], names=["window"])
 
-    rows = docs.select("text").where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(1_000_000 * share) + 1)
+    rank = F.pmod(F.xxhash64("text"), F.lit(1_000_000))
+    # Copies of a text share its hash, so a large group of them would be chosen as a whole.
+    rows = docs.select("text").where(rank < int(1_000_000 * share) + 1).distinct()
     # Sorted, so that the model does not depend on the order in which tasks end.
     found = sorted(rows.mapInArrow(sample, "window binary").toArrow()["window"].to_pylist())
     pairs = np.frombuffer(b"".join(found), np.int32).reshape(len(found), 2, -1)

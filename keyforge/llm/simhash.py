@@ -36,8 +36,8 @@ from keyforge.sources.tables import read_table
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 2
 HASH_SEED = 42
-# Members of a posting list compared with the whole list at a time.
-BLOCK = 1024
+# Pairs of a posting list compared at a time.
+PAIRS_AT_ONCE = 1 << 22
 
 
 def fingerprint(text: str | None, shingle_words: int = SHINGLE_WORDS) -> int:
@@ -85,10 +85,11 @@ def list_links(members: np.ndarray, max_distance: int) -> np.ndarray:
     members = np.unique(members)
     n = len(members)
     label = np.arange(n)
+    block = max(1, PAIRS_AT_ONCE // n)
     while True:
         before = label.copy()
-        for start in range(0, n, BLOCK):
-            differing = members[start : start + BLOCK, None] ^ members[None, :]
+        for start in range(0, n, block):
+            differing = members[start : start + block, None] ^ members[None, :]
             as_bytes = differing[..., None].view(np.uint8)
             shared = 8 - np.count_nonzero(as_bytes, axis=-1)
             left, right = np.nonzero(shared >= 8 - max_distance)
