@@ -25,6 +25,7 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,13 +37,13 @@ from keyforge.session import reliable_checkpoint
 from keyforge.sources.tables import read_table
 
 WINDOW_WORDS = 13
-ANCHOR_WORDS = 3
+ANCHOR_WORDS = 2
 # An anchor is common when it makes up at least one in COMMON_SHARE of all word sequences of its length.
 COMMON_SHARE = 10_000
 # Anchors are counted in 2**COUNT_BITS buckets.
 COUNT_BITS = 20
 # Bytes of texts cut and sent at a time, and bytes hashed at a time.
-BYTES_AT_ONCE = 12_000_000
+BYTES_AT_ONCE = 8_000_000
 BYTES_HASHED = 1_000_000
 # Shards per shuffle partition.  A shard is indexed at a time, so more of them take less memory.
 SHARDS_PER_PARTITION = 4
@@ -171,30 +172,34 @@ def _settled(codes: np.ndarray, docs: np.ndarray) -> np.ndarray:
 def _send_segments(window_words: int, n_shards: int, common: Broadcast[np.ndarray]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def pack(found: dict[str, np.ndarray], docs: np.ndarray, keys: np.ndarray, texts: list[bytes]) -> Iterator[tuple[int, bytes]]:
         """The segments of some texts as one compressed record batch per shard; settled ones without their words."""
+        options = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", compression_level=3))
         joined = b"\n".join(texts)
         owner = docs[found["text"]]
         words = [None if s else joined[a:b] for s, a, b in zip(_settled(found["code"], owner).tolist(), found["at"].tolist(), found["to"].tolist())]
         columns = [
             pa.array(owner), pa.array(keys[found["text"]]), pa.array(found["start"].astype(np.int32)),
-            pa.array(found["end"].astype(np.int32)), pa.array(words, pa.binary()),
+            pa.array((found["end"] - found["start"]).astype(np.int32)), pa.array(words, pa.binary()),
         ]
-        batch = pa.RecordBatch.from_arrays(columns, names=["doc_id", "text_key", "start", "end", "segment"])
+        batch = pa.RecordBatch.from_arrays(columns, names=["doc_id", "text_key", "start", "length", "segment"])
+        del words, columns
         shard = ((found["anchor"] >> np.uint64(32)) % np.uint64(n_shards)).astype(np.int64)
         order = np.argsort(shard, kind="stable")
         batch, bounds = batch.take(pa.array(order)), np.searchsorted(shard[order], np.arange(n_shards + 1))
         for i in np.flatnonzero(np.diff(bounds)).tolist():
             sink = pa.BufferOutputStream()
             part = pa.RecordBatch.from_arrays([c.take(pa.array(np.arange(bounds[i], bounds[i + 1]))) for c in batch.columns], schema=batch.schema)
-            with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+            with pa.ipc.new_stream(sink, batch.schema, options=options) as stream:
                 stream.write_batch(part)
             yield i, sink.getvalue().to_pybytes()
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            docs, keys = batch.column(0).fill_null(_NO_ID).to_numpy(), batch.column(1).to_numpy()
-            texts = _plain_words(batch.column(2))
-            for a, b, _ in _slices(texts, BYTES_AT_ONCE):
-                packs = list(pack(cut_segments(texts[a:b], window_words, common.value), docs[a:b], keys[a:b], texts[a:b]))
+            part = np.cumsum(pc.binary_length(batch.column(2)).fill_null(0).to_numpy()) // BYTES_AT_ONCE
+            starts = np.unique(part, return_index=True)[1]
+            for a, b in zip(starts, [*starts[1:], batch.num_rows]):
+                docs, keys, texts = (c.slice(a, b - a) for c in batch.columns)
+                docs, keys, texts = docs.fill_null(_NO_ID).to_numpy(), keys.to_numpy(), _plain_words(texts)
+                packs = list(pack(cut_segments(texts, window_words, common.value), docs, keys, texts))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([i for i, _ in packs], pa.int32()), pa.array([p for _, p in packs], pa.binary())], names=["shard", "segments"]
                 )
@@ -248,7 +253,9 @@ def _shard_spans(packs: list[bytes], window_words: int) -> Iterator[pa.RecordBat
     """Repeated word ranges among the segments of one shard."""
     table = pa.Table.from_batches([batch for pack in packs for batch in pa.ipc.open_stream(pack)])
     names = ["doc_id", "text_key", "start", "end"]
-    yield from table.filter(table["segment"].is_null()).select(names).to_batches()
+    settled = table.filter(table["segment"].is_null())
+    ends = pc.add(settled["start"], settled["length"])
+    yield from settled.select(names[:3]).append_column("end", ends).to_batches()
     table = table.filter(table["segment"].is_valid())
     docs, keys, start = (table[n].to_numpy() for n in names[:3])
     segment, window = earlier_windows(table["segment"].to_pylist(), docs, window_words)
