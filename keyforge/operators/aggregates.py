@@ -113,3 +113,17 @@ def frequencies(df: DataFrame, dimensions: Sequence[str]) -> DataFrame:
         dim_name = F.when(is_d, F.lit(d)) if dim_name is None else dim_name.when(is_d, F.lit(d))
         value = F.when(is_d, F.col(d).cast("string")) if value is None else value.when(is_d, F.col(d).cast("string"))
     return grouped.select(dim_name.alias("dimension"), value.alias("value"), *dimensions, "n")
+
+
+def value_chunks(df: DataFrame, key: str, value: str, ties: Sequence[str], size: int, name: str) -> DataFrame:
+    """``(key, chunk, name)``: the values of each key as sorted lists of up to ``size``, numbered from 0.
+
+    Nulls come first and repeats are kept, so the lists of a key in order are
+    all its values.  No row grows with the number of values a key has.  ``ties``
+    are the columns that tell rows of equal value apart.
+    """
+    ranked = rank_within_key(df, [key], [F.col(value).asc_nulls_first(), *[F.col(c) for c in ties]])
+    chunk = F.floor((F.col("_pos") - 1) / size).alias("chunk")
+    # Values are collected inside structs because bare nulls would be skipped.
+    values = F.array_sort(F.collect_list(F.struct(F.col(value).alias("v"))))
+    return ranked.groupBy(key, chunk).agg(F.transform(values, lambda s: s["v"]).alias(name))

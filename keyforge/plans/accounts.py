@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keyforge.operators.aggregates import value_chunks
 from keyforge.operators.components import bipartite_components
 from keyforge.operators.joins import cogroup, join_with_defaults
 from keyforge.plans.common import save_outputs
@@ -19,6 +20,8 @@ from keyforge.session import reliable_checkpoint
 from keyforge.sources.tables import read_table
 
 NO_TRANSACTION = "No Transaction"
+# Amounts in one row of the chunked listing.
+CHUNK_VALUES = 1_000
 
 
 def login_rows(spark: SparkSession, base: str) -> DataFrame:
@@ -146,6 +149,15 @@ def cogroup_trans_ips(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def account_amount_chunks(spark: SparkSession, base: str) -> DataFrame:
+    """Per account, all its transaction amounts in ascending order, up to 1,000 of them a row.
+
+    Unlike :func:`cogroup_trans_ips`, no row grows with an account's activity.
+    """
+    current = ledger(spark, base).select("accno", "date", "id", "amount")
+    return value_chunks(current, "accno", "amount", ["id", "date"], CHUNK_VALUES, "amounts")
+
+
 def activity_window(holder_df: DataFrame, current: DataFrame, logins: DataFrame) -> DataFrame:
     """Per holder with transactions: first and last booking day, and logins inside that window.
 
@@ -236,6 +248,12 @@ inside AS (SELECT s.accno, count(DISTINCT i.ipaddress) AS n_addresses
 SELECT s.accno, s.first_day, s.last_day, s.n_transactions, coalesce(inside.n_addresses, 0) AS n_addresses
 FROM span s LEFT JOIN inside ON s.accno = inside.accno"""
 
+AMOUNT_CHUNKS_SQL = f"""WITH {CURRENT_LEDGER_CTE},
+placed AS (SELECT accno, amount,
+                  (row_number() OVER (PARTITION BY accno ORDER BY amount ASC NULLS FIRST) - 1) // {CHUNK_VALUES} AS chunk
+           FROM current_ledger)
+SELECT accno, chunk, list_sort(list(amount), 'ASC', 'NULLS FIRST') AS amounts FROM placed GROUP BY accno, chunk"""
+
 COGROUP_SQL = f"""WITH {CURRENT_LEDGER_CTE},
 a AS (SELECT accno, list_sort(list(amount), 'ASC', 'NULLS FIRST') AS amounts FROM current_ledger GROUP BY accno),
 b AS (SELECT accno, list_sort(list(ipaddress)) AS ipaddresses FROM {_LOGINS} GROUP BY accno)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
 from keyforge.functions.columns import double_text, split_fields, uuid_v1_from, uuid_v1_time
-from keyforge.operators.aggregates import halving_fold, rank_within_key
+from keyforge.operators.aggregates import halving_fold, rank_within_key, value_chunks
 from keyforge.operators.components import bipartite_components
 from keyforge.operators.custom import expand_rows, filter_rows, map_rows, reduce_by_key
 from keyforge.operators.dedup import latest_per_key
@@ -143,6 +143,16 @@ def test_top_k_breaks_ties_by_value(spark):
     assert [(r["rank"], r["x"]) for r in few] == [(1, 1)]
 
 
+def test_value_chunks_hold_every_value_once(spark):
+    rows = [("a", i, None if i % 5 == 0 else float(i % 7)) for i in range(100)] + [("b", 0, 1.0), (None, 1, 2.0)]
+    got = value_chunks(spark.createDataFrame(rows, "k string, id int, v double"), "k", "v", ["id"], 8, "vs").collect()
+    assert max(len(r["vs"]) for r in got) == 8
+    for key in ("a", "b", None):
+        chunks = sorted((r["chunk"], r["vs"]) for r in got if r["k"] == key)
+        expected = sorted((v for k, _, v in rows if k == key), key=lambda v: (v is not None, v))
+        assert [c for c, _ in chunks] == list(range(len(chunks))) and [v for _, vs in chunks for v in vs] == expected
+
+
 def test_cogroup_keeps_missing_sides_empty_and_nulls_first(spark):
     left = spark.createDataFrame([("a", 2.0), ("a", None), ("a", 1.0), ("b", 5.0)], "k string, v double")
     right = spark.createDataFrame([("a", "y"), ("a", "x"), ("a", "x"), ("c", "z")], "k string, w string")
