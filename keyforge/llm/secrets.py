@@ -3,19 +3,22 @@
 Three kinds are found by their shape: values assigned to a credential name
 (``assign``), access-key ids (``access``) and long runs of hexadecimal digits
 (``hex``).  A fourth kind, ``guess``, is judged by its content: any value after
-a credential name -- those of ``assign`` and others such as ``pwd`` or ``auth``
--- that would take long to guess.  It covers the value alone and may lie inside
+a credential name -- those of ``assign`` and others such as ``pwd`` or ``auth``,
+also at the end of a joined name such as ``dbPassword`` -- that would take long
+to guess.  It covers the value alone and may lie inside
 a span of another kind, which it then confirms.
 
 The guess cost of a value is the cheapest way to put it together from pieces an
-attacker tries: common words, dates, repeats, keyboard walks, and brute force
-for what is left.  It is found by dynamic programming over the value's
+attacker tries: common words and word parts, separators, dates, repeats,
+keyboard walks, and brute force over the value's alphabet for what is left.  It
+is found by dynamic programming over the value's
 positions and given as the base-10 logarithm of the number of guesses.
 """
 
 from __future__ import annotations
 
 import math
+import pkgutil
 import re
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -40,7 +43,8 @@ _ASSIGN_NAMES = ("password", "passwd", "secret", "token", "apikey", "api_key")
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{%d,}" % MIN_HEX)
 _CONTEXT = re.compile(
-    r"""(?<![a-z])(?:pass(?:word|wd|phrase|code)?|pwd|secret|token|credentials?|auth|login|(?:api|access|private|secret)[_-]?key)"""
+    # Joined names count, but not the words that only end like one: compass, bypass, surpass, trespass, over- and underpass.
+    r"""(?:pass(?:word|wd|phrase|code)|(?<!com)(?<!by)(?<!sur)(?<!tres)(?<!over)(?<!under)pass|pwd|secret|token|credentials?|auth|login|(?:api|access|private|secret)[_-]?key)"""
     r"""["']?\x20*[:=]\x20*["']?([^\s"',;<>]+)""",
     re.IGNORECASE | re.ASCII,
 )
@@ -56,8 +60,14 @@ COMMON_WORDS = (
     "example", "access", "account", "private", "public", "token", "key", "pass", "company", "office",
     "the", "and", "you", "that", "with", "this", "for", "are", "not", "your",
 )
-_WORD_RANK = {word: rank for rank, word in enumerate(COMMON_WORDS, 1)}
-_LONGEST_WORD = max(map(len, COMMON_WORDS))
+# After them come the words and word parts of a general subword vocabulary, most frequent first.
+_MORE_WORDS = pkgutil.get_data(__package__, "common_words.txt").decode().split()
+_WORD_RANK = {word: rank for rank, word in enumerate(dict.fromkeys([*COMMON_WORDS, *_MORE_WORDS]), 1)}
+_LONGEST_WORD = max(map(len, _WORD_RANK))
+# Characters that commonly join words; each is one of about ten to try.
+_SEPARATORS = frozenset("-_./:@()[]")
+# Kinds of characters, and how many of each a brute-force search tries.
+_ALPHABETS = ((re.compile(r"[a-z]"), 26), (re.compile(r"[A-Z]"), 26), (re.compile(r"[0-9]"), 10), (re.compile(r"[!-/:-@\[-`{-~]"), 32), (re.compile(r"[^!-~]"), 100))
 # Letters written as look-alikes, undone before a word is looked up.
 _PLAIN = str.maketrans("@4830$517", "aabeossit")
 _KEY_ROWS = ("1234567890", "qwertyuiop", "asdfghjkl", "zxcvbnm")
@@ -94,12 +104,21 @@ class Secret:
     value_end: int
 
 
+def _case_digits(word: str) -> float:
+    """Cost of a word's capitals: little for none, the first or all, else one choice per letter."""
+    if word == word.lower():
+        return 0.0
+    return 0.3 if word[1:] == word[1:].lower() or word == word.upper() else 0.3 * len(word)
+
+
 def guess_digits(value: str) -> float:
     """Base-10 logarithm of the guesses needed for ``value``, by its cheapest segmentation."""
     n = len(value)
     lower = value.lower()
     plain = lower.translate(_PLAIN) if len(lower) == n else value
     lower = lower if len(lower) == n else value
+    # One character by brute force.
+    each = math.log10(max(1, sum(size for kind, size in _ALPHABETS if kind.search(value))))
     # Pieces that end at each position, as (start, cost).
     pieces: list[list[tuple[int, float]]] = [[] for _ in range(n + 1)]
     for start in range(n):
@@ -109,8 +128,7 @@ def guess_digits(value: str) -> float:
             if rank is None:
                 rank, extra = _WORD_RANK.get(plain[start:end]), 0.5
             if rank is not None:
-                extra += 0.3 if value[start:end] != lower[start:end] else 0.0
-                pieces[end].append((start, math.log10(rank + 1) + extra))
+                pieces[end].append((start, math.log10(rank + 1) + extra + _case_digits(value[start:end])))
         date = _DATE.match(value, start)
         if date:
             pieces[date.end()].append((start, 2.1 if date.end() - start == 4 else 4.6))
@@ -123,11 +141,12 @@ def guess_digits(value: str) -> float:
     for repeat in _REPEAT.finditer(value):
         if repeat.end() - repeat.start() >= 3:
             unit = len(repeat[1])
-            pieces[repeat.end()].append((repeat.start(), unit + math.log10((repeat.end() - repeat.start()) // unit)))
+            pieces[repeat.end()].append((repeat.start(), unit * each + math.log10((repeat.end() - repeat.start()) // unit)))
     cost = [0.0] * (n + 1)
     for end in range(1, n + 1):
         # One more brute-forced character, or a piece that ends here.
-        cost[end] = min([cost[end - 1] + 1.0, *(cost[start] + piece for start, piece in pieces[end])])
+        single = min(each, 1.0) if value[end - 1] in _SEPARATORS else each
+        cost[end] = min([cost[end - 1] + single, *(cost[start] + piece for start, piece in pieces[end])])
     return cost[n]
 
 
@@ -152,9 +171,7 @@ def find_secrets(text: str | None) -> list[Secret]:
         if any(name in lower for name in _CONTEXT_NAMES):
             for m in _CONTEXT.finditer(text):
                 start, end = m.span(1)
-                # Letters and digits together: a plain word or number is not a credential.
-                mixed = any(c.isdigit() for c in m[1]) and any(c.isalpha() for c in m[1])
-                if mixed and guess_digits(m[1]) >= MIN_GUESS_DIGITS:
+                if guess_digits(m[1]) >= MIN_GUESS_DIGITS:
                     found.append(Secret(start, 3, end, start, end))
     return sorted(found)
 
