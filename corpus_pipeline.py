@@ -16,8 +16,8 @@ from keyforge.sources.tables import read_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Drop documents without an identifiable language: null texts and texts without a letter."""
-    return language.identify(docs).where(f"lang_pred <> '{language.UNKNOWN}'").select(*docs.columns)
+    """Drop documents that are in no language: null texts and texts without a letter."""
+    return language.identify(docs).where("has_letter").select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:

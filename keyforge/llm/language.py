@@ -159,10 +159,11 @@ def fit(labelled: DataFrame, texts_per_language: int = TEXTS_PER_LANGUAGE, train
 
 
 def with_language(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
-    """``docs`` plus ``lang_pred`` and ``score``.
+    """``docs`` plus ``lang_pred``, ``score`` and ``has_letter``.
 
     A text that is null or has no letter is ``und`` with score 0, as is every
-    text when there was nothing to learn from.
+    text when there was nothing to learn from.  ``und`` can also be a label that
+    was learnt; ``has_letter`` alone tells which texts are in no language.
     """
 
     def make() -> Callable[[pa.Array], list[pa.Array]]:
@@ -172,11 +173,12 @@ def with_language(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
 
         return annotate
 
-    return with_text_columns(docs, make, "lang_pred string, score double")
+    found = with_text_columns(docs, make, "lang_pred string, score double")
+    return found.withColumn("has_letter", F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)))
 
 
 def identify(docs: DataFrame) -> DataFrame:
-    """``docs`` plus ``held_out``, ``lang_pred`` and ``score``, learnt from its own labelled rows.
+    """``docs`` plus ``held_out``, ``lang_pred``, ``score`` and ``has_letter``, learnt from its own labelled rows.
 
     One fifth of the documents, by a checksum of the id, is held out from
     training.  A document without an id is neither learnt from nor held out.

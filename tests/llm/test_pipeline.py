@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 import corpus_pipeline
 from keyforge.session import reliable_checkpoint
 from keyforge.sources.tables import read_table
@@ -18,6 +20,14 @@ def test_each_stage_keeps_the_columns_and_only_known_documents(spark, odd):
         before = count
 
 
+@pytest.mark.parametrize("label", [None, "und"])
+def test_documents_without_a_known_label_stay(spark, label):
+    texts = ["some words", "日本語", "12 %", "", None, *["more words"] * 5]
+    docs = spark.createDataFrame([(i, t, label) for i, t in enumerate(texts)], "doc_id long, text string, lang string")
+    kept = corpus_pipeline.keep_known_languages(spark, docs, "")
+    assert {r["doc_id"] for r in kept.collect()} == {0, 1, *range(5, 10)}
+
+
 def test_pipeline_encodes_what_is_left(spark, small):
     out = corpus_pipeline.run(spark, small)
     assert out.columns == ["doc_id", "ids"]
