@@ -1,18 +1,21 @@
-"""Licence statements in texts, recognised sentence by sentence.
-
-A text is cut into sentences, each sentence is normalised, and known ones are
-mapped to identifiers: sentences of licence texts by a table, one-line
-statements such as "released under the ... licence" by their form.  Ordered
-rules over the identifiers then name the licence, so a licence text is only
-reported when its sentences stand in the right order, and a clause that two
-licences share does not name either.
+"""Licence statements in texts, recognised by their words.
+
+A text is reduced to its words, so that line breaks, comment signs and
+punctuation do not matter.  Known sentences of licence texts, some with parts
+that vary such as a version or an organisation, are mapped to identifiers.
+Ordered rules over the identifiers then name the licence, so a licence text is
+only reported when its sentences stand in the right order, and a clause that two
+licences share does not name either.  Statements such as "released under the ...
+licence" are recognised by their form, whatever follows in the sentence.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, bisect_right
 from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -32,21 +35,39 @@ SENTENCES = {
     "bsd-names": "neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission",
     "apache-grant": "licensed under the apache license version 2 0 the license",
     "apache-use": "you may not use this file except in compliance with the license",
-    "gpl-grant": "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 3 of the license or at your option any later version",
     "gpl-hope": "this program is distributed in the hope that it will be useful but without any warranty without even the implied warranty of merchantability or fitness for a particular purpose",
     "unlicense": "this is free and unencumbered software released into the public domain",
 }
 
+# Parts of known sentences that vary, and the patterns that stand for them.
+_VARIABLE = {
+    "bsd-names": (
+        "the copyright holder nor the names of its contributors",
+        r"\w+(?: \w+){0,15}? nor the names? of (?:(?:its|his|her|their|the|any) )?(?:\w+ )?contributors",
+    ),
+    "gpl-hope": ("this program is", r"(?:this )?\w+ (?:is|are)"),
+}
+# Grants that name their licence and its version themselves.
+_GRANTS = (
+    re.compile(
+        r" is free software you can redistribute it and or modify it under the terms of (?:version (?P<first>\d(?: \d)?) of )?the gnu "
+        r"(?P<family>(?:lesser |library |affero )?)general public license(?: version (?P<second>\d(?: \d)?))?"
+        r"(?: as published by the free software foundation)?(?:(?: either)? version (?P<third>\d(?: \d)?))?(?: of the license)?"
+        r"(?P<later> or at your option any later version)?(?= )"
+    ),
+    re.compile(r" subject to (?:the terms of )?the (?P<family>mozilla )public license (?:v|version) ?(?P<first>\d(?: \d)?)(?= )"),
+)
+_GNU = ("named:GPL", "named:LGPL", "named:AGPL")
+_FAMILIES = {"": "GPL", "lesser": "LGPL", "library": "LGPL", "affero": "AGPL", "mozilla": "MPL"}
+
 # Identifiers in order, longest rules first; sentences in between that are not known do not matter.
 RULES = (
     (("bsd-grant", "bsd-source", "bsd-binary", "bsd-names"), "BSD-3-Clause"),
     (("mit-grant", "mit-notice", "mit-as-is"), "MIT"),
     (("bsd-grant", "bsd-source", "bsd-binary"), "BSD-2-Clause"),
     (("apache-grant", "apache-use"), "Apache-2.0"),
-    (("gpl-grant", "gpl-hope"), "GPL-3.0-or-later"),
     (("mit-grant", "mit-notice"), "MIT"),
     (("apache-grant",), "Apache-2.0"),
-    (("gpl-grant",), "GPL-3.0-or-later"),
     (("isc-grant",), "ISC"),
     (("unlicense",), "Unlicense"),
 )
@@ -68,21 +89,36 @@ _NAMES = (
     (r"bsd", "BSD"),
 )
 _CC_TERMS = {"attribution": "by", "noncommercial": "nc", "sharealike": "sa", "noderivatives": "nd"}
-_STATEMENT = re.compile(
-    r"(?:^|.* )(?:licensed|released|distributed|published|provided|available|shared) under (?:the )?(?:terms of )?(?:the |an? )?(?P<name>.+)"
-)
-_FORMS = tuple(
-    (re.compile(rf"(?:{form})(?: licen[sc]e)?(?: (?:version |v )?v?(?P<version>\d+(?: \d+)?))?(?: (?P<later>or later|or any later version|or at your option any later version))?(?: licen[sc]e| international| unported)*"), name)
-    for form, name in _NAMES
-)
+_VERBS = ("licensed", "released", "distributed", "published", "provided", "available", "shared")
+# Between words stand a blank, "," for a comma or bracket, a line break, or "|" for the end of a sentence.
+_BLANK = r"[ ,\n]"
+# A licence that is named without the word "licence" or a version must end the phrase.
+_PHRASE_END = r"(?=[,\n|]|[ ](?:and|or|as|but|by|for|from|in|on|see|since|to|unless|which|with|without)\b)"
+
+
+def _form(name: str) -> re.Pattern:
+    """What follows "under" when it names the licence that ``name`` matches."""
+    number = r"(?: (?:version |v )?v?(?P<version>[1-9](?: \d)?)(?![a-z0-9]))?"
+    later = "(?: licen[sc]e| international| unported)*(?P<later> or later| or any later version| or at your option any later version)?"
+    pattern = rf"(?:the )?(?:terms of )?(?:the |an? )?(?:{name})(?![a-z0-9])(?P<licence> licen[sc]e)?{number}(?(licence)|(?(version)|END)){later}"
+    return re.compile(pattern.replace(" ", _BLANK).replace("END", _PHRASE_END))
+
+
+_FORMS = tuple((_form(form), name) for form, name in _NAMES)
 _SPDX = re.compile(r"SPDX-License-Identifier:\s*([A-Za-z0-9.+-]+)")
 # A text without any of these has no statement that we know.
-_HINTS = ("license", "licence", " under ", "permission", "redistribution", "free software", "unencumbered")
-_SENTENCE = re.compile(r"[^\n.;:!?]+(?:[.;:!?](?!\s|$)[^\n.;:!?]*)*[.;:!?]*")
-_WORD = re.compile(r"[a-z0-9]+")
-_BY_TEXT = {text: name for name, text in SENTENCES.items()}
-# Sentences may be wrapped over lines: these are the word sequences worth carrying on with.
-_BEGINNINGS = {text[: m.end()] for text in _BY_TEXT for m in re.finditer(r"\w+", text)}
+_HINTS = ("license", "licence", " under", "\nunder", "\tunder", "permission", "redistribution", "free software", "unencumbered")
+_WORD = re.compile(r"[A-Za-z0-9]+")
+_SENTENCE_END = re.compile(r"[.;:!?]\S*\s|\n\s*\n")
+_CLOSING = re.compile(r"[.;:!?]*")
+
+
+def _sentence_pattern(name: str, text: str) -> re.Pattern:
+    """The words of a known sentence, with its variable part if it has one."""
+    return re.compile(rf" {text.replace(*_VARIABLE[name]) if name in _VARIABLE else text}(?= )")
+
+
+_SENTENCES = tuple((name, _sentence_pattern(name, text)) for name, text in SENTENCES.items())
 
 
 @dataclass(frozen=True)
@@ -94,53 +130,81 @@ class Licence:
     end: int
 
 
-def normalise(sentence: str) -> str:
-    """Lower-case words and numbers with one blank between them."""
-    return " ".join(_WORD.findall(sentence.lower()))
+def _gap(between: str) -> str:
+    """The sign for what stands between two words."""
+    if between == " ":
+        return " "
+    if _SENTENCE_END.search(between):
+        return "|"
+    return "\n" if "\n" in between else "," if any(c in between for c in ",()[]") else " "
+
+
+def _versioned(name: str, version: str | None, suffix: str) -> str:
+    """A licence's name with its version, given as "2" or "2 1"."""
+    if not version:
+        return name
+    version = version.replace(" ", ".")
+    return f"{name}-{version if '.' in version else version + '.0'}{suffix}"
 
 
-def statement_licence(sentence: str) -> str | None:
-    """The licence that a normalised one-line statement names."""
-    statement = _STATEMENT.fullmatch(sentence)
-    if not statement:
-        return None
+def statement_licence(marked: str, at: int) -> tuple[str, int] | None:
+    """The licence that the words from ``at`` on name, and where its name ends; words are joined as for ``_BLANK``."""
     for form, name in _FORMS:
-        found = form.fullmatch(statement["name"])
+        found = form.match(marked, at)
         if found:
-            version = (found["version"] or "").replace(" ", ".")
+            if name == "MIT":
+                return name, found.end()
             if name == "CC":
-                terms = "-".join(_CC_TERMS.get(t, t) for t in found["cc"].split())
-                name = f"CC-{terms.upper()}"
-            if version and "." not in version and name != "MIT":
-                version += ".0"
-            suffix = "-or-later" if found["later"] else ""
-            return f"{name}-{version}{suffix}" if version else name
+                name = "CC-" + "-".join(_CC_TERMS.get(t, t) for t in re.split(_BLANK, found["cc"])).upper()
+            version = re.sub(_BLANK, " ", found["version"] or "")
+            return _versioned(name, version, "-or-later" if found["later"] else ""), found.end()
     return None
 
 
 def known_sentences(text: str) -> list[tuple[str, int, int]]:
     """``(identifier, start, end)`` of the known sentences of a text, in order.
 
-    A one-line statement's identifier is ``named:`` and the licence.
+    The identifier of a statement or grant that names its licence is ``named:``
+    and the licence.
     """
-    found: list[tuple[str, int, int]] = []
-    open_text, open_start = "", 0
-    for piece in _SENTENCE.finditer(text):
-        words = normalise(piece[0])
-        if not words:
-            continue
-        joined = f"{open_text} {words}" if open_text else words
-        if joined not in _BEGINNINGS:
-            joined, open_text = words, ""
-        start = open_start if open_text else piece.start()
-        open_text, open_start = (joined, start) if joined in _BEGINNINGS else ("", 0)
-        if joined in _BY_TEXT:
-            # The whole sentence replaces a statement that its first line looked like.
-            found = [f for f in found if f[1] < start] + [(_BY_TEXT[joined], start, piece.end())]
-            continue
-        named = statement_licence(words)
+    spans = [m.span() for m in _WORD.finditer(text)]
+    if not spans:
+        return []
+    words = [text[a:b].lower() for a, b in spans]
+    gaps = [_gap(text[a[1] : b[0]]) for a, b in zip(spans, spans[1:])]
+    # Both have a sign in front of each word and one at the end.
+    plain = f" {' '.join(words)} "
+    marked = "|" + "".join(w + g for w, g in zip(words, [*gaps, "|"]))
+    places = list(accumulate((len(w) + 1 for w in words), initial=0))
+
+    def span(start: int, end: int) -> tuple[int, int]:
+        """Positions in the text of the words between two signs, with the punctuation that closes them."""
+        last = spans[bisect_left(places, end) - 1][1]
+        return spans[bisect_right(places, start) - 1][0], _CLOSING.match(text, last).end()
+
+    found = [(name, *span(*m.span())) for name, pattern in _SENTENCES for m in pattern.finditer(plain)]
+    for grant in _GRANTS:
+        for m in grant.finditer(plain):
+            parts = m.groupdict()
+            version = parts["first"] or parts.get("second") or parts.get("third")
+            name = _FAMILIES[parts["family"].strip()]
+            suffix = "" if name == "MPL" else "-or-later" if parts["later"] else "-only"
+            # The grant starts with its sentence: "This program is free software".
+            start = max(marked.rfind("|", 0, m.start() + 1), marked.rfind("\n", 0, m.start()), 0)
+            found.append((f"named:{_versioned(name, version, suffix)}", *span(start, m.end())))
+    whole = list(found)
+    at = plain.find(" under ")
+    while at >= 0:
+        verb = plain.rfind(" ", 0, at)
+        named = statement_licence(marked, at + 7) if plain[verb + 1 : at] in _VERBS and marked[at] != "|" and marked[at + 6] != "|" else None
         if named:
-            found.append((f"named:{named}", piece.start(), piece.end()))
+            start = max(marked.rfind("|", 0, verb + 1), marked.rfind("\n", 0, verb + 1))
+            end = next((i for i in range(named[1], len(marked)) if marked[i] in "|\n"), len(marked) - 1)
+            first, last = span(start, end)
+            # A known sentence replaces a statement that it looks like.
+            if not any(a < last and first < b for _, a, b in whole):
+                found.append((f"named:{named[0]}", first, last))
+        at = plain.find(" under ", at + 1)
     found += [(f"named:{m[1]}", m.start(), m.end()) for m in _SPDX.finditer(text)]
     return sorted(found, key=lambda f: f[1:])
 
@@ -157,8 +221,11 @@ def find_licences(text: str | None) -> list[Licence]:
     while at < len(sentences):
         name, start, end = sentences[at]
         if name.startswith("named:"):
-            out.append(Licence(name.removeprefix("named:"), start, end))
             at += 1
+            if name.startswith(_GNU) and at < len(sentences) and sentences[at][0] == "gpl-hope":
+                end = sentences[at][2]
+                at += 1
+            out.append(Licence(name.removeprefix("named:"), start, end))
             continue
         for rule, licence in RULES:
             if tuple(s[0] for s in sentences[at : at + len(rule)]) == rule:
