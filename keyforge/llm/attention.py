@@ -34,29 +34,46 @@ class AttentionModel:
     within: np.ndarray
 
 
-def id_classes(counts: np.ndarray, inputs: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def frequent_ids(counts: np.ndarray) -> np.ndarray:
+    """The own class of each frequent id, -1 for the others."""
+    classes = np.full(len(counts), -1)
+    classes[np.argsort(-counts, kind="stable")[:OWN_CLASSES]] = np.arange(min(OWN_CLASSES, len(counts)))
+    return classes
+
+
+def add_company(company: np.ndarray, own: np.ndarray, inputs: np.ndarray, targets: np.ndarray) -> None:
+    """Count in ``company`` which ids the rare ones of some windows stand with.
+
+    It has a row per id: how often each frequent id is in the same window, then
+    how often each is right before, with a place for rare ones ahead of them.
+    """
+    real = targets >= 0
+    window = np.nonzero(real)[0]
+    ids, before = targets[real], own[inputs[real]]
+    mine = own[ids]
+    around = np.bincount(window[mine >= 0] * OWN_CLASSES + mine[mine >= 0], minlength=len(targets) * OWN_CLASSES).reshape(-1, OWN_CLASSES)
+    rare = np.flatnonzero(mine < 0)
+    rare = rare[np.argsort(ids[rare], kind="stable")]
+    if len(rare):
+        used, first = np.unique(ids[rare], return_index=True)
+        company[used, :OWN_CLASSES] += np.add.reduceat(around[window[rare]], first, axis=0)
+        np.add.at(company, (ids[rare], OWN_CLASSES + 1 + before[rare]), 1)
+
+
+def id_classes(counts: np.ndarray, company: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Class of each id, and its log-probability within the class.
 
     ``counts`` are the ids' counts in the training corpus.  Rare ids are grouped
-    by the company they keep in the training windows: the frequent ids in the
-    same window, and the one right before.
+    by the company they keep in it, as counted by :func:`add_company`.
     """
-    order = np.argsort(-counts, kind="stable")
-    classes = np.full(len(counts), -1)
-    classes[order[:OWN_CLASSES]] = np.arange(OWN_CLASSES)
-    real = targets >= 0
-    window = np.broadcast_to(np.arange(len(targets))[:, None], targets.shape)[real]
-    ids, before = targets[real], classes[inputs[real]]
-    own = classes[ids]
-    around = np.bincount(window[own >= 0] * OWN_CLASSES + own[own >= 0], minlength=len(targets) * OWN_CLASSES).reshape(-1, OWN_CLASSES)
-    rare, at = np.unique(ids[own < 0], return_inverse=True)
-    window, before = window[own < 0], before[own < 0]
-    company = np.stack([np.bincount(at, around[window, k], minlength=len(rare)) for k in range(OWN_CLASSES)], axis=1)
-    previous = np.bincount(at * (OWN_CLASSES + 1) + before + 1, minlength=len(rare) * (OWN_CLASSES + 1)).reshape(len(rare), -1)
-    profile = np.concatenate([np.sqrt(p / np.maximum(1, p.sum(axis=1, keepdims=True))) for p in (company, previous)], axis=1)
+    classes = frequent_ids(counts)
+    weight = company[:, OWN_CLASSES:].sum(axis=1)
+    rare = np.flatnonzero(weight)
+    weight = weight[rare].astype(float)
+    parts = company[rare, :OWN_CLASSES], company[rare, OWN_CLASSES:]
+    profile = np.concatenate([np.sqrt(p / np.maximum(1, p.sum(axis=1, keepdims=True))) for p in parts], axis=1)
     # Spherical k-means, started from the most frequent of them.
     groups = CLASSES - OWN_CLASSES
-    weight = np.bincount(at, minlength=len(rare)).astype(float)
     centres = profile[np.argsort(-weight, kind="stable")[:groups]]
     classes[classes < 0] = CLASSES - 1
     for _ in range(12 if len(centres) == groups else 0):
@@ -126,48 +143,79 @@ def text_scores(model: AttentionModel, ids: np.ndarray, offsets: np.ndarray, fir
     return out / np.log(10)
 
 
-def train(inputs: np.ndarray, targets: np.ndarray, counts: np.ndarray, epochs: int = 12) -> AttentionModel:
-    """Fit the model to windows of ids; ``targets`` are -1 where a window is padded.
-
-    ``counts`` are the ids' counts in the whole training corpus.
+class Trainer:
+    """Gradient descent (Adam) on weights that it changes in place."""
+
+    def __init__(self, weights: dict[str, np.ndarray], classes: np.ndarray, pace: float):
+        self.weights, self.classes, self.pace, self.steps = weights, classes, pace, 0
+        self.mean = {name: np.zeros_like(w) for name, w in weights.items()}
+        self.square = {name: np.zeros_like(w) for name, w in weights.items()}
+
+    def step(self, ids: np.ndarray, wanted: np.ndarray) -> None:
+        """Follow the gradient of one batch of windows; ``wanted`` is -1 where a window is padded."""
+        self.steps += 1
+        states, x, query, key, value, focus = _attend(self.weights, ids)
+        logits = states @ self.weights["out"] + self.weights["bias"]
+        odds = np.exp(logits - logits.max(axis=-1, keepdims=True))
+        error = odds / odds.sum(axis=-1, keepdims=True)
+        real = wanted >= 0
+        rows, places = np.nonzero(real)
+        error[rows, places, self.classes[wanted[real]]] -= 1
+        error = (error * (real[..., None] / max(1, real.sum()))).astype(np.float32)
+        flat = lambda a: a.reshape(-1, a.shape[-1])
+        slope = {"out": flat(states).T @ flat(error), "bias": flat(error).sum(axis=0)}
+        to_state = error @ self.weights["out"].T
+        to_value = focus.transpose(0, 2, 1) @ to_state
+        to_focus = to_state @ value.transpose(0, 2, 1)
+        to_score = focus * (to_focus - (to_focus * focus).sum(axis=-1, keepdims=True))
+        to_query, to_key = to_score @ key, to_score.transpose(0, 2, 1) @ query
+        to_x = to_state + to_query @ self.weights["query"].T + to_key @ self.weights["key"].T + to_value @ self.weights["value"].T
+        slope |= {name: flat(x).T @ flat(to) for name, to in (("query", to_query), ("key", to_key), ("value", to_value))}
+        slope["places"] = to_x.sum(axis=0)
+        used, at = np.unique(ids, return_inverse=True)
+        at = at.ravel()
+        slope["ids"] = np.stack([np.bincount(at, flat(to_x)[:, k], minlength=len(used)) for k in range(DIMENSIONS)], axis=1).astype(np.float32)
+        for name, change in slope.items():
+            part = used if name == "ids" else slice(None)
+            self.mean[name][part] = 0.9 * self.mean[name][part] + 0.1 * change
+            self.square[name][part] = 0.99 * self.square[name][part] + 0.01 * change**2
+            pace = self.pace * np.sqrt(1 - 0.99**self.steps) / (1 - 0.9**self.steps)
+            self.weights[name][part] -= pace * self.mean[name][part] / (np.sqrt(self.square[name][part]) + 1e-8)
+
+
+def train(inputs: np.ndarray, targets: np.ndarray, counts: np.ndarray, company: np.ndarray, epochs: int = 12) -> AttentionModel:
+    """Fit a new model to windows of ids; ``targets`` are -1 where a window is padded.
+
+    ``counts`` and ``company`` are those of the whole training corpus.
     """
     rng = np.random.default_rng(5)
-    classes, within = id_classes(counts, inputs, targets)
+    classes, within = id_classes(counts, company)
     d = DIMENSIONS
     shapes = {"ids": (len(counts), d), "places": (WINDOW, d), "query": (d, d), "key": (d, d), "value": (d, d), "out": (d, CLASSES), "bias": (CLASSES,)}
-    weights = {name: rng.normal(0, 0.2, shape).astype(np.float32) for name, shape in shapes.items()}
-    mean = {name: np.zeros_like(w) for name, w in weights.items()}
-    square = {name: np.zeros_like(w) for name, w in weights.items()}
-    step = 0
+    trainer = Trainer({name: rng.normal(0, 0.2, shape).astype(np.float32) for name, shape in shapes.items()}, classes, 0.01)
     for _ in range(epochs):
         for chosen in np.array_split(rng.permutation(len(inputs)), max(1, len(inputs) // BATCH)):
-            step += 1
-            ids, wanted = inputs[chosen], targets[chosen]
-            states, x, query, key, value, focus = _attend(weights, ids)
-            logits = states @ weights["out"] + weights["bias"]
-            odds = np.exp(logits - logits.max(axis=-1, keepdims=True))
-            error = odds / odds.sum(axis=-1, keepdims=True)
-            real = wanted >= 0
-            rows, places = np.nonzero(real)
-            error[rows, places, classes[wanted[real]]] -= 1
-            error = (error * (real[..., None] / max(1, real.sum()))).astype(np.float32)
-            flat = lambda a: a.reshape(-1, a.shape[-1])
-            slope = {"out": flat(states).T @ flat(error), "bias": flat(error).sum(axis=0)}
-            to_state = error @ weights["out"].T
-            to_value = focus.transpose(0, 2, 1) @ to_state
-            to_focus = to_state @ value.transpose(0, 2, 1)
-            to_score = focus * (to_focus - (to_focus * focus).sum(axis=-1, keepdims=True))
-            to_query, to_key = to_score @ key, to_score.transpose(0, 2, 1) @ query
-            to_x = to_state + to_query @ weights["query"].T + to_key @ weights["key"].T + to_value @ weights["value"].T
-            slope |= {name: flat(x).T @ flat(to) for name, to in (("query", to_query), ("key", to_key), ("value", to_value))}
-            slope["places"] = to_x.sum(axis=0)
-            used, at = np.unique(ids, return_inverse=True)
-            at = at.ravel()
-            slope["ids"] = np.stack([np.bincount(at, flat(to_x)[:, k], minlength=len(used)) for k in range(d)], axis=1).astype(np.float32)
-            for name, change in slope.items():
-                part = used if name == "ids" else slice(None)
-                mean[name][part] = 0.9 * mean[name][part] + 0.1 * change
-                square[name][part] = 0.99 * square[name][part] + 0.01 * change**2
-                pace = 0.01 * np.sqrt(1 - 0.99**step) / (1 - 0.9**step)
-                weights[name][part] -= pace * mean[name][part] / (np.sqrt(square[name][part]) + 1e-8)
-    return AttentionModel(weights, classes, within)
+            trainer.step(inputs[chosen], targets[chosen])
+    return AttentionModel(trainer.weights, classes, within)
+
+
+def pack_weights(weights: dict[str, np.ndarray], seen: np.ndarray, windows: int) -> np.ndarray:
+    """Weights times how much they were trained, and these amounts, as one vector to be summed with others.
+
+    ``seen`` says how often each id was read, ``windows`` how many windows there were.
+    """
+    shared = np.concatenate([w.ravel() for name, w in weights.items() if name != "ids"])
+    return np.concatenate([(weights["ids"] * seen[:, None]).ravel(), seen, shared * float(windows), [windows]])
+
+
+def averaged(model: AttentionModel, total: np.ndarray) -> AttentionModel:
+    """``model`` with the mean of the weights summed in ``total``; ids that were never read keep theirs."""
+    old = model.weights["ids"]
+    seen = total[old.size : old.size + len(old)]
+    ids = np.where(seen[:, None] > 0, total[: old.size].reshape(old.shape) / np.maximum(1, seen)[:, None], old)
+    weights, at = {"ids": ids.astype(np.float32)}, old.size + len(old)
+    for name, w in model.weights.items():
+        if name != "ids":
+            weights[name] = (total[at : at + w.size].reshape(w.shape) / total[-1]).astype(np.float32)
+            at += w.size
+    return AttentionModel(weights, model.classes, model.within)

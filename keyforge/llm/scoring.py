@@ -6,8 +6,9 @@ documents.  Words that make up at least one in ``FREQUENT_SHARE`` of all tokens
 joined to the documents that hold them, where no word is frequent any more.
 
 The model proper is a causal self-attention model over subword ids
-(:mod:`keyforge.llm.attention`).  Its id frequencies cover all training
-documents; its weights are trained on a bounded sample of windows of them.
+(:mod:`keyforge.llm.attention`).  It learns from all training documents: a
+bounded sample of windows gives its first weights, then every task trains a copy
+on all windows of its documents, and the copies are averaged.
 """
 
 from __future__ import annotations
@@ -21,7 +22,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from keyforge.llm.attention import AttentionModel, text_scores, text_windows, train
+from keyforge.llm.attention import (
+    OWN_CLASSES,
+    AttentionModel,
+    Trainer,
+    add_company,
+    averaged,
+    frequent_ids,
+    pack_weights,
+    text_scores,
+    text_windows,
+    train,
+)
 from keyforge.llm.pieces import default_model
 from keyforge.llm.texts import SLICE_ROWS, split_remainder, with_text_columns
 from keyforge.session import reliable_checkpoint
@@ -29,9 +41,13 @@ from keyforge.sources.tables import read_table
 
 FOLDS, HELD_OUT_FOLD = 7, 2
 FREQUENT_SHARE = 1_000_000
-# Bounds of the sample that the model's weights are trained on.
+# Bounds of the sample that gives the model's first weights.
 TRAINING_TEXTS = 3_000
 TRAINING_WINDOWS = 25_000
+# Step size when the first weights are trained further on all documents.
+PACE = 0.002
+# Numbers in a row when vectors are summed over tasks.
+SUMMED = 16
 # Distinct words counted, or remembered with their ids, at a time in a task.
 WORDS_HELD = 300_000
 
@@ -111,8 +127,60 @@ def count_ids(words: DataFrame, texts: int, model: bytes) -> np.ndarray:
     return counts
 
 
+def sum_over_tasks(texts: DataFrame, compute: Callable[[Iterator[pa.Array]], np.ndarray], size: int) -> np.ndarray:
+    """Sum of the vectors of ``size`` numbers that ``compute`` makes of the slices of texts of each task."""
+    names = [f"v{k}" for k in range(SUMMED)]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        slices = (b.column(0).slice(at, SLICE_ROWS) for b in batches for at in range(0, b.num_rows, SLICE_ROWS))
+        rows = np.pad(compute(slices), (0, -size % SUMMED)).reshape(-1, SUMMED).astype(np.float64)
+        used = np.flatnonzero(rows.any(axis=1))
+        for at in range(0, len(used), 10_000):
+            part = used[at : at + 10_000]
+            yield pa.RecordBatch.from_arrays([pa.array(part), *map(pa.array, np.ascontiguousarray(rows[part].T))], names=["at", *names])
+
+    parts = texts.mapInArrow(run, ", ".join(["at long", *[f"{n} double" for n in names]]))
+    found = parts.groupBy("at").agg(*[F.sum(n).alias(n) for n in names]).toArrow()
+    total = np.zeros((-(-size // SUMMED), SUMMED))
+    total[found["at"].to_numpy()] = np.stack([found[n].to_numpy() for n in names], axis=1)
+    return total.ravel()[:size]
+
+
+def count_company(docs: DataFrame, counts: np.ndarray, model: bytes) -> np.ndarray:
+    """Which ids the rare ones stand with in all texts, as in :func:`keyforge.llm.attention.add_company`."""
+    own, shape = frequent_ids(counts), (len(counts), 2 * OWN_CLASSES + 1)
+
+    def count(slices: Iterator[pa.Array]) -> np.ndarray:
+        coder, company = WordIds(model), np.zeros(shape, np.int64)
+        for texts in slices:
+            for _, inputs, targets, _ in text_windows(*coder.encode([text_tokens(t) for t in texts.to_pylist()]), coder.first):
+                add_company(company, own, inputs, targets)
+        return company.ravel()
+
+    return sum_over_tasks(docs.select("text"), count, shape[0] * shape[1]).reshape(shape)
+
+
+def train_on_all(docs: DataFrame, start: AttentionModel, model: bytes) -> AttentionModel:
+    """Train ``start`` further on every window of ``docs``: a copy in each task, then their average."""
+    shared = docs.sparkSession.sparkContext.broadcast((start.weights, start.classes))
+
+    def learn(slices: Iterator[pa.Array]) -> np.ndarray:
+        weights, classes = shared.value
+        trainer = Trainer({name: w.copy() for name, w in weights.items()}, classes, PACE)
+        coder, seen, windows = WordIds(model), np.zeros(len(classes)), 0
+        for texts in slices:
+            for _, inputs, targets, _ in text_windows(*coder.encode([text_tokens(t) for t in texts.to_pylist()]), coder.first):
+                trainer.step(inputs, targets)
+                seen += np.bincount(inputs.ravel(), minlength=len(seen))
+                windows += len(inputs)
+        return pack_weights(trainer.weights, seen, windows)
+
+    total = sum_over_tasks(docs.select("text"), learn, len(pack_weights(start.weights, np.zeros(len(start.classes)), 0)))
+    return averaged(start, total) if total[-1] else start
+
+
 def fit(docs: DataFrame, counts: np.ndarray, texts: int, model: bytes) -> AttentionModel:
-    """Train the attention model on windows of a sample of ``docs``, spread over them by a hash of the text."""
+    """Train the attention model on ``docs``, starting with windows of a sample spread over them by a hash of the text."""
     share = min(1.0, TRAINING_TEXTS / max(1, texts))
     per_text = counts.sum() / max(1, texts) / 24
     rate = min(1.0, TRAINING_WINDOWS / max(1.0, share * texts * per_text))
@@ -134,7 +202,7 @@ def fit(docs: DataFrame, counts: np.ndarray, texts: int, model: bytes) -> Attent
     # Sorted, so that the model does not depend on the order in which tasks end.
     found = sorted(rows.mapInArrow(sample, "window binary").toArrow()["window"].to_pylist())
     pairs = np.frombuffer(b"".join(found), np.int32).reshape(len(found), 2, -1)
-    return train(pairs[:, 0], pairs[:, 1], counts)
+    return train_on_all(docs, train(pairs[:, 0], pairs[:, 1], counts, count_company(docs, counts, model)), model)
 
 
 def score_texts(docs: DataFrame, training: DataFrame, model_file: str) -> DataFrame:
