@@ -186,12 +186,16 @@ class Trainer:
 def train(inputs: np.ndarray, targets: np.ndarray, counts: np.ndarray, company: np.ndarray, epochs: int = 12) -> AttentionModel:
     """Fit a new model to windows of ids; ``targets`` are -1 where a window is padded.
 
-    ``counts`` and ``company`` are those of the whole training corpus.
+    ``counts`` and ``company`` are those of the whole training corpus.  Without
+    a window, every id has its smoothed share of ``counts``.
     """
     rng = np.random.default_rng(5)
     classes, within = id_classes(counts, company)
     d = DIMENSIONS
     shapes = {"ids": (len(counts), d), "places": (WINDOW, d), "query": (d, d), "key": (d, d), "value": (d, d), "out": (d, CLASSES), "bias": (CLASSES,)}
+    if not len(inputs):
+        shares = np.log(np.maximum(1e-9, np.bincount(classes, counts + 1.0, minlength=CLASSES))).astype(np.float32)
+        return AttentionModel({name: np.zeros(shape, np.float32) for name, shape in shapes.items()} | {"bias": shares}, classes, within)
     trainer = Trainer({name: rng.normal(0, 0.2, shape).astype(np.float32) for name, shape in shapes.items()}, classes, 0.01)
     for _ in range(epochs):
         for chosen in np.array_split(rng.permutation(len(inputs)), max(1, len(inputs) // BATCH)):

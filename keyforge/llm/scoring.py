@@ -24,6 +24,7 @@ from sentencepiece import SentencePieceProcessor
 
 from keyforge.llm.attention import (
     OWN_CLASSES,
+    WINDOW,
     AttentionModel,
     Trainer,
     add_company,
@@ -201,7 +202,7 @@ def fit(docs: DataFrame, counts: np.ndarray, texts: int, model: bytes) -> Attent
     rows = docs.select("text").where(rank < int(1_000_000 * share) + 1).distinct()
     # Sorted, so that the model does not depend on the order in which tasks end.
     found = sorted(rows.mapInArrow(sample, "window binary").toArrow()["window"].to_pylist())
-    pairs = np.frombuffer(b"".join(found), np.int32).reshape(len(found), 2, -1)
+    pairs = np.frombuffer(b"".join(found), np.int32).reshape(len(found), 2, WINDOW)
     return train_on_all(docs, train(pairs[:, 0], pairs[:, 1], counts, count_company(docs, counts, model)), model)
 
 
