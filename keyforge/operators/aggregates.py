@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from keyforge.session import bucketed_checkpoint
+from keyforge.session import sorted_checkpoint
 
 
 def rank_within_key(
@@ -28,10 +28,10 @@ def rank_within_key(
     1. the rows are range-partitioned and sorted on ``(key, order)`` -- the one
        full shuffle -- which spreads a large key over many partitions, and
        each row is tagged with its partition id;
-    2. the result is materialised once as a table bucketed by partition id,
-       so that windows and aggregates over ``(partition, key)`` need no
-       further shuffle: every row gets its position and count within its
-       partition's slice of the key;
+    2. the result is materialised once, with one bucket per partition, so that
+       windows and aggregates over ``(partition, key)`` need no further
+       shuffle: every row gets its position and count within its partition's
+       slice of the key;
     3. only keys that span several partitions need offsets from other
        partitions.  Each partition boundary is crossed by at most one key, so
        those keys have at most twice as many slices as there are partitions:
@@ -41,28 +41,22 @@ def rank_within_key(
     ``order`` must make rows of a key unique for positions to be deterministic.
     """
     sort_cols = [F.col(k) for k in key] + list(order)
-    numbered = (
-        df.repartitionByRange(*sort_cols)
-        .sortWithinPartitions(*sort_cols)
-        .withColumn("_pid", F.spark_partition_id())
-        .withColumn("_idx", F.monotonically_increasing_id())
-    )
-    placed = bucketed_checkpoint(numbered, "_pid")
+    placed = sorted_checkpoint(df, sort_cols)
     in_slice = Window.partitionBy("_pid", *key)
     ranked = placed.select(
         "*",
         F.row_number().over(in_slice.orderBy("_idx")).alias("_lpos"),
         F.count(F.lit(1)).over(in_slice).alias("_lc"),
     )
-    slices = placed.groupBy(*key, "_pid").agg(F.count(F.lit(1)).alias("_c"))
+    slices = placed.groupBy(*key, "_pid").agg(F.count(F.lit(1)).alias("_c"), F.min("_idx").alias("_from"))
     spanning_keys = slices.groupBy(*key).agg(F.count(F.lit(1)).alias("_k")).where(F.col("_k") > 1).select(*key)
     # Bounded by the partition count (see above), so broadcasting is safe.
     spanning = slices.join(F.broadcast(spanning_keys), list(key), "left_semi")
-    by_pid = Window.partitionBy(*key).orderBy("_pid")
+    in_order = Window.partitionBy(*key).orderBy("_from")
     offsets = spanning.select(
         *key,
         "_pid",
-        F.coalesce(F.sum("_c").over(by_pid.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_before"),
+        F.coalesce(F.sum("_c").over(in_order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_before"),
         F.sum("_c").over(Window.partitionBy(*key)).alias("_n"),
     )
     return (

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from keyforge.session import reliable_checkpoint
+from keyforge.session import sorted_checkpoint
 
 
 def _as_cols(cols: Sequence[Column | str]) -> list[Column]:
@@ -52,30 +52,17 @@ def with_positions(df: DataFrame, order: Sequence[Column | str], position_col: s
     """Globally sort ``df`` and number its rows 1..n in that order.
 
     ``row_number()`` over an unpartitioned window would pull every row into one
-    task.  Instead: range-partition and sort (a distributed sort), number rows
-    inside each partition, count rows per partition, and add the running count
-    of all earlier partitions.  The sorted data is checkpointed so the counts
-    and the numbering see the same partition assignment.  ``order`` must be a
-    total order for positions to be deterministic.
+    task.  Instead: range-partition and sort (the only shuffle of the rows),
+    number the rows of each range, and add the sizes of all earlier ranges.  The
+    ranges are materialised as buckets and read back in their order, so the
+    result is sorted without another sort.  ``order`` must be a total order for
+    positions to be deterministic.
     """
-    order_cols = _as_cols(order)
-    numbered = (
-        df.repartitionByRange(*order_cols)
-        .sortWithinPartitions(*order_cols)
-        .withColumn("_pid", F.spark_partition_id())
-        .withColumn("_idx", F.monotonically_increasing_id())
-    )
-    numbered = reliable_checkpoint(numbered)
-    sizes = numbered.groupBy("_pid").agg(F.count(F.lit(1)).alias("_c"), F.min("_idx").alias("_first"))
-    # One row per partition: a tiny table, safe to number on one task and broadcast.
-    offsets = sizes.select(
-        "_pid",
-        "_first",
-        F.coalesce(
-            F.sum("_c").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-        ).alias("_before"),
-    )
-    positioned = numbered.join(F.broadcast(offsets), "_pid").withColumn(
-        position_col, (F.col("_before") + F.col("_idx") - F.col("_first") + F.lit(1)).cast("bigint")
-    )
-    return positioned.select(position_col, *df.columns).orderBy(position_col)
+    ranges = sorted_checkpoint(df, _as_cols(order))
+    sizes = ranges.groupBy("_pid").agg(F.count(F.lit(1)).alias("_c"), F.min("_idx").alias("_first"))
+    # One row per range: a tiny table, safe to number on one task and broadcast.
+    earlier = Window.orderBy("_first").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_pid", F.coalesce(F.sum("_c").over(earlier), F.lit(0)).alias("_before"))
+    in_range = F.row_number().over(Window.partitionBy("_pid").orderBy("_idx"))
+    numbered = ranges.withColumn("_at", in_range).join(F.broadcast(offsets), "_pid")
+    return numbered.select((F.col("_before") + F.col("_at")).cast("bigint").alias(position_col), *df.columns)

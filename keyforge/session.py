@@ -11,8 +11,10 @@ without the setting is an error.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def work_dir(spark: SparkSession) -> str:
@@ -52,12 +54,12 @@ def reliable_checkpoint(df: DataFrame) -> DataFrame:
     return spark.read.parquet(path)
 
 
-# Catalog namespace of the intermediate tables written by ``bucketed_checkpoint``.
+# Catalog namespace in which ``bucketed_checkpoint`` writes; its entries are dropped at once.
 WORK_NAMESPACE = "keyforge_work"
 
 
 def bucketed_checkpoint(df: DataFrame, column: str, buckets: int | None = None) -> DataFrame:
-    """Materialise ``df`` as a table bucketed by ``column`` in the shared work folder.
+    """Materialise ``df`` in the shared work folder, bucketed by ``column``.
 
     Like :func:`reliable_checkpoint`, but the planner knows the result is
     hash-partitioned by ``column``: windows and aggregates whose grouping
@@ -65,13 +67,52 @@ def bucketed_checkpoint(df: DataFrame, column: str, buckets: int | None = None)
     value of ``column`` in one input partition are written to one file, so a
     range-partitioned input tagged with its partition id costs one file per
     partition.
+
+    Spark only writes buckets to catalog tables.  The entry is dropped as soon
+    as the result has been resolved; its files stay in the work folder.
     """
     spark = df.sparkSession
     n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {WORK_NAMESPACE}")
     name = f"{WORK_NAMESPACE}.bucketed_{uuid.uuid4().hex}"
     df.write.bucketBy(n, column).option("path", scratch_path(spark, "bucketed")).saveAsTable(name)
-    return spark.table(name)
+    stored = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")
+    return stored
+
+
+def bucket_values(spark: SparkSession, buckets: int) -> list[int]:
+    """For each of ``buckets`` buckets, in order, a whole number that Spark puts there.
+
+    Rows tagged with the value of their partition, rather than with its number,
+    get one bucket per partition; the numbers themselves would be hashed unevenly.
+    """
+    values: dict[int, int] = {}
+    tried = 50 * buckets
+    while len(values) < buckets:
+        numbers = spark.range(0, tried, 1, 1).select(F.col("id").cast("int").alias("value"))
+        bucket = F.pmod(F.hash("value"), F.lit(buckets)).alias("bucket")
+        values = {r["bucket"]: r["value"] for r in numbers.groupBy(bucket).agg(F.min("value").alias("value")).collect()}
+        tried *= 4
+    return [values[b] for b in range(buckets)]
+
+
+def sorted_checkpoint(df: DataFrame, order: Sequence[Column]) -> DataFrame:
+    """Sort ``df`` globally and materialise it with one bucket per sort range.
+
+    Adds ``_pid``, the same for all rows of a range, and ``_idx``, which rises
+    through the whole order.  Windows and aggregates that group by ``_pid`` need no
+    shuffle, and their partitions come in the order of the ranges.
+    """
+    buckets = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    bucket_of = F.array(*[F.lit(v) for v in bucket_values(df.sparkSession, buckets)])
+    numbered = (
+        df.repartitionByRange(buckets, *order)
+        .sortWithinPartitions(*order)
+        .withColumn("_pid", bucket_of[F.spark_partition_id()])
+        .withColumn("_idx", F.monotonically_increasing_id())
+    )
+    return bucketed_checkpoint(numbered, "_pid", buckets)
 
 
 def child_folders(spark: SparkSession, path: str) -> dict[str, str]:

@@ -251,3 +251,14 @@ def test_expand_and_map_rows(spark):
 def test_schema_types_of_counts_are_long(spark):
     got = top_counts(spark.createDataFrame([("a",)], "n string"), "n", "c")
     assert got.schema["c"].dataType == LongType()
+
+
+def test_positions_come_in_order_from_one_shuffle_and_leave_no_table(spark):
+    df = spark.range(5000).select(F.pmod(F.col("id") * 7919, F.lit(997)).alias("v"), F.col("id").alias("k"))
+    got = with_positions(df, [F.col("v"), F.col("k")])
+    rows = [tuple(r) for r in got.collect()]
+    assert rows == [(i + 1, v, k) for i, (v, k) in enumerate(sorted((k * 7919 % 997, k) for k in range(5000)))]
+    # The rows are only read and numbered; the exchange left is that of the range sizes.
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert "rangepartitioning" not in plan and "Window" in plan
+    assert not [t for t in spark.catalog.listTables("keyforge_work") if t.name.startswith("bucketed_")]
