@@ -11,12 +11,15 @@ from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 # Texts turned into Python objects at a time.
 SLICE_ROWS = 256
+# Bytes of text in a part of a batch, unless a single text is longer.
+SLICE_BYTES = 1_000_000
 
 
 def with_text_columns(
@@ -46,6 +49,16 @@ def with_text_columns(
     return kept.mapInArrow(run, schema)
 
 
+def text_slices(batch: pa.RecordBatch, column: str = "text") -> Iterator[pa.RecordBatch]:
+    """Cut a batch into parts of about ``SLICE_BYTES`` bytes of text each; a longer text ends its part."""
+    texts = batch.column(batch.schema.get_field_index(column))
+    sizes = pc.fill_null(pc.binary_length(texts), 0).to_numpy().astype(np.int64)
+    part = np.cumsum(sizes) // SLICE_BYTES
+    starts = [*np.flatnonzero(np.diff(part, prepend=-1)).tolist(), batch.num_rows]
+    for start, end in zip(starts, starts[1:]):
+        yield batch.slice(start, end - start)
+
+
 def byte_view(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of all texts end to end, and the ``n + 1`` offsets that separate them.
 
