@@ -140,6 +140,8 @@ def build_manifest(leaves: DataFrame, group: str, order: Sequence[str]) -> DataF
     has an empty manifest.
     """
     columns = leaves.columns
+    # Sorting reads its input twice; this way the rows behind the leaves are read and hashed once.
+    leaves = reliable_checkpoint(leaves)
     # Groups as text that is never null and keeps their order.
     tree = F.coalesce(F.concat(F.lit("1"), F.col(group).cast("string")), F.lit("0"))
     rows = leaves.select(tree.alias("tree"), F.col("leaf").alias("digest"), F.struct(*columns).alias("row"), *[F.col(o).alias(f"_by{i}") for i, o in enumerate(order)])
