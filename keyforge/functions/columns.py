@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 # in 100-nanosecond ticks, as fixed by RFC 4122.
 UUID_EPOCH_OFFSET_TICKS = 122192928000000000
 
-_V1_UUID_PATTERN = r"^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-1[0-9a-fA-F]{3}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}$"
-_DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
-_INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+_V1_UUID_PATTERN = r"^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-1[0-9a-fA-F]{3}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}\z"
+_DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
+_INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -46,6 +46,19 @@ def is_integer_text(c: Column | str) -> Column:
     return _col(c).rlike(_INTEGER_PATTERN)
 
 
+def iso_day(c: Column | str) -> Column:
+    """The date of a text that is exactly ``YYYY-MM-DD`` and an existing day, else null."""
+    text = _col(c)
+    return F.when(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), text.try_cast("date"))
+
+
+def us_day(c: Column | str) -> Column:
+    """The date of a text that is exactly ``MM/DD/YYYY`` and an existing day, else null."""
+    text = _col(c)
+    iso = F.concat_ws("-", F.substring(text, 7, 4), F.substring(text, 1, 2), F.substring(text, 4, 2))
+    return F.when(text.rlike(r"^[0-9]{2}/[0-9]{2}/[0-9]{4}\z"), iso.try_cast("date"))
+
+
 def fail_when(condition: Column, message: Column) -> Column:
     """A predicate that raises ``message`` for rows where ``condition`` holds.
 

@@ -89,6 +89,27 @@ def keep_listed(df: DataFrame, column: str, values: Iterable[str]) -> DataFrame:
     return df.join(F.broadcast(watch), column, "left_semi")
 
 
+def spread_join(large: DataFrame, small: DataFrame, on: Sequence[str], by: Sequence[str], parts: int = 32) -> DataFrame:
+    """Inner join of ``large`` with its per-key values ``small``, where one key may hold a large share of ``large``.
+
+    A key's rows are dealt to ``parts`` groups by the columns ``by``, and ``small``
+    is repeated for each group, so no task joins a whole key.
+    """
+    dealt = large.withColumn("_part", F.pmod(F.xxhash64(*by), F.lit(parts)).cast("int"))
+    repeated = small.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+    return dealt.join(repeated, [*on, "_part"]).drop("_part")
+
+
+def missing_keys(referring: DataFrame, column: str, known: DataFrame, known_column: str) -> DataFrame:
+    """``(missing_key, n_rows)``: values of ``column`` that ``known_column`` lacks, and how many rows hold them.
+
+    Rows are counted per value before the join, so a frequent value is one row
+    of it.  Null refers to nothing.
+    """
+    counted = referring.where(F.col(column).isNotNull()).groupBy(F.col(column).alias("missing_key")).agg(F.count(F.lit(1)).alias("n_rows"))
+    return counted.join(known.select(F.col(known_column).alias("missing_key")), "missing_key", "left_anti")
+
+
 def cross_product(small: DataFrame, other: DataFrame) -> DataFrame:
     """Every row of ``small`` paired with every row of ``other``.
 

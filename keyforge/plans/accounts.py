@@ -8,7 +8,7 @@ the ledger is split by adaptive skew-join handling.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keyforge.operators.aggregates import value_chunks
@@ -213,6 +213,38 @@ def shared_ip_account_groups(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def last_logins(current: DataFrame, logins: DataFrame) -> DataFrame:
+    """Each transaction with the latest day up to its own on which its account logged in, and the addresses used then.
+
+    Transactions never meet their account's logins.  Both are first reduced to the
+    account's days, which the calendar bounds; one pass over these carries the
+    latest login day forward, and a transaction only looks up its own day.
+    """
+    login_days = logins.groupBy("accno", "date").agg(F.array_sort(F.collect_set("ipaddress")).alias("ipaddresses"))
+    seen = F.struct(F.col("date").alias("login_date"), "ipaddresses").alias("login")
+    of_type = login_days.select(seen).schema["login"].dataType
+    days = login_days.select("accno", "date", seen).unionByName(
+        current.select("accno", "date").distinct().withColumn("login", F.lit(None).cast(of_type))
+    )
+    # Up to the current date, whichever of a day's two rows comes first.
+    so_far = Window.partitionBy("accno").orderBy("date").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    carried = days.select("accno", "date", F.last("login", ignorenulls=True).over(so_far).alias("login"), F.col("login").isNull().alias("asked"))
+    known = carried.where("asked").select("accno", "date", "login")
+    return current.join(known, ["accno", "date"]).select(
+        "accno",
+        "date",
+        "id",
+        "amount",
+        "login.login_date",
+        F.coalesce("login.ipaddresses", F.array().cast("array<string>")).alias("ipaddresses"),
+    )
+
+
+def transaction_last_login(spark: SparkSession, base: str) -> DataFrame:
+    """Each transaction with the addresses its account had most recently logged in from."""
+    return last_logins(ledger(spark, base), read_table(spark, base, "login_ips"))
+
+
 # -- equivalent SQL (DuckDB, input tables as views) ------------------------------
 
 _LOGINS = "(SELECT DISTINCT accno, ipaddress, date FROM login_ips)"
@@ -260,3 +292,10 @@ b AS (SELECT accno, list_sort(list(ipaddress)) AS ipaddresses FROM {_LOGINS} GRO
 SELECT coalesce(a.accno, b.accno) AS accno, coalesce(a.amounts, []) AS amounts,
        coalesce(b.ipaddresses, []) AS ipaddresses
 FROM a FULL OUTER JOIN b ON a.accno = b.accno"""
+
+LAST_LOGIN_SQL = f"""WITH {CURRENT_LEDGER_CTE},
+days AS (SELECT accno, date, list_sort(list(DISTINCT ipaddress)) AS ips FROM login_ips GROUP BY accno, date),
+latest AS (
+    SELECT c.accno, c.date, c.id, c.amount, max(d.date) AS login_date
+    FROM current_ledger c LEFT JOIN days d ON d.accno = c.accno AND d.date <= c.date GROUP BY ALL)
+SELECT l.*, coalesce(d.ips, []) AS ipaddresses FROM latest l LEFT JOIN days d ON d.accno = l.accno AND d.date = l.login_date"""

@@ -14,6 +14,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from keyforge.operators.ranking import top_counts
 from keyforge.plans.common import job_table_name, save_outputs
+from keyforge.session import reliable_checkpoint
 from keyforge.sources.keyed_table import KeyedTable, create_keyed_table, read_keyed, upsert
 from keyforge.sources.landing import (
     DRUG_COLUMNS,
@@ -87,6 +88,34 @@ def drug_role_mix(spark: SparkSession, base: str) -> DataFrame:
     return role_mix(drugs(spark, base))
 
 
+def pair_signals(drug_rows: DataFrame) -> DataFrame:
+    """Pairs of drugs named in the same case, and how much more often than chance that happens.
+
+    Names are made distinct per case before they are paired, so how often a case
+    repeats a drug does not matter.  ``lift`` is the share of all cases that name
+    both, divided by what it would be if the two had nothing to do with each other.
+    """
+    named = reliable_checkpoint(drug_rows.where("drugname <> ''").select("caseid", "drugname").distinct())
+    per_drug = named.groupBy("drugname").agg(F.count(F.lit(1)).alias("n"))
+    pairs = (
+        named.withColumnRenamed("drugname", "drug_a")
+        .join(named.withColumnRenamed("drugname", "drug_b"), "caseid")
+        .where("drug_a < drug_b")
+        .groupBy("drug_a", "drug_b")
+        .agg(F.count(F.lit(1)).alias("n_cases"))
+    )
+    counts = [per_drug.select(F.col("drugname").alias(f"drug_{x}"), F.col("n").alias(f"n_cases_{x}")) for x in "ab"]
+    cases = named.agg(F.count_distinct("caseid")).first()[0]
+    lift = F.col("n_cases") * F.lit(float(cases)) / (F.col("n_cases_a") * F.col("n_cases_b"))
+    joined = pairs.join(counts[0], "drug_a").join(counts[1], "drug_b")
+    return joined.select("drug_a", "drug_b", "n_cases", "n_cases_a", "n_cases_b", lift.alias("lift"))
+
+
+def drug_pair_signals(spark: SparkSession, base: str) -> DataFrame:
+    """Drugs reported together in the same case, and how much more often than by chance."""
+    return pair_signals(drugs(spark, base))
+
+
 # -- equivalent SQL (DuckDB, input tables as views) ------------------------------
 
 DRUG_CTE = keyed_landing_sql(DRUG_PREFIX, DRUG_COLUMNS, DRUG_KEY, {}, 5)
@@ -107,3 +136,13 @@ FROM loaded GROUP BY drugname"""
 DRUGS_LEAST_SQL = f"""WITH {DRUG_CTE}
 SELECT CAST(row_number() OVER (ORDER BY count(*) ASC, drugname) AS INTEGER) AS rank, drugname, count(*) AS eventcount
 FROM loaded GROUP BY drugname ORDER BY rank LIMIT 10"""
+
+PAIR_SIGNALS_SQL = f"""WITH {DRUG_CTE},
+named AS (SELECT DISTINCT caseid, drugname FROM loaded WHERE drugname <> ''),
+counts AS (SELECT drugname, count(*) AS n FROM named GROUP BY drugname),
+pairs AS (
+    SELECT a.drugname AS drug_a, b.drugname AS drug_b, count(*) AS n_cases
+    FROM named a JOIN named b ON a.caseid = b.caseid AND a.drugname < b.drugname GROUP BY ALL)
+SELECT drug_a, drug_b, n_cases, a.n AS n_cases_a, b.n AS n_cases_b,
+       n_cases * (SELECT count(DISTINCT caseid) FROM named) / (a.n * b.n) AS lift
+FROM pairs JOIN counts a ON a.drugname = drug_a JOIN counts b ON b.drugname = drug_b"""

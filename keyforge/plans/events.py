@@ -9,9 +9,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from keyforge.operators.aggregates import frequencies
 from keyforge.operators.dedup import distinct_by
+from keyforge.plans.common import job_table_name
+from keyforge.sources.keyed_table import KeyedTable, create_keyed_table, read_keyed, upsert_positional
 from keyforge.sources.tables import read_table
 
 # Report dimensions in order, with the display name used in labels.
@@ -86,6 +89,52 @@ def event_type_by_date(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def escalations(event_rows: DataFrame) -> DataFrame:
+    """Per day: events, those of type E with the highest impact and urgency, and their share."""
+    counted = distinct_events(event_rows, ["eventdate", "eventtype", "impact", "urgency"]).groupBy("eventdate").agg(
+        F.count(F.lit(1)).alias("n_events"), F.count_if(F.expr("eventtype = 'E' AND impact = 1 AND urgency = 1")).alias("n_escalations")
+    )
+    return counted.withColumn("share", F.col("n_escalations") / F.col("n_events"))
+
+
+def event_escalations(spark: SparkSession, base: str) -> DataFrame:
+    """Urgent errors per day and their share of the day's events."""
+    return escalations(read_table(spark, base, "event_log"))
+
+
+# -- word counts ------------------------------------------------------------
+
+WORD_SCHEMA = StructType([StructField("word", StringType()), StructField("count", IntegerType())])
+
+
+def word_counts(event_rows: DataFrame) -> DataFrame:
+    """Pairs of each word of the events' messages and how often it occurs.
+
+    Only spaces part words; case, digits and punctuation are kept.  Words are
+    counted in each task before they are shuffled, so a frequent one costs no more
+    than a rare one.
+    """
+    words = F.explode(F.array_remove(F.split("message", " "), "")).alias("_1")
+    return distinct_events(event_rows, ["message"]).select(words).groupBy("_1").agg(F.count(F.lit(1)).cast("int").alias("_2"))
+
+
+def save_word_counts(spark: SparkSession, event_rows: DataFrame, name: str) -> KeyedTable:
+    """Save the word counts by position into keyed table ``name`` (created when absent).
+
+    A word's new count replaces its stored one, so running the job again, or on an
+    event log with repeated deliveries, changes nothing.
+    """
+    table = create_keyed_table(spark, name, WORD_SCHEMA, ["word"])
+    upsert_positional(spark, table, word_counts(event_rows), ["word", "count"])
+    return table
+
+
+def event_word_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Count the words of all event messages into a new keyed word table and read it back."""
+    table = save_word_counts(spark, read_table(spark, base, "event_log"), job_table_name(spark, "words"))
+    return read_keyed(spark, table)
+
+
 # -- equivalent SQL (DuckDB, input tables as views) ------------------------------
 
 EVENTS_CTE = """events AS (
@@ -106,3 +155,14 @@ FROM counted ORDER BY d, num NULLS FIRST, value NULLS FIRST"""
 EVENT_TYPE_BY_DATE_SQL = f"""WITH {EVENTS_CTE}
 SELECT eventdate, eventtype, count(*) AS n_events FROM events GROUP BY eventdate, eventtype
 ORDER BY eventdate, eventtype"""
+
+ESCALATIONS_SQL = f"""WITH {EVENTS_CTE},
+counted AS (
+    SELECT eventdate, count(*) AS n_events,
+           count(*) FILTER (WHERE eventtype = 'E' AND impact = 1 AND urgency = 1) AS n_escalations
+    FROM events GROUP BY eventdate)
+SELECT *, n_escalations / n_events AS share FROM counted"""
+
+WORD_COUNTS_SQL = f"""WITH {EVENTS_CTE},
+words AS (SELECT unnest(string_split(message, ' ')) AS word FROM events)
+SELECT word, CAST(count(*) AS INTEGER) AS count FROM words WHERE word <> '' GROUP BY word"""

@@ -9,10 +9,11 @@ text, so branches of a chain that share a name are counted together.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from keyforge.functions.columns import us_day
 from keyforge.operators.ranking import top_counts
 from keyforge.plans.common import job_table_name, save_outputs
 from keyforge.sources.keyed_table import KeyedTable, create_keyed_table, read_keyed, upsert
@@ -136,6 +137,32 @@ def closed_restaurants(spark: SparkSession, base: str) -> DataFrame:
     return rows.select("name", "address").orderBy("name", "address")
 
 
+PASSES = ("Pass", CONDITIONAL_PASS)
+
+
+def recoveries(inspection_rows: DataFrame) -> DataFrame:
+    """Each failed inspection with the first later day on which its license passed.
+
+    A license's inspections are reduced to its days, which the calendar bounds; one
+    pass over them from the last to the first knows the next day with a pass.
+    Rows without an existing day are left out.
+    """
+    dated = inspection_rows.select("license", "inspectionid", "results", us_day("inspectiondate").alias("day")).where("day IS NOT NULL")
+    days = dated.groupBy("license", "day").agg(F.max(F.when(F.col("results").isin(*PASSES), F.col("day"))).alias("passed"))
+    later = Window.partitionBy("license").orderBy(F.col("day").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    found = days.select("license", "day", F.min("passed").over(later).alias("passed_on"))
+    return (
+        dated.where(F.col("results") == FAIL)
+        .join(found, ["license", "day"])
+        .select("license", "inspectionid", F.col("day").alias("failed_on"), "passed_on", F.datediff("passed_on", "day").alias("days_to_pass"))
+    )
+
+
+def failed_inspection_recovery(spark: SparkSession, base: str) -> DataFrame:
+    """For each failed inspection, when the license next passed and how many days that took."""
+    return recoveries(inspections(spark, base))
+
+
 # -- equivalent SQL (DuckDB, input tables as views) ------------------------------
 
 INSPECTION_CTE = keyed_landing_sql(INSPECTION_PREFIX, INSPECTION_COLUMNS, INSPECTION_KEY, {}, 15)
@@ -168,3 +195,14 @@ FROM dated d JOIN latest l ON d.license = l.license GROUP BY d.license"""
 
 CLOSED_RESTAURANTS_SQL = f"""WITH {INSPECTION_CTE}
 SELECT name, address FROM loaded WHERE results = '{OUT_OF_BUSINESS}' AND facilitytype = '{RESTAURANT}' ORDER BY name"""
+
+RECOVERY_SQL = f"""WITH {INSPECTION_CTE},
+dated AS (
+    SELECT license, inspectionid, results,
+           CASE WHEN regexp_full_match(inspectiondate, '[0-9]{{2}}/[0-9]{{2}}/[0-9]{{4}}')
+                THEN try_strptime(inspectiondate, '%m/%d/%Y')::DATE END AS day FROM loaded),
+failed AS (SELECT * FROM dated WHERE results = '{FAIL}' AND day IS NOT NULL)
+SELECT f.license, f.inspectionid, f.day AS failed_on, min(p.day) AS passed_on,
+       CAST(date_diff('day', f.day, min(p.day)) AS INTEGER) AS days_to_pass
+FROM failed f LEFT JOIN dated p ON p.license = f.license AND p.day > f.day AND p.results IN ('Pass', '{CONDITIONAL_PASS}')
+GROUP BY f.license, f.inspectionid, f.day"""

@@ -14,11 +14,13 @@ from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType, TimestampType
 
-from keyforge.functions.columns import double_text, uuid_v1_ticks, uuid_v1_time
+from keyforge.functions.columns import UUID_EPOCH_OFFSET_TICKS, double_text, iso_day, uuid_v1_ticks, uuid_v1_time
 from keyforge.operators.aggregates import halving_weight, rank_within_key
-from keyforge.operators.joins import keep_listed
+from keyforge.operators.joins import keep_listed, spread_join
 from keyforge.operators.ranking import with_positions
+from keyforge.operators.runs import runs_by_gap
 from keyforge.plans.common import job_table_name, save_outputs
+from keyforge.session import reliable_checkpoint
 from keyforge.sources.keyed_table import KeyedTable, create_keyed_table, read_keyed, upsert
 from keyforge.sources.tables import read_table, typed_scan
 
@@ -349,6 +351,68 @@ def daily_active_accounts_approx(spark: SparkSession, base: str, rsd: float = 0.
     )
 
 
+UNUSUAL_FACTOR = 20.0
+
+
+def typical_amounts(current: DataFrame) -> DataFrame:
+    """``(accno, typical_amount)``: the exact median of each account's amounts without sign, nulls and zeros left out.
+
+    Amounts are ranked within their account by a distributed sort and only the
+    middle one or two are kept, so no account is gathered in one task.
+    """
+    sizes = current.where("amount <> 0").select("accno", F.abs("amount").alias("size"))
+    ranked = rank_within_key(sizes, ["accno"], [F.col("size")])
+    middle = F.expr("_pos IN ((_n + 1) DIV 2, _n DIV 2 + 1)")
+    return ranked.where(middle).groupBy("accno").agg(F.avg("size").alias("typical_amount"))
+
+
+def unusual(current: DataFrame, factor: float = UNUSUAL_FACTOR) -> DataFrame:
+    """Transactions of more than ``factor`` times what is typical for their account."""
+    rows = current.where("amount <> 0").select("accno", "date", "id", "amount")
+    judged = spread_join(rows, typical_amounts(current), ["accno"], ["date", "id"])
+    return judged.withColumn("ratio", F.abs("amount") / F.col("typical_amount")).where(F.col("ratio") > factor)
+
+
+def unusual_transactions(spark: SparkSession, base: str) -> DataFrame:
+    """Transactions far larger than is typical for their own account."""
+    return unusual(reliable_checkpoint(ledger(spark, base).select("accno", "date", "id", "amount")))
+
+
+def account_months(current: DataFrame) -> DataFrame:
+    """Per account and calendar month: deposits, withdrawals and net, to the cent; impossible days are one group."""
+    month = F.when(iso_day("date").isNotNull(), F.substring("date", 1, 7)).otherwise("invalid").alias("month")
+    total = lambda amount: F.round(F.coalesce(F.sum(amount), F.lit(0.0)), 2)
+    amount = F.col("amount")
+    return current.groupBy("accno", month).agg(
+        total(F.when(amount > 0, amount)).alias("deposits"),
+        total(F.when(amount < 0, amount)).alias("withdrawals"),
+        total(amount).alias("net"),
+    )
+
+
+def ledger_account_month(spark: SparkSession, base: str) -> DataFrame:
+    """Deposits, withdrawals and net per account and month."""
+    return account_months(ledger(spark, base))
+
+
+RUN_GAP_MINUTES = 30
+
+
+def activity_runs(current: DataFrame, gap_minutes: float = RUN_GAP_MINUTES) -> DataFrame:
+    """Runs of an account's transactions with no more than ``gap_minutes`` from one to the next.
+
+    The time is the one encoded in a transaction's id; rows without it are left out.
+    """
+    timed = current.select("accno", uuid_v1_time("id").alias("at"), F.abs("amount").alias("size")).where("at IS NOT NULL")
+    measures = {"n_transactions": (F.count(F.lit(1)), F.sum), "turnover": (F.coalesce(F.sum("size"), F.lit(0.0)), F.sum)}
+    return runs_by_gap(timed, "accno", "at", F.expr(f"INTERVAL {gap_minutes} MINUTES"), measures)
+
+
+def account_activity_runs(spark: SparkSession, base: str) -> DataFrame:
+    """Runs of transactions in quick succession on one account."""
+    return activity_runs(ledger(spark, base))
+
+
 # -- equivalent SQL ------------------------------------------------------------
 # Plain SQL statements of the same results, written for DuckDB over the input
 # tables registered as views under their own names.  Tests compare each job
@@ -427,3 +491,32 @@ SELECT date, sum(n) AS raw_rows, count(*) AS keys, sum(n) - sum(versions) AS rep
        count(*) FILTER (WHERE versions > 1) AS corrected_keys, sum(late_rows) AS late_rows,
        sum(nulls) AS null_amounts
 FROM per_key GROUP BY date"""
+
+UNUSUAL_SQL = f"""WITH {CURRENT_LEDGER_CTE},
+ranked AS (
+    SELECT accno, abs(amount) AS size, row_number() OVER (PARTITION BY accno ORDER BY abs(amount)) AS pos,
+           count(*) OVER (PARTITION BY accno) AS n
+    FROM current_ledger WHERE amount <> 0),
+typical AS (SELECT accno, avg(size) AS typical_amount FROM ranked WHERE pos IN ((n + 1) // 2, n // 2 + 1) GROUP BY accno)
+SELECT accno, date, id, amount, typical_amount, abs(amount) / typical_amount AS ratio
+FROM current_ledger JOIN typical USING (accno) WHERE abs(amount) / typical_amount > {UNUSUAL_FACTOR}"""
+
+ACCOUNT_MONTH_SQL = f"""WITH {CURRENT_LEDGER_CTE},
+dated AS (
+    SELECT *, CASE WHEN regexp_full_match(date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') AND TRY_CAST(date AS DATE) IS NOT NULL
+                   THEN date[:7] ELSE 'invalid' END AS month FROM current_ledger)
+SELECT accno, month, round(coalesce(sum(amount) FILTER (WHERE amount > 0), 0), 2) AS deposits,
+       round(coalesce(sum(amount) FILTER (WHERE amount < 0), 0), 2) AS withdrawals, round(coalesce(sum(amount), 0), 2) AS net
+FROM dated GROUP BY accno, month"""
+
+_TICKS = "CAST(('0x' || id[16:18] || id[10:13] || id[1:8]) AS BIGINT)"
+ACTIVITY_RUNS_SQL = f"""WITH {CURRENT_LEDGER_CTE},
+timed AS (
+    SELECT accno, amount, make_timestamp(({_TICKS} - {UUID_EPOCH_OFFSET_TICKS}) // 10) AS moment FROM current_ledger
+    WHERE regexp_full_match(id, '[0-9a-fA-F]{{8}}-[0-9a-fA-F]{{4}}-1[0-9a-fA-F]{{3}}-[0-9a-fA-F]{{4}}-[0-9a-fA-F]{{12}}')),
+starts AS (
+    SELECT *, CASE WHEN moment - lag(moment) OVER (PARTITION BY accno ORDER BY moment) <= INTERVAL {RUN_GAP_MINUTES} MINUTE THEN 0 ELSE 1 END AS is_start
+    FROM timed),
+numbered AS (SELECT *, sum(is_start) OVER (PARTITION BY accno ORDER BY moment RANGE UNBOUNDED PRECEDING) AS run FROM starts)
+SELECT accno, min(moment) AS started_at, max(moment) AS ended_at, count(*) AS n_transactions, coalesce(sum(abs(amount)), 0) AS turnover
+FROM numbered GROUP BY accno, run"""

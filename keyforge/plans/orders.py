@@ -7,9 +7,10 @@ text, so ``OR0-10`` precedes ``OR0-2``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from keyforge.functions.columns import iso_day
 from keyforge.operators.joins import cross_product
 from keyforge.operators.ranking import top_k
 from keyforge.plans.common import save_outputs
@@ -122,6 +123,31 @@ def firm_item_cross(spark: SparkSession, base: str) -> DataFrame:
     return firm_items(spark, base)
 
 
+def order_cohorts(order_rows: DataFrame) -> DataFrame:
+    """Per month of customers' first orders: how many of them ordered in each month since.
+
+    Orders are reduced to the months in which a customer ordered before anything
+    else, so a customer with very many orders is a handful of rows.  Dates that
+    are no existing day are left out.
+    """
+    day = iso_day("date")
+    month = (F.year(day) * 12 + F.month(day) - 1).alias("month")
+    active = order_rows.where(day.isNotNull()).select("customerid", month).distinct()
+    since = active.withColumn("first", F.min("month").over(Window.partitionBy("customerid")))
+    counted = since.groupBy("first", (F.col("month") - F.col("first")).alias("months_after")).agg(F.count(F.lit(1)).alias("n_active"))
+    # At most one row per pair of months.
+    size = F.max(F.when(F.col("months_after") == 0, F.col("n_active"))).over(Window.partitionBy("first"))
+    first = F.format_string("%04d-%02d", F.floor(F.col("first") / 12), F.col("first") % 12 + 1)
+    return counted.select(
+        first.alias("cohort_month"), "months_after", size.alias("n_customers"), "n_active", (F.col("n_active") / size).alias("share")
+    )
+
+
+def buyer_order_cohorts(spark: SparkSession, base: str) -> DataFrame:
+    """Customer retention by month of the first order."""
+    return order_cohorts(read_table(spark, base, "purchase_orders"))
+
+
 def order_quantity_total(spark: SparkSession, base: str) -> DataFrame:
     """Number of distinct lines and their total quantity as a double."""
     return lines(spark, base).agg(
@@ -221,3 +247,13 @@ NULLABLE_READ_SQL = f"""SELECT orderno, itemno, quantity, quantity IS NOT NULL A
 
 WIDEN_NUMBERS_SQL = f"""SELECT orderno, itemno, quantity, CAST(quantity AS BIGINT) AS quantity_long,
        CAST(quantity AS DECIMAL(38, 0)) AS quantity_big FROM {_LINES}"""
+
+ORDER_COHORTS_SQL = """WITH dated AS (
+    SELECT customerid, CASE WHEN regexp_full_match(date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN TRY_CAST(date AS DATE) END AS day
+    FROM purchase_orders),
+active AS (SELECT DISTINCT customerid, date_trunc('month', day) AS month FROM dated WHERE day IS NOT NULL),
+firsts AS (SELECT customerid, min(month) AS first FROM active GROUP BY customerid),
+sizes AS (SELECT first, count(*) AS n_customers FROM firsts GROUP BY first)
+SELECT strftime(f.first, '%Y-%m') AS cohort_month, CAST(date_diff('month', f.first, a.month) AS INTEGER) AS months_after,
+       any_value(s.n_customers) AS n_customers, count(*) AS n_active, count(*) / any_value(s.n_customers) AS share
+FROM active a JOIN firsts f USING (customerid) JOIN sizes s ON s.first = f.first GROUP BY f.first, a.month"""

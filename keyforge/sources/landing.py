@@ -123,17 +123,39 @@ def _where_line(path_col: str = "path", line_col: str = "line_no"):
     return F.concat(F.lit(" at "), F.col(path_col), F.lit(":"), F.col(line_col).cast("string"))
 
 
+# Each feed's path prefix and the fewest fields its loader can use.
+FEEDS = {"trade": (TRADE_PREFIX, 7), "drug": (DRUG_PREFIX, 5), "inspections": (INSPECTION_PREFIX, 15)}
+SHORT, NOT_A_NUMBER, UNKNOWN_FEED = "short", "not a number", "unknown feed"
+
+
+def line_feed(path: Column | str) -> Column:
+    """The feed that a landed file belongs to, by its path; null for none."""
+    at = F.col(path) if isinstance(path, str) else path
+    return F.coalesce(*[F.when(at.startswith(prefix), F.lit(feed)) for feed, (prefix, _) in FEEDS.items()])
+
+
+def line_fault(feed: str, fields: Column) -> Column:
+    """Why the loader of ``feed`` cannot use a line with these fields; null when it can."""
+    fault = F.when(F.size(fields) < FEEDS[feed][1], F.lit(SHORT))
+    if feed != "trade":
+        return fault
+    prices = is_decimal_text(fields[2]) & is_decimal_text(fields[3]) & is_decimal_text(fields[4]) & is_decimal_text(fields[5])
+    volume = is_integer_text(fields[6]) & fields[6].try_cast("bigint").isNotNull()
+    return fault.when(~(prices & volume), F.lit(NOT_A_NUMBER))
+
+
+def _usable(lines: DataFrame, feed: str) -> DataFrame:
+    """The lines of a feed with their fields; a line that its loader cannot use fails the job."""
+    fault = line_fault(feed, F.col("fields"))
+    short = F.lit(f"{feed} line with fewer than {FEEDS[feed][1]} fields")
+    message = F.concat(F.when(fault == SHORT, short).otherwise(F.lit(f"{feed} line with a non-numeric price or volume")), _where_line())
+    return landed(lines, FEEDS[feed][0]).where(fail_when(fault.isNotNull(), message))
+
+
 def parse_trades(lines: DataFrame) -> DataFrame:
     """Trade lines as typed rows, before key resolution; a malformed line fails the job."""
-    t = landed(lines, TRADE_PREFIX)
     f = F.col("fields")
-    short = F.size(f) < 7
-    numeric_ok = is_decimal_text(f[2]) & is_decimal_text(f[3]) & is_decimal_text(f[4]) & is_decimal_text(f[5]) & is_integer_text(f[6])
-    checked = t.where(fail_when(short, F.concat(F.lit("trade line with fewer than 7 fields"), _where_line())))
-    checked = checked.where(
-        fail_when(~numeric_ok, F.concat(F.lit("trade line with a non-numeric price or volume"), _where_line()))
-    )
-    return checked.select(
+    return _usable(lines, "trade").select(
         "path",
         "line_no",
         f[0].alias("tickersymbol"),
@@ -147,20 +169,16 @@ def parse_trades(lines: DataFrame) -> DataFrame:
 
 
 def parse_drugs(lines: DataFrame) -> DataFrame:
-    """Drug-event lines with at least five fields, as text rows, before key resolution."""
-    d = landed(lines, DRUG_PREFIX).where(F.size("fields") >= 5)
+    """Drug-event lines as text rows, before key resolution; unusable lines are skipped."""
     f = F.col("fields")
+    d = landed(lines, DRUG_PREFIX).where(line_fault("drug", f).isNull())
     return d.select("path", "line_no", *[f[i].alias(c) for i, c in enumerate(DRUG_COLUMNS)])
 
 
 def parse_inspections(lines: DataFrame) -> DataFrame:
     """Inspection lines as 15 text columns, before key resolution; a short line fails the job."""
-    i = landed(lines, INSPECTION_PREFIX)
     f = F.col("fields")
-    checked = i.where(
-        fail_when(F.size(f) < 15, F.concat(F.lit("inspection line with fewer than 15 fields"), _where_line()))
-    )
-    return checked.select("path", "line_no", *[f[n].alias(c) for n, c in enumerate(INSPECTION_COLUMNS)])
+    return _usable(lines, "inspections").select("path", "line_no", *[f[n].alias(c) for n, c in enumerate(INSPECTION_COLUMNS)])
 
 
 # Names under which a loaded row keeps the position of the line it came from.
