@@ -9,20 +9,27 @@ distribution over all ids at a cost that does not depend on their number.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 
 WINDOW = 32
 # Positions of a window that are only context for the next ones, except in a text's first window.
-OVERLAP = 8
-DIMENSIONS = 16
-CLASSES = 96
-OWN_CLASSES = 48
-# Windows worked on at a time.
-BATCH = 256
-
-_FUTURE = np.where(np.tri(WINDOW, dtype=bool), 0, -1e9).astype(np.float32)
+OVERLAP = 4
+DIMENSIONS = 8
+CLASSES = 64
+OWN_CLASSES = 32
+# What may stand beside an id in a word: a frequent id, a rare one, or the word's end.
+RARE, EDGE = OWN_CLASSES, OWN_CLASSES + 1
+NEIGHBOURS = OWN_CLASSES + 2
+# Windows worked on at a time; what is computed for them stays in the processor's cache.
+BATCH = 128
+# Logits are held within this distance of 0, so their exponentials need no further care.
+LIMIT = 60
+
+_PAST = np.tri(WINDOW, dtype=np.float32)
+_ONES = np.ones(max(WINDOW, CLASSES), np.float32)
 
 
 @dataclass(frozen=True)
@@ -35,47 +42,40 @@ class AttentionModel:
 
 
 def frequent_ids(counts: np.ndarray) -> np.ndarray:
-    """The own class of each frequent id, -1 for the others."""
-    classes = np.full(len(counts), -1)
+    """The own class of each frequent id, ``RARE`` for the others."""
+    classes = np.full(len(counts), RARE)
     classes[np.argsort(-counts, kind="stable")[:OWN_CLASSES]] = np.arange(min(OWN_CLASSES, len(counts)))
     return classes
 
 
-def add_company(company: np.ndarray, own: np.ndarray, inputs: np.ndarray, targets: np.ndarray) -> None:
-    """Count in ``company`` which ids the rare ones of some windows stand with.
+def neighbour_places(own: np.ndarray, ids: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """What stands before and after each id of some words, as places in a table of ``2 * NEIGHBOURS`` columns per id.
 
-    It has a row per id: how often each frequent id is in the same window, then
-    how often each is right before, with a place for rare ones ahead of them.
+    The words' ids stand end to end in ``ids``; ``own`` is from :func:`frequent_ids`.
     """
-    real = targets >= 0
-    window = np.nonzero(real)[0]
-    ids, before = targets[real], own[inputs[real]]
-    mine = own[ids]
-    around = np.bincount(window[mine >= 0] * OWN_CLASSES + mine[mine >= 0], minlength=len(targets) * OWN_CLASSES).reshape(-1, OWN_CLASSES)
-    rare = np.flatnonzero(mine < 0)
-    rare = rare[np.argsort(ids[rare], kind="stable")]
-    if len(rare):
-        used, first = np.unique(ids[rare], return_index=True)
-        company[used, :OWN_CLASSES] += np.add.reduceat(around[window[rare]], first, axis=0)
-        np.add.at(company, (ids[rare], OWN_CLASSES + 1 + before[rare]), 1)
+    kind = own[ids]
+    ends = np.cumsum(lengths)
+    before, after = np.concatenate([[EDGE], kind[:-1]]), np.concatenate([kind[1:], [EDGE]])
+    before[ends[:-1]], after[ends - 1] = EDGE, EDGE
+    return np.stack([ids * 2 * NEIGHBOURS + before, ids * 2 * NEIGHBOURS + NEIGHBOURS + after])
 
 
 def id_classes(counts: np.ndarray, company: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Class of each id, and its log-probability within the class.
 
-    ``counts`` are the ids' counts in the training corpus.  Rare ids are grouped
-    by the company they keep in it, as counted by :func:`add_company`.
+    ``counts`` are the ids' counts in the training corpus.  Rare ids are grouped by
+    the company they keep in its words, counted at :func:`neighbour_places`.
     """
     classes = frequent_ids(counts)
-    weight = company[:, OWN_CLASSES:].sum(axis=1)
+    weight = np.where(classes == RARE, company.sum(axis=1), 0)
     rare = np.flatnonzero(weight)
     weight = weight[rare].astype(float)
-    parts = company[rare, :OWN_CLASSES], company[rare, OWN_CLASSES:]
+    parts = company[rare, :NEIGHBOURS], company[rare, NEIGHBOURS:]
     profile = np.concatenate([np.sqrt(p / np.maximum(1, p.sum(axis=1, keepdims=True))) for p in parts], axis=1)
     # Spherical k-means, started from the most frequent of them.
     groups = CLASSES - OWN_CLASSES
     centres = profile[np.argsort(-weight, kind="stable")[:groups]]
-    classes[classes < 0] = CLASSES - 1
+    classes[classes == RARE] = CLASSES - 1
     for _ in range(12 if len(centres) == groups else 0):
         nearest = np.argmax(profile @ centres.T, axis=1)
         sums = np.stack([np.bincount(nearest, weight * profile[:, k], minlength=groups) for k in range(profile.shape[1])], axis=1)
@@ -86,7 +86,7 @@ def id_classes(counts: np.ndarray, company: np.ndarray) -> tuple[np.ndarray, np.
     return classes, np.log((counts + 1.0) / totals[classes])
 
 
-def text_windows(ids: np.ndarray, offsets: np.ndarray, first: int):
+def text_windows(ids: np.ndarray, offsets: np.ndarray, first: int, overlap: int = OVERLAP) -> Iterator[tuple[np.ndarray, ...]]:
     """Batches of overlapping windows over texts whose ids stand end to end.
 
     Text ``i`` has ``ids[offsets[i]:offsets[i + 1]]``; ``first`` is the id seen
@@ -94,44 +94,49 @@ def text_windows(ids: np.ndarray, offsets: np.ndarray, first: int):
     window's text, and for its positions the id before, the id itself and
     whether it is scored there.  Every id is scored in exactly one window.
     """
-    stride = WINDOW - OVERLAP
+    stride = WINDOW - overlap
     lengths = np.diff(offsets)
     number = np.where(lengths > 0, 1 + np.maximum(0, lengths - WINDOW + stride - 1) // stride, 0)
     text = np.repeat(np.arange(len(lengths)), number)
     start = (np.arange(len(text)) - np.repeat(np.cumsum(number) - number, number)) * stride
     before = np.concatenate([[first], ids[:-1]])
     before[offsets[:-1][lengths > 0]] = first
+    # A window may reach beyond the last text; what it finds there is blanked like the next text's ids.
+    ids, before = np.concatenate([ids, np.zeros(WINDOW, ids.dtype)]), np.concatenate([before, np.zeros(WINDOW, ids.dtype)])
     place = np.arange(WINDOW)
     for at in range(0, len(text), BATCH):
-        owner, begin = text[at : at + BATCH], start[at : at + BATCH, None]
-        real = begin + place < lengths[owner, None]
-        position = np.where(real, offsets[owner, None] + begin + place, 0)
-        scored = real & ((begin == 0) | (place >= OVERLAP))
+        owner, begin = text[at : at + BATCH], start[at : at + BATCH]
+        position = (offsets[owner] + begin)[:, None] + place
+        real = place < (lengths[owner] - begin)[:, None]
+        scored = real & ((begin == 0)[:, None] | (place >= overlap))
         yield owner, np.where(real, before[position], first), np.where(real, ids[position], -1), scored
 
 
 def _attend(weights: dict[str, np.ndarray], inputs: np.ndarray) -> tuple[np.ndarray, ...]:
     """States of a batch of windows, and what the gradients need."""
     x = weights["ids"][inputs] + weights["places"]
-    query, key, value = x @ weights["query"], x @ weights["key"], x @ weights["value"]
-    # Keys before queries: numpy reduces over any axis but the last several times faster.
-    scores = key @ np.ascontiguousarray(query.transpose(0, 2, 1)) + _FUTURE.T
-    scores -= scores.max(axis=1, keepdims=True)
-    np.exp(scores, out=scores)
-    scores /= scores.sum(axis=1, keepdims=True)
-    seen = np.ascontiguousarray(value.transpose(0, 2, 1)) @ scores
-    return x + seen.transpose(0, 2, 1), x, query, key, value, scores.transpose(0, 2, 1)
+    mixed = x.reshape(-1, DIMENSIONS) @ weights["mix"]
+    query, key, value = mixed.reshape(*inputs.shape, 3, DIMENSIONS).transpose(2, 0, 1, 3)
+    focus = query @ key.transpose(0, 2, 1)
+    np.exp(np.clip(focus, -LIMIT, LIMIT, out=focus), out=focus)
+    focus *= _PAST
+    focus *= (1 / (focus @ _ONES[:WINDOW]))[..., None]
+    return x + focus @ value, x, query, key, value, focus
+
+
+def _logits(weights: dict[str, np.ndarray], states: np.ndarray) -> np.ndarray:
+    logits = states @ weights["out"]
+    logits += weights["bias"]
+    return np.clip(logits, -LIMIT, LIMIT, out=logits)
 
 
 def log_probabilities(model: AttentionModel, inputs: np.ndarray, targets: np.ndarray, scored: np.ndarray) -> np.ndarray:
     """Natural log-probability of the ``targets`` at the ``scored`` positions of a batch of windows, in order."""
-    states = _attend(model.weights, inputs)[0][scored]
     ids = targets[scored]
-    logits = model.weights["out"].T @ states.T + model.weights["bias"][:, None]
-    logits -= logits.max(axis=0)
-    chosen = logits[model.classes[ids], np.arange(len(ids))]
+    logits = _logits(model.weights, _attend(model.weights, inputs)[0][scored])
+    chosen = logits[np.arange(len(ids)), model.classes[ids]]
     np.exp(logits, out=logits)
-    return chosen - np.log(logits.sum(axis=0)) + model.within[ids]
+    return chosen - np.log(logits @ _ONES[:CLASSES]) + model.within[ids]
 
 
 def text_scores(model: AttentionModel, ids: np.ndarray, offsets: np.ndarray, first: int) -> np.ndarray:
@@ -155,26 +160,27 @@ class Trainer:
         """Follow the gradient of one batch of windows; ``wanted`` is -1 where a window is padded."""
         self.steps += 1
         states, x, query, key, value, focus = _attend(self.weights, ids)
-        logits = states @ self.weights["out"] + self.weights["bias"]
-        odds = np.exp(logits - logits.max(axis=-1, keepdims=True))
-        error = odds / odds.sum(axis=-1, keepdims=True)
+        states, x_flat, wanted = states.reshape(-1, DIMENSIONS), x.reshape(-1, DIMENSIONS), wanted.ravel()
         real = wanted >= 0
-        rows, places = np.nonzero(real)
-        error[rows, places, self.classes[wanted[real]]] -= 1
-        error = (error * (real[..., None] / max(1, real.sum()))).astype(np.float32)
-        flat = lambda a: a.reshape(-1, a.shape[-1])
-        slope = {"out": flat(states).T @ flat(error), "bias": flat(error).sum(axis=0)}
-        to_state = error @ self.weights["out"].T
-        to_value = focus.transpose(0, 2, 1) @ to_state
-        to_focus = to_state @ value.transpose(0, 2, 1)
-        to_score = focus * (to_focus - (to_focus * focus).sum(axis=-1, keepdims=True))
-        to_query, to_key = to_score @ key, to_score.transpose(0, 2, 1) @ query
-        to_x = to_state + to_query @ self.weights["query"].T + to_key @ self.weights["key"].T + to_value @ self.weights["value"].T
-        slope |= {name: flat(x).T @ flat(to) for name, to in (("query", to_query), ("key", to_key), ("value", to_value))}
-        slope["places"] = to_x.sum(axis=0)
-        used, at = np.unique(ids, return_inverse=True)
-        at = at.ravel()
-        slope["ids"] = np.stack([np.bincount(at, flat(to_x)[:, k], minlength=len(used)) for k in range(DIMENSIONS)], axis=1).astype(np.float32)
+        error = _logits(self.weights, states)
+        np.exp(error, out=error)
+        share = (real / max(1, real.sum())).astype(np.float32)
+        error *= (share / (error @ _ONES[:CLASSES]))[:, None]
+        error[np.arange(len(wanted)), self.classes[wanted]] -= share
+        to_state = (error @ self.weights["out"].T).reshape(x.shape)
+        to_score = to_state @ value.transpose(0, 2, 1)
+        to_score *= focus
+        to_score -= focus * (to_score @ _ONES[:WINDOW])[..., None]
+        to_mixed = [to_score @ key, to_score.transpose(0, 2, 1) @ query, focus.transpose(0, 2, 1) @ to_state]
+        to_mixed = np.concatenate(to_mixed, axis=-1).reshape(-1, 3 * DIMENSIONS)
+        to_x = to_state.reshape(-1, DIMENSIONS) + to_mixed @ self.weights["mix"].T
+        slope = {"out": states.T @ error, "bias": error.sum(axis=0), "mix": x_flat.T @ to_mixed, "places": to_x.reshape(x.shape).sum(axis=0)}
+        # Sixteen bits are sorted several times faster.
+        read = ids.ravel().astype(np.uint16 if len(self.classes) <= 1 << 16 else np.int64)
+        order = np.argsort(read, kind="stable")
+        starts = np.flatnonzero(np.diff(read[order].astype(np.int64), prepend=-1))
+        used = read[order[starts]]
+        slope["ids"] = np.add.reduceat(to_x[order], starts, axis=0)
         for name, change in slope.items():
             part = used if name == "ids" else slice(None)
             self.mean[name][part] = 0.9 * self.mean[name][part] + 0.1 * change
@@ -183,7 +189,7 @@ class Trainer:
             self.weights[name][part] -= pace * self.mean[name][part] / (np.sqrt(self.square[name][part]) + 1e-8)
 
 
-def train(inputs: np.ndarray, targets: np.ndarray, counts: np.ndarray, company: np.ndarray, epochs: int = 12) -> AttentionModel:
+def train(inputs: np.ndarray, targets: np.ndarray, counts: np.ndarray, company: np.ndarray, epochs: int = 6) -> AttentionModel:
     """Fit a new model to windows of ids; ``targets`` are -1 where a window is padded.
 
     ``counts`` and ``company`` are those of the whole training corpus.  Without
@@ -192,7 +198,7 @@ def train(inputs: np.ndarray, targets: np.ndarray, counts: np.ndarray, company:
     rng = np.random.default_rng(5)
     classes, within = id_classes(counts, company)
     d = DIMENSIONS
-    shapes = {"ids": (len(counts), d), "places": (WINDOW, d), "query": (d, d), "key": (d, d), "value": (d, d), "out": (d, CLASSES), "bias": (CLASSES,)}
+    shapes = {"ids": (len(counts), d), "places": (WINDOW, d), "mix": (d, 3 * d), "out": (d, CLASSES), "bias": (CLASSES,)}
     if not len(inputs):
         shares = np.log(np.maximum(1e-9, np.bincount(classes, counts + 1.0, minlength=CLASSES))).astype(np.float32)
         return AttentionModel({name: np.zeros(shape, np.float32) for name, shape in shapes.items()} | {"bias": shares}, classes, within)

@@ -7,8 +7,8 @@ joined to the documents that hold them, where no word is frequent any more.
 
 The model proper is a causal self-attention model over subword ids
 (:mod:`keyforge.llm.attention`).  It learns from all training documents: a
-bounded sample of windows gives its first weights, then every task trains a copy
-on all windows of its documents, and the copies are averaged.
+bounded sample of windows gives its first weights, then copies of it are trained on
+all ids of groups of documents, and the copies are averaged.
 """
 
 from __future__ import annotations
@@ -23,21 +23,21 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from keyforge.llm.attention import (
-    OWN_CLASSES,
+    NEIGHBOURS,
     WINDOW,
     AttentionModel,
     Trainer,
-    add_company,
     averaged,
     frequent_ids,
+    neighbour_places,
     pack_weights,
     text_scores,
     text_windows,
     train,
 )
 from keyforge.llm.pieces import default_model
-from keyforge.llm.texts import SLICE_ROWS, split_remainder, with_text_columns
-from keyforge.session import reliable_checkpoint
+from keyforge.llm.texts import SLICE_ROWS, split_remainder, text_slices, with_text_columns
+from keyforge.session import bucket_values, reliable_checkpoint
 from keyforge.sources.tables import read_table
 
 FOLDS, HELD_OUT_FOLD = 7, 2
@@ -47,6 +47,8 @@ TRAINING_TEXTS = 3_000
 TRAINING_WINDOWS = 25_000
 # Step size when the first weights are trained further on all documents.
 PACE = 0.002
+# Ids that one copy of the model is trained on.
+GROUP_IDS = 8_000_000
 # Numbers in a row when vectors are summed over tasks.
 SUMMED = 16
 # Distinct words counted, or remembered with their ids, at a time in a task.
@@ -104,83 +106,95 @@ class WordIds:
         return np.frombuffer(b"".join(coded), np.int32), np.cumsum([0, *[len(c) // 4 for c in coded]])
 
 
-def count_ids(words: DataFrame, texts: int, model: bytes) -> np.ndarray:
-    """How often each id occurs in the corpus that ``words`` (``word, n``) was counted from."""
+def count_ids(words: DataFrame, texts: int, model: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """How often each id occurs in the corpus that ``words`` (``word, n``) was counted from, and what stands beside it.
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = WordIds(model)
-        total = np.zeros(coder.library.get_piece_size(), np.int64)
-        for batch in batches:
-            encoded = coder.library.encode([w.decode() for w in batch.column(0).to_pylist()], num_threads=1)
-            if encoded:
-                lengths = [len(ids) for ids in encoded]
-                amounts = np.repeat(batch.column(1).to_numpy(), lengths)
-                total += np.bincount(np.concatenate(encoded).astype(np.int64), amounts, minlength=len(total)).astype(np.int64)
-        used = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], names=["id", "n"])
-
-    # One row per id of the vocabulary at most.
-    found = words.mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).toArrow()
+    The second array has a row per id, as :func:`keyforge.llm.attention.id_classes` takes it.
+    """
     coder = WordIds(model)
-    counts = np.zeros(coder.library.get_piece_size())
-    counts[found["id"].to_numpy()] = found["n"].to_numpy()
+    size = coder.library.get_piece_size()
+
+    def total(places: Callable[[np.ndarray, np.ndarray], np.ndarray], cells: int) -> np.ndarray:
+        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            coder, seen = WordIds(model), np.zeros(cells, np.int64)
+            for batch in batches:
+                encoded = [ids for ids in coder.library.encode([w.decode() for w in batch.column(0).to_pylist()], num_threads=1)]
+                lengths = np.array([len(ids) for ids in encoded], np.int64)
+                amounts = np.repeat(batch.column(1).to_numpy(), lengths)
+                if len(amounts):
+                    for at in np.atleast_2d(places(np.concatenate(encoded).astype(np.int64), lengths[lengths > 0])):
+                        np.add.at(seen, at, amounts)
+            used = np.flatnonzero(seen)
+            yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(seen[used])], names=["at", "n"])
+
+        # One row per cell at most.
+        found = words.mapInArrow(count, "at long, n long").groupBy("at").agg(F.sum("n").alias("n")).toArrow()
+        counts = np.zeros(cells, np.int64)
+        counts[found["at"].to_numpy()] = found["n"].to_numpy()
+        return counts
+
+    counts = total(lambda ids, _: ids, size).astype(float)
     counts[coder.end] += texts
-    return counts
+    own = frequent_ids(counts)
+    company = total(lambda ids, lengths: neighbour_places(own, ids, lengths), size * 2 * NEIGHBOURS)
+    return counts, company.reshape(size, -1)
+
 
+def train_on_all(docs: DataFrame, start: AttentionModel, ids: float, model: bytes) -> AttentionModel:
+    """Train ``start`` further on every id of ``docs``, of which there are about ``ids``.
+
+    Texts are dealt to groups by a hash, a copy of the model is trained on each
+    group in the order of the hashes, and the copies are averaged.  Neither the
+    groups nor their order depend on how the table is stored.
+    """
+    spark = docs.sparkSession
+    shared = spark.sparkContext.broadcast((start.weights, start.classes))
+    groups = 1 + int(ids // GROUP_IDS)
+    # Repeated texts are told apart by their ids, or all copies would be in one group.
+    rank = F.xxhash64("doc_id", "text").alias("rank")
+    # One partition per group.
+    group = F.array(*[F.lit(v) for v in bucket_values(spark, groups)])[F.pmod("rank", F.lit(groups)).cast("int")].alias("group")
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        coder = WordIds(model)
+        for part in (part for batch in batches for part in text_slices(batch)):
+            ids, offsets = coder.encode([text_tokens(t) for t in part.column(1).to_pylist()])
+            coded = [ids[a:b].astype(np.int32).tobytes() for a, b in zip(offsets, offsets[1:])]
+            yield pa.RecordBatch.from_arrays([part.column(0), pa.array(coded, pa.binary())], names=["rank", "ids"])
 
-def sum_over_tasks(texts: DataFrame, compute: Callable[[Iterator[pa.Array]], np.ndarray], size: int) -> np.ndarray:
-    """Sum of the vectors of ``size`` numbers that ``compute`` makes of the slices of texts of each task."""
     names = [f"v{k}" for k in range(SUMMED)]
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        slices = (b.column(0).slice(at, SLICE_ROWS) for b in batches for at in range(0, b.num_rows, SLICE_ROWS))
-        rows = np.pad(compute(slices), (0, -size % SUMMED)).reshape(-1, SUMMED).astype(np.float64)
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        weights, classes = shared.value
+        trainer = Trainer({name: w.copy() for name, w in weights.items()}, classes, PACE)
+        first, seen, windows = WordIds(model).first, np.zeros(len(classes)), 0
+        for texts in (batch.column(0).slice(at, SLICE_ROWS) for batch in batches for at in range(0, batch.num_rows, SLICE_ROWS)):
+            coded = texts.to_pylist()
+            ids = np.frombuffer(b"".join(coded), np.int32)
+            for _, inputs, targets, _ in text_windows(ids, np.cumsum([0, *[len(c) // 4 for c in coded]]), first, overlap=0):
+                trainer.step(inputs, targets)
+                seen += np.bincount(inputs.ravel(), minlength=len(seen))
+                windows += len(inputs)
+        packed = pack_weights(trainer.weights, seen, windows)
+        rows = np.pad(packed, (0, -len(packed) % SUMMED)).reshape(-1, SUMMED)
         used = np.flatnonzero(rows.any(axis=1))
         for at in range(0, len(used), 10_000):
             part = used[at : at + 10_000]
             yield pa.RecordBatch.from_arrays([pa.array(part), *map(pa.array, np.ascontiguousarray(rows[part].T))], names=["at", *names])
 
-    parts = texts.mapInArrow(run, ", ".join(["at long", *[f"{n} double" for n in names]]))
+    coded = docs.select(rank, "text").mapInArrow(encode, "rank long, ids binary")
+    dealt = coded.select("rank", group, "ids").repartition(groups, "group").sortWithinPartitions("rank", "ids").select("ids")
+    parts = dealt.mapInArrow(learn, ", ".join(["at long", *[f"{n} double" for n in names]]))
+    # One row per SUMMED weights.
     found = parts.groupBy("at").agg(*[F.sum(n).alias(n) for n in names]).toArrow()
+    size = len(pack_weights(start.weights, np.zeros(len(start.classes)), 0))
     total = np.zeros((-(-size // SUMMED), SUMMED))
     total[found["at"].to_numpy()] = np.stack([found[n].to_numpy() for n in names], axis=1)
-    return total.ravel()[:size]
-
-
-def count_company(docs: DataFrame, counts: np.ndarray, model: bytes) -> np.ndarray:
-    """Which ids the rare ones stand with in all texts, as in :func:`keyforge.llm.attention.add_company`."""
-    own, shape = frequent_ids(counts), (len(counts), 2 * OWN_CLASSES + 1)
-
-    def count(slices: Iterator[pa.Array]) -> np.ndarray:
-        coder, company = WordIds(model), np.zeros(shape, np.int64)
-        for texts in slices:
-            for _, inputs, targets, _ in text_windows(*coder.encode([text_tokens(t) for t in texts.to_pylist()]), coder.first):
-                add_company(company, own, inputs, targets)
-        return company.ravel()
-
-    return sum_over_tasks(docs.select("text"), count, shape[0] * shape[1]).reshape(shape)
-
-
-def train_on_all(docs: DataFrame, start: AttentionModel, model: bytes) -> AttentionModel:
-    """Train ``start`` further on every window of ``docs``: a copy in each task, then their average."""
-    shared = docs.sparkSession.sparkContext.broadcast((start.weights, start.classes))
-
-    def learn(slices: Iterator[pa.Array]) -> np.ndarray:
-        weights, classes = shared.value
-        trainer = Trainer({name: w.copy() for name, w in weights.items()}, classes, PACE)
-        coder, seen, windows = WordIds(model), np.zeros(len(classes)), 0
-        for texts in slices:
-            for _, inputs, targets, _ in text_windows(*coder.encode([text_tokens(t) for t in texts.to_pylist()]), coder.first):
-                trainer.step(inputs, targets)
-                seen += np.bincount(inputs.ravel(), minlength=len(seen))
-                windows += len(inputs)
-        return pack_weights(trainer.weights, seen, windows)
-
-    total = sum_over_tasks(docs.select("text"), learn, len(pack_weights(start.weights, np.zeros(len(start.classes)), 0)))
+    total = total.ravel()[:size]
     return averaged(start, total) if total[-1] else start
 
 
-def fit(docs: DataFrame, counts: np.ndarray, texts: int, model: bytes) -> AttentionModel:
+def fit(docs: DataFrame, counts: np.ndarray, company: np.ndarray, texts: int, model: bytes) -> AttentionModel:
     """Train the attention model on ``docs``, starting with windows of a sample spread over them by a hash of the text."""
     share = min(1.0, TRAINING_TEXTS / max(1, texts))
     per_text = counts.sum() / max(1, texts) / 24
@@ -203,7 +217,7 @@ def fit(docs: DataFrame, counts: np.ndarray, texts: int, model: bytes) -> Attent
     # Sorted, so that the model does not depend on the order in which tasks end.
     found = sorted(rows.mapInArrow(sample, "window binary").toArrow()["window"].to_pylist())
     pairs = np.frombuffer(b"".join(found), np.int32).reshape(len(found), 2, WINDOW)
-    return train_on_all(docs, train(pairs[:, 0], pairs[:, 1], counts, count_company(docs, counts, model)), model)
+    return train_on_all(docs, train(pairs[:, 0], pairs[:, 1], counts, company), counts.sum(), model)
 
 
 def score_texts(docs: DataFrame, training: DataFrame, model_file: str) -> DataFrame:
@@ -225,8 +239,8 @@ def score_texts(docs: DataFrame, training: DataFrame, model_file: str) -> DataFr
     is_frequent = F.col("n") * FREQUENT_SHARE >= train_tokens
     common = words.where(is_frequent).toArrow()
     gain = dict(zip(common["word"].to_pylist(), np.log10(common["n"].to_numpy() + 1.0).tolist()))
-    ids = count_ids(words, n_texts, model)
-    shared = spark.sparkContext.broadcast((gain, fit(training, ids, n_texts, model), model))
+    counts, company = count_ids(words, n_texts, model)
+    shared = spark.sparkContext.broadcast((gain, fit(training, counts, company, n_texts, model), model))
 
     def make() -> Callable[[pa.Array], list[pa.Array]]:
         gain, attention, pieces = shared.value
