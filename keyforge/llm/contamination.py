@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyforge.llm.texts import text_key
+from keyforge.llm.texts import text_key, with_own_names
 from keyforge.session import reliable_checkpoint
 from keyforge.sources.tables import read_table
 
@@ -133,7 +133,8 @@ def drop_contaminated(docs: DataFrame, items: DataFrame, percent: int = HIT_PERC
     # Written first: a filter on the hits would else be pushed below them and split each text once per candidate.
     hits = reliable_checkpoint(window_hits(docs, items))
     bad = hits.where(is_contaminated(percent)).select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"))
-    return docs.join(bad, F.col("doc_id").eqNullSafe(F.col("_id")) & (text_key() == F.col("_key")), "left_anti")
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (text_key() == F.col("_key"))
+    return with_own_names(docs, ["doc_id", "text"], lambda rows: rows.join(bad, same, "left_anti"))
 
 
 def contaminated_documents(spark: SparkSession, base: str) -> DataFrame:

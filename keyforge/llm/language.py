@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyforge.llm.linear import train_svm
-from keyforge.llm.texts import BLANK, letter_bytes, split_remainder, with_text_columns
+from keyforge.llm.texts import BLANK, letter_bytes, split_remainder, with_own_names, with_text_columns
 from keyforge.sources.tables import read_table
 
 UNKNOWN = "und"
@@ -188,6 +188,20 @@ def identify(docs: DataFrame) -> DataFrame:
     return with_language(docs, model).withColumn("held_out", F.coalesce(fold == 0, F.lit(False)))
 
 
+def keep_languages(docs: DataFrame) -> DataFrame:
+    """``docs`` without the texts that are in no language, and with missing values of ``lang`` filled in.
+
+    A text without a letter, or null, is in no language.  A missing language is
+    the predicted one; it stays missing when no document has any to learn from.
+    """
+
+    def keep(rows: DataFrame) -> DataFrame:
+        known = F.coalesce("lang", F.nullif(F.col("lang_pred"), F.lit(UNKNOWN)))
+        return identify(rows).where("has_letter").withColumn("lang", known)
+
+    return with_own_names(docs, ["doc_id", "text", "lang"], keep)
+
+
 def document_languages(spark: SparkSession, base: str) -> DataFrame:
     """Predicted language of every document: ``doc_id, held_out, lang_pred, score``."""
     docs = read_table(spark, base, "documents").select("doc_id", "text", "lang")

@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyforge.llm.texts import with_text_columns
+from keyforge.llm.texts import with_own_names, with_text_columns
 from keyforge.sources.tables import read_table
 
 KINDS = ("assign", "access", "hex", "guess")
@@ -213,12 +213,16 @@ def redact_secrets(docs: DataFrame) -> DataFrame:
     def make() -> Callable[[pa.Array], list[pa.Array]]:
         return lambda texts: [pa.array([redact(t) for t in texts.to_pylist()], pa.string())]
 
-    cleaned = with_text_columns(docs, make, "_redacted string")
     changed = ~F.col("_redacted").eqNullSafe(F.col("text"))
-    replaced = {"text": F.col("_redacted")}
-    if "n_chars" in docs.columns:
-        replaced["n_chars"] = F.when(changed, F.char_length("_redacted")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType)
-    return cleaned.select(*[replaced[c].alias(c) if c in replaced else F.col(c) for c in docs.columns])
+
+    def clean(rows: DataFrame) -> DataFrame:
+        cleaned = with_text_columns(rows, make, "_redacted string")
+        if "n_chars" in rows.columns:
+            length = F.when(changed, F.char_length("_redacted")).otherwise(F.col("n_chars"))
+            cleaned = cleaned.withColumn("n_chars", length.cast(rows.schema["n_chars"].dataType))
+        return cleaned.withColumn("text", F.col("_redacted"))
+
+    return with_own_names(docs, ["text", "n_chars"], clean)
 
 
 def document_secrets(spark: SparkSession, base: str) -> DataFrame:

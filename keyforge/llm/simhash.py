@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from keyforge.llm.texts import text_key, with_text_columns
+from keyforge.llm.texts import text_key, with_own_names, with_text_columns
 from keyforge.operators.components import connected_components
 from keyforge.session import reliable_checkpoint
 from keyforge.sources.tables import read_table
@@ -176,10 +176,12 @@ def keep_one_per_group(
     kept = groups.groupBy("group").agg(
         F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_key")).alias("first")
     ).select(F.col("first.doc_id").alias("_id"), F.col("first.text_key").alias("_key"))
-    survivors = docs.withColumn("_text_key", text_key()).join(
-        kept, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_text_key") == F.col("_key")), "left_semi"
-    )
-    return survivors.dropDuplicates(["doc_id", "_text_key"]).drop("_text_key")
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_text_key") == F.col("_key"))
+
+    def keep(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("_text_key", text_key()).join(kept, same, "left_semi").dropDuplicates(["doc_id", "_text_key"])
+
+    return with_own_names(docs, ["doc_id", "text"], keep)
 
 
 def near_duplicate_documents(spark: SparkSession, base: str) -> DataFrame:

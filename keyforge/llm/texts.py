@@ -28,8 +28,10 @@ def with_text_columns(
     """``docs`` plus the columns ``fields`` (a DDL string) computed from its column ``inputs``, by default the text.
 
     ``make()`` runs once per task and returns a function from one Arrow array per
-    input to one Arrow array per new column.  All other columns pass through;
-    a column that already has a new column's name is replaced.
+    input to one Arrow array per new column.  It gets about ``SLICE_BYTES`` of the
+    first input at a time; only a single longer value makes it work on more.  All
+    other columns pass through; a column that already has a new column's name is
+    replaced.
     """
     added = StructType.fromDDL(fields)
     names = [f.name for f in added.fields]
@@ -39,8 +41,7 @@ def with_text_columns(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         annotate = make()
         for batch in batches:
-            for start in range(0, batch.num_rows, SLICE_ROWS):
-                part = batch.slice(start, SLICE_ROWS)
+            for part in text_slices(batch, inputs[0]):
                 given = [part.column(part.schema.get_field_index(name)) for name in inputs]
                 yield pa.RecordBatch.from_arrays(
                     [*part.columns, *annotate(*given)], names=[*part.schema.names, *names]
@@ -50,10 +51,10 @@ def with_text_columns(
 
 
 def text_slices(batch: pa.RecordBatch, column: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cut a batch into parts of about ``SLICE_BYTES`` bytes of text each; a longer text ends its part."""
-    texts = batch.column(batch.schema.get_field_index(column))
-    sizes = pc.fill_null(pc.binary_length(texts), 0).to_numpy().astype(np.int64)
-    part = np.cumsum(sizes) // SLICE_BYTES
+    """Cut a batch into parts of about ``SLICE_BYTES`` of a column of texts or lists each; a longer value ends its part."""
+    values = batch.column(batch.schema.get_field_index(column))
+    lengths = pc.list_value_length(values) if pa.types.is_list(values.type) else pc.binary_length(values)
+    part = np.cumsum(pc.fill_null(lengths, 0).to_numpy().astype(np.int64)) // SLICE_BYTES
     starts = [*np.flatnonzero(np.diff(part, prepend=-1)).tolist(), batch.num_rows]
     for start, end in zip(starts, starts[1:]):
         yield batch.slice(start, end - start)
@@ -96,6 +97,13 @@ def letter_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return letters, starts, starts + lengths + 1
 
 
+def with_own_names(docs: DataFrame, used: Sequence[str], work: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``work(docs)``, which keeps all columns, with those not in ``used`` out of the way of any name that it adds."""
+    others = {c: f"_kept{i}" for i, c in enumerate(docs.columns) if c not in used}
+    done = work(docs.toDF(*[others.get(c, c) for c in docs.columns]))
+    return done.select(*[F.col(others[c]).alias(c) if c in others else F.col(c) for c in docs.columns])
+
+
 def split_remainder(doc_id: str, folds: int) -> Column:
     """``crc32`` of the id's decimal text modulo ``folds``: a stable split of documents into folds."""
     return F.crc32(F.col(doc_id).cast("string").cast("binary")) % folds
