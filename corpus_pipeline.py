@@ -16,8 +16,8 @@ from keyforge.sources.tables import read_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Drop documents that are in no language: null texts and texts without a letter."""
-    return language.identify(docs).where("has_letter").select(*docs.columns)
+    """Drop texts that are in no language, and fill in the language of documents that come without one."""
+    return language.keep_languages(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
