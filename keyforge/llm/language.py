@@ -203,6 +203,9 @@ def keep_languages(docs: DataFrame) -> DataFrame:
 
 
 def document_languages(spark: SparkSession, base: str) -> DataFrame:
-    """Predicted language of every document: ``doc_id, held_out, lang_pred, score``."""
+    """Predicted language of every document: ``doc_id, held_out, lang_pred, score``.
+
+    A very long text is read whole, in memory of a multiple of its size.
+    """
     docs = read_table(spark, base, "documents").select("doc_id", "text", "lang")
     return identify(docs).select("doc_id", "held_out", "lang_pred", "score")

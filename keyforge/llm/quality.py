@@ -123,5 +123,8 @@ def with_quality(docs: DataFrame) -> DataFrame:
 
 
 def document_quality(spark: SparkSession, base: str) -> DataFrame:
-    """Repetition counts of every document, and whether the quality rules keep it."""
+    """Repetition counts of every document, and whether the quality rules keep it.
+
+    A very long text is counted whole, in memory of a multiple of its size.
+    """
     return with_quality(read_table(spark, base, "documents").select("doc_id", "text")).drop("text")

@@ -182,6 +182,7 @@ def document_toxicity(spark: SparkSession, base: str) -> DataFrame:
     """Toxicity of every document: ``doc_id, held_out, score``, and ``predicted`` (1 from a score of 0.5 on).
 
     One fifth of the documents, by a checksum of the id, is held out from training.
+    A very long text is scored whole and by itself, in memory of a multiple of its size.
     """
     docs = read_table(spark, base, "documents").select("doc_id", "text")
     fold = split_remainder("doc_id", HELD_OUT_FOLDS)
