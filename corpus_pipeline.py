@@ -32,7 +32,7 @@ def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, base: str) -> Da
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Replace secrets in the texts; every document stays."""
-    return secrets.redact_secrets(docs)
+    return secrets.redact_secrets(docs, pieces.default_model())
 
 
 def encode(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
