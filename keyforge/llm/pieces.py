@@ -9,11 +9,12 @@ In the usual vocabularies no piece reaches from a letter into a following
 blank, so such a boundary exists in front of every word.  A text is cut there,
 and the ids of words seen before are taken from a bounded cache.
 
-The scores of a unigram vocabulary are log-probabilities.  A byte-pair
-vocabulary only ranks its pieces; its piece of rank ``r`` is scored
-``-log(r + 2)``, the log-probability (up to a constant) of the ``r``-th most
-frequent piece by Zipf's law.  Its ids then decode like any others but can
-differ from those of merging byte pairs.
+In a unigram vocabulary scores are log-probabilities, and the best path has the
+highest sum.  A byte-pair vocabulary only ranks its pieces: the tokenizer
+merges neighbours, best-ranked first.  Two pieces can then only follow each
+other if merging their joined characters gives these two again.  Exactly one
+path to each position keeps to that, so the same search finds the
+tokenizer's own ids without holding the whole text.
 """
 
 from __future__ import annotations
@@ -33,6 +34,7 @@ from keyforge.sources.tables import read_table
 
 BLANK = "▁"
 CACHED_WORDS = 500_000
+CACHED_PAIRS = 1_000_000
 MODEL_NAME = "piece_bpe_32k.model"
 # Score of a character that no piece covers and that is written as bytes: below any path of pieces.
 _BYTES_SCORE = -100.0
@@ -58,8 +60,8 @@ class PieceCodec:
         ids = [i for i in range(size) if not (library.is_control(i) or library.is_unknown(i) or library.is_byte(i) or library.is_unused(i))]
         stored = [library.get_score(i) for i in ids]
         # Ranks are whole numbers from 0 down; log-probabilities are not.
-        ranked = all(score == int(score) for score in stored)
-        self.score = {library.id_to_piece(i): -math.log(2 - s) if ranked else s for i, s in zip(ids, stored)}
+        self.ranked = all(score == int(score) for score in stored)
+        self.score = {library.id_to_piece(i): s for i, s in zip(ids, stored)}
         self.id = {library.id_to_piece(i): i for i in ids}
         self.bytes = {int(library.id_to_piece(i)[3:-1], 16): i for i in range(size) if library.is_byte(i)}
         if len(self.bytes) < 256:
@@ -75,14 +77,38 @@ class PieceCodec:
         self.tree: dict[str, tuple] = {}
         for piece in self.id:
             self._plant(piece)
+        self.pieces = [library.id_to_piece(i) for i in range(size)]
         self.cache: dict[str, bytes] = {}
+        self.pairs: dict[tuple[int, int], bool] = {}
 
     def _plant(self, piece: str) -> None:
         children = self.tree
         for char in piece[:-1]:
             children = children.setdefault(char, ({}, 0.0, -1))[0]
         below = children[piece[-1]][0] if piece[-1] in children else {}
-        children[piece[-1]] = (below, self.score[piece], self.id[piece])
+        # A ranked vocabulary has one valid path to each position, so there is nothing to add up.
+        children[piece[-1]] = (below, 0.0 if self.ranked else self.score[piece], self.id[piece])
+
+    def _merge(self, text: str) -> list[str]:
+        """Merge the characters of a short text into pieces, the best-ranked neighbours first."""
+        parts = list(text)
+        while True:
+            joined = [self.score.get(a + b, _UNREACHED) for a, b in zip(parts, parts[1:])]
+            best = max(joined, default=_UNREACHED)
+            if best == _UNREACHED:
+                return parts
+            at = joined.index(best)
+            parts[at : at + 2] = [parts[at] + parts[at + 1]]
+
+    def _may_follow(self, before: int, piece: int) -> bool:
+        """Whether merging leaves ``piece`` as it is after the piece ``before``; -1 is the text's start or a character in bytes."""
+        allowed = self.pairs.get((before, piece))
+        if allowed is None:
+            parts = [self.pieces[i] for i in (before, piece) if i >= 0]
+            if len(self.pairs) >= CACHED_PAIRS:
+                self.pairs.clear()
+            allowed = self.pairs[before, piece] = self._merge("".join(parts)) == parts
+        return allowed
 
     def segment(self, text: str) -> list[int]:
         """Ids of the best segmentation of a text whose blanks are already ``BLANK``."""
@@ -93,7 +119,7 @@ class PieceCodec:
         score, back, ids = [0.0] + [_UNREACHED] * room, [0] * (room + 1), [-1] * (room + 1)
         for start in range(n):
             at = start - base
-            reached = score[at]
+            reached, before = score[at], ids[at]
             children, end = self.tree, at
             for char in text[start : start + longest]:
                 node = children.get(char)
@@ -101,7 +127,7 @@ class PieceCodec:
                     break
                 end += 1
                 children, gain, piece = node
-                if piece >= 0 and reached + gain > score[end]:
+                if piece >= 0 and reached + gain > score[end] and (not self.ranked or self._may_follow(before, piece)):
                     score[end], back[end], ids[end] = reached + gain, at, piece
             if reached + _BYTES_SCORE > score[at + 1]:
                 score[at + 1], back[at + 1], ids[at + 1] = reached + _BYTES_SCORE, at, -1
