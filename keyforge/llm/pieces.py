@@ -79,7 +79,9 @@ class PieceCodec:
             self._plant(piece)
         self.pieces = [library.id_to_piece(i) for i in range(size)]
         self.cache: dict[str, bytes] = {}
-        self.pairs: dict[tuple[int, int], bool] = {}
+        # Which pieces may follow which, by both ids in one number.
+        self.pairs: dict[int, bool] = {}
+        self.edges: dict[tuple[str, int], list[tuple[str, float]] | None] = {}
 
     def _plant(self, piece: str) -> None:
         children = self.tree
@@ -89,30 +91,54 @@ class PieceCodec:
         # A ranked vocabulary has one valid path to each position, so there is nothing to add up.
         children[piece[-1]] = (below, 0.0 if self.ranked else self.score[piece], self.id[piece])
 
-    def _merge(self, text: str) -> list[str]:
-        """Merge the characters of a short text into pieces, the best-ranked neighbours first."""
-        parts = list(text)
-        while True:
+    def _halves(self, piece: str) -> tuple[str, str] | None:
+        """The two parts that merging joins last to make a piece; none if it never makes the piece."""
+        parts = list(piece)
+        while len(parts) > 2:
             joined = [self.score.get(a + b, _UNREACHED) for a, b in zip(parts, parts[1:])]
-            best = max(joined, default=_UNREACHED)
+            best = max(joined)
             if best == _UNREACHED:
-                return parts
+                return None
             at = joined.index(best)
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
+        return parts[0], parts[1]
+
+    def _edge(self, piece: str, side: int) -> list[tuple[str, float]] | None:
+        """What stands at a piece's start (``side`` 0) or end (1) while it is merged, each with the rank of the merge that ends it."""
+        key = piece, side
+        if key not in self.edges:
+            edge: list[tuple[str, float]] | None = []
+            if len(piece) > 1:
+                halves = self._halves(piece)
+                inner = [self._edge(half, side) for half in halves] if halves else [None]
+                edge = None if None in inner else [*inner[side][:-1], (halves[side], self.score[piece])]
+            self.edges[key] = None if edge is None else [*edge, (piece, _UNREACHED)]
+        return self.edges[key]
 
     def _may_follow(self, before: int, piece: int) -> bool:
         """Whether merging leaves ``piece`` as it is after the piece ``before``; -1 is the text's start or a character in bytes."""
-        allowed = self.pairs.get((before, piece))
-        if allowed is None:
-            parts = [self.pieces[i] for i in (before, piece) if i >= 0]
-            if len(self.pairs) >= CACHED_PAIRS:
-                self.pairs.clear()
-            allowed = self.pairs[before, piece] = self._merge("".join(parts)) == parts
-        return allowed
+        right = self._edge(self.pieces[piece], 0)
+        left = self._edge(self.pieces[before], 1) if before >= 0 else []
+        if left is None or right is None:
+            return False
+        i = j = 0
+        while i < len(left) and j < len(right):
+            (ending, left_rank), (starting, right_rank) = left[i], right[j]
+            across = self.score.get(ending + starting, _UNREACHED)
+            # Of equal ranks the leftmost is merged first.
+            if across > left_rank and across >= right_rank:
+                return False
+            if left_rank >= right_rank:
+                i += 1
+            else:
+                j += 1
+        return True
 
     def segment(self, text: str) -> list[int]:
         """Ids of the best segmentation of a text whose blanks are already ``BLANK``."""
-        longest, n = self.longest, len(text)
+        longest, n, ranked, pairs = self.longest, len(text), self.ranked, self.pairs
+        if len(pairs) >= CACHED_PAIRS:
+            pairs.clear()
         out: list[int] = []
         # All positions below are relative to the last committed boundary.
         base, check, room = 0, 4 * longest, n if n < 4 * longest else 5 * longest
@@ -120,14 +146,20 @@ class PieceCodec:
         for start in range(n):
             at = start - base
             reached, before = score[at], ids[at]
-            children, end = self.tree, at
+            children, end, row = self.tree, at, before * len(self.pieces)
             for char in text[start : start + longest]:
                 node = children.get(char)
                 if node is None:
                     break
                 end += 1
                 children, gain, piece = node
-                if piece >= 0 and reached + gain > score[end] and (not self.ranked or self._may_follow(before, piece)):
+                if piece >= 0 and reached + gain > score[end]:
+                    if ranked:
+                        allowed = pairs.get(row + piece)
+                        if allowed is None:
+                            allowed = pairs[row + piece] = self._may_follow(before, piece)
+                        if not allowed:
+                            continue
                     score[end], back[end], ids[end] = reached + gain, at, piece
             if reached + _BYTES_SCORE > score[at + 1]:
                 score[at + 1], back[at + 1], ids[at + 1] = reached + _BYTES_SCORE, at, -1
