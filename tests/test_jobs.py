@@ -166,6 +166,10 @@ def test_current_ledger_uses_hash_aggregates_and_one_shuffle(spark, small):
     assert "SortAggregate" not in plan and plan.count("Exchange hashpartitioning") == 1
 
 
+def test_current_ledger_is_dealt_over_all_shuffle_partitions(spark, small):
+    assert ledger.ledger(spark, small).rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_command_line_runs_a_job(spark, small, tmp_path):
     from keyforge.__main__ import main
 
