@@ -170,6 +170,10 @@ def test_current_ledger_is_dealt_over_all_shuffle_partitions(spark, small):
     assert ledger.ledger(spark, small).rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def test_load_quality_keeps_its_shuffle_partitions_apart(spark, small):
+    assert "REPARTITION_BY_NUM" in plan_of(ledger.ledger_load_quality(spark, small))
+
+
 def test_command_line_runs_a_job(spark, small, tmp_path):
     from keyforge.__main__ import main
 
