@@ -20,6 +20,12 @@ Writers are expected to be single per table.  Folders of replaced versions are
 deleted when the same run wrote them; those of earlier runs stay for the
 storage's retention policy, as other readers may still be on them.
 
+A table created with ``versions_by`` takes small batches without rewriting it:
+a batch is added as files of its own, and the rows read are the latest of each
+key by those columns.  Once the added files outweigh the merged ones, the next
+upsert merges all of them, so loading many batches costs in proportion to their
+rows.  Such a table is read with :func:`read_keyed` or :func:`lookup`.
+
 Partitions are named by a derived column that is never empty, because an empty
 partition value is stored as null; the key columns themselves are ordinary data.
 """
@@ -35,9 +41,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from keyforge.operators.dedup import latest_per_key, require_keys
-from keyforge.session import child_folders, delete_path, scratch_path
+from keyforge.session import child_folders, delete_path, folder_bytes, scratch_path
 
 KEY_PROPERTY = "keyforge.key"
+VERSIONS_PROPERTY = "keyforge.versions_by"
+# Bytes of a table's files when all its rows were last merged.
+MERGED_PROPERTY = "keyforge.merged_bytes"
 # Prefix of the derived columns that partition a table.
 PARTITION_PREFIX = "part_of_"
 _EMPTY_VALUES = ("", "__HIVE_DEFAULT_PARTITION__")
@@ -52,6 +61,7 @@ class KeyedTable:
     name: str
     key: tuple[str, ...]
     partition_by: tuple[str, ...] = ()
+    versions_by: tuple[str, ...] = ()
 
 
 def _quote(name: str) -> str:
@@ -84,13 +94,18 @@ def create_keyed_table(
     schema: StructType,
     key: Sequence[str],
     partition_by: Sequence[str] = (),
+    versions_by: Sequence[str] = (),
 ) -> KeyedTable:
     """Create a Parquet table keyed by ``key`` when absent, and return its handle.
 
     ``partition_by`` should be a coarse column (a day, never the key itself) so
-    that an upsert rewrites only the partitions a batch touches.
+    that an upsert rewrites only the partitions a batch touches.  Where the key
+    has none, ``versions_by`` names the columns that order a key's versions, and
+    small batches are added without rewriting the table.
     """
-    missing = [k for k in [*key, *partition_by] if k not in schema.fieldNames()]
+    if partition_by and versions_by:
+        raise ValueError("a table is either partitioned or keeps versions")
+    missing = [k for k in [*key, *partition_by, *versions_by] if k not in schema.fieldNames()]
     if missing:
         raise ValueError(f"key or partition columns not in schema: {missing}")
     if not set(partition_by) <= set(key):
@@ -102,23 +117,41 @@ def create_keyed_table(
     parts = f" PARTITIONED BY ({', '.join(f'`{PARTITION_PREFIX}{p}`' for p in partition_by)})" if partition_by else ""
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {_quote(name)} ({cols}) USING parquet{parts} "
-        f"TBLPROPERTIES ('{KEY_PROPERTY}' = '{','.join(key)}')"
+        f"TBLPROPERTIES ('{KEY_PROPERTY}' = '{','.join(key)}', '{VERSIONS_PROPERTY}' = '{','.join(versions_by)}')"
     )
-    return KeyedTable(name, tuple(key), tuple(partition_by))
+    return KeyedTable(name, tuple(key), tuple(partition_by), tuple(versions_by))
+
+
+def _properties(spark: SparkSession, name: str) -> dict[str, str]:
+    return {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {_quote(name)}").collect()}
 
 
 def open_keyed_table(spark: SparkSession, name: str) -> KeyedTable:
     """Handle of an existing keyed table, with key and partitioning read from the catalog."""
-    props = {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {_quote(name)}").collect()}
+    props = _properties(spark, name)
     if KEY_PROPERTY not in props:
         raise ValueError(f"{name} is not a keyed table")
     parts = tuple(c.name.removeprefix(PARTITION_PREFIX) for c in spark.catalog.listColumns(name) if c.isPartition)
-    return KeyedTable(name, tuple(props[KEY_PROPERTY].split(",")), parts)
+    versions_by = tuple(filter(None, props.get(VERSIONS_PROPERTY, "").split(",")))
+    return KeyedTable(name, tuple(props[KEY_PROPERTY].split(",")), parts, versions_by)
 
 
 def read_keyed(spark: SparkSession, table: KeyedTable) -> DataFrame:
     """The table's rows, in its declared column order."""
-    return spark.table(table.name).drop(*_partition_columns(table))
+    return _latest(spark, table, spark.table(table.name)).drop(*_partition_columns(table))
+
+
+# Of equal versions of a key, the one in the later file is the later one.
+_FILE_TIME = "_metadata.file_modification_time"
+
+
+def _latest(spark: SparkSession, table: KeyedTable, stored: DataFrame) -> DataFrame:
+    """One row per key of the stored rows; a table without versions has no others."""
+    if not table.versions_by:
+        return stored
+    columns = stored.columns
+    timed = stored.select(*columns, F.col(_FILE_TIME).alias("_file_time"))
+    return latest_per_key(timed, table.key, [*table.versions_by, "_file_time"], columns=columns).select(*columns)
 
 
 def lookup(spark: SparkSession, table: KeyedTable, **key_values: object) -> DataFrame:
@@ -136,7 +169,7 @@ def lookup(spark: SparkSession, table: KeyedTable, **key_values: object) -> Data
         rows = rows.where(F.col(column) == F.lit(value))
         if column in table.partition_by:
             rows = rows.where(F.col(PARTITION_PREFIX + column) == ("(empty)" if value in _EMPTY_VALUES else str(value)))
-    return rows.drop(*_partition_columns(table))
+    return _latest(spark, table, rows).drop(*_partition_columns(table))
 
 
 def drop_keyed_table(spark: SparkSession, table: KeyedTable) -> None:
@@ -200,6 +233,22 @@ def _switch(spark: SparkSession, table: KeyedTable, folder: str) -> None:
         delete_path(spark, path)
 
 
+def _add_version(spark: SparkSession, table: KeyedTable, incoming: DataFrame) -> bool:
+    """Add ``incoming`` to the table's files, unless it is time to merge them; tell whether it was added."""
+    merged = int(_properties(spark, table.name).get(MERGED_PROPERTY, 0))
+    described = spark.sql(f"DESCRIBE TABLE EXTENDED {_quote(table.name)}").where("col_name = 'Location'")
+    location = described.first()["data_type"]
+    if not merged or folder_bytes(spark, location) > 2 * merged:
+        return False
+    # Written apart first: a row that fails the batch does so before the table changes.
+    batch = scratch_path(spark, "batch")
+    incoming.sortWithinPartitions(*table.key).write.parquet(batch)
+    spark.read.schema(incoming.schema).parquet(batch).write.mode("append").parquet(location)
+    delete_path(spark, batch)
+    spark.catalog.refreshTable(table.name)
+    return True
+
+
 def upsert(
     spark: SparkSession,
     table: KeyedTable,
@@ -216,6 +265,12 @@ def upsert(
     parts = _partition_columns(table)
     columns = [c for c in stored.columns if c not in parts]
     incoming = require_keys(updates.select(*columns), table.key)
+    if table.versions_by:
+        if tuple(order) != table.versions_by:
+            raise ValueError(f"{table.name} orders versions by {list(table.versions_by)}")
+        if _add_version(spark, table, incoming):
+            return
+        stored = read_keyed(spark, table)
     if parts and spark.sql(f"SHOW PARTITIONS {_quote(table.name)}").limit(1).count():
         # One row per touched partition, so that the scan of the stored rows is pruned to them.
         touched = incoming.select(*[c.alias(n) for n, c in parts.items()]).distinct().collect()
@@ -234,3 +289,5 @@ def upsert(
     writer = merged.write.partitionBy(*parts) if parts else merged.write
     writer.parquet(folder)
     _switch(spark, table, folder)
+    if table.versions_by:
+        spark.sql(f"ALTER TABLE {_quote(table.name)} SET TBLPROPERTIES ('{MERGED_PROPERTY}' = '{folder_bytes(spark, folder)}')")

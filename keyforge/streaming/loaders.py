@@ -88,13 +88,13 @@ def create_landing_table(spark: SparkSession, family: str, name: str) -> KeyedTa
 
     Trades are partitioned by trading day (part of their key), so a micro-batch
     rewrites only the days its files carry.  Drug-event and inspection keys
-    hold no coarse column, so their tables are rewritten whole per batch;
-    give those streams batches of many files.
+    hold no coarse column, so their tables keep versions: a micro-batch is added
+    to the table, which is merged whole only when it has doubled.
     """
     if family == "trade":
         return create_trade_table(spark, name)
     _, schema, key = FAMILIES[family]
-    return create_keyed_table(spark, name, with_source_columns(schema), key)
+    return create_keyed_table(spark, name, with_source_columns(schema), key, versions_by=SOURCE_ORDER)
 
 
 def start_landing_load(

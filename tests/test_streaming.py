@@ -9,9 +9,11 @@ import pytest
 
 import keyforge.streaming.merge as merge_module
 from keyforge.plans import ledger
-from keyforge.sources.keyed_table import create_namespace, read_keyed
+from keyforge.sources.keyed_table import create_namespace, read_keyed, upsert
+from keyforge.sources.landing import SOURCE_ORDER
 from keyforge.streaming.loaders import (
     create_event_count_table,
+    create_landing_table,
     create_ledger_table,
     start_event_counts,
     start_ledger_upsert,
@@ -94,6 +96,18 @@ def test_null_key_in_stream_fails_without_changing_table(spark, tmp_path):
     assert state(spark, table) == before
 
 
+@pytest.mark.parametrize("family", ["drug"])
+def test_a_landed_batch_leaves_the_stored_files_alone(spark, family):
+    table = create_landing_table(spark, family, f"keyforge_stream_tests.{family}_{uuid.uuid4().hex[:8]}")
+    schema = read_keyed(spark, table).schema
+    files = []
+    for n in (1, 2):
+        row = [n if f.name == "src_line" else f"{f.name}{n}" for f in schema]
+        upsert(spark, table, spark.createDataFrame([row], schema), SOURCE_ORDER)
+        files.append(set(spark.table(table.name).inputFiles()))
+    assert files[0] < files[1] and read_keyed(spark, table).count() == 2
+
+
 EVENT_SCHEMA = "eventtype string, eventdate string, eventtime timestamp, eventid string, batch int"
 
 

@@ -16,6 +16,7 @@ from keyforge.sources.keyed_table import (
     create_namespace,
     drop_keyed_table,
     drop_namespace,
+    lookup,
     open_keyed_table,
     read_keyed,
     upsert,
@@ -283,3 +284,22 @@ def test_id_times_are_exact_to_the_microsecond(spark):
     instants = [datetime(2035, 2, 1, 3, 4, 5) + timedelta(microseconds=i) for i in range(200)] + [datetime(1965, 7, 1, 1, 1, 1, 999999)]
     rows = spark.createDataFrame([(i, t) for i, t in enumerate(instants)], "n long, t timestamp")
     assert rows.where(uuid_v1_time(uuid_v1_from("t", "n")) != rows.t).count() == 0
+
+
+def test_small_batches_are_added_and_the_table_is_merged_when_it_has_doubled(spark):
+    schema = StructType([StructField(c, StringType()) for c in ("k", "v", "at")])
+    table = create_keyed_table(spark, fresh("versions"), schema, ["k"], versions_by=["at"])
+    assert open_keyed_table(spark, table.name) == table
+    kept, merges, before = {}, 0, set()
+    for n in range(12):
+        # Every batch corrects the key "same"; an older version of "first" never wins, an equal one does.
+        rows = [(f"k{n}", "new", "5"), ("same", f"v{n}", f"{n:02d}"), ("first", f"old{n}", "1" if n else "2"), ("equal", f"e{n}", "3")]
+        upsert(spark, table, spark.createDataFrame(rows, schema), order=["at"])
+        kept |= {k: v for k, v, _ in rows if k != "first" or not n}
+        files = set(spark.table(table.name).inputFiles())
+        merges += not before <= files or not before
+        before = files
+        assert {r["k"]: r["v"] for r in read_keyed(spark, table).collect()} == kept
+        assert read_keyed(spark, table).count() == len(kept)
+    assert 1 < merges < 7
+    assert [r["v"] for r in lookup(spark, table, k="same").collect()] == ["v11"]
