@@ -96,7 +96,7 @@ def test_null_key_in_stream_fails_without_changing_table(spark, tmp_path):
     assert state(spark, table) == before
 
 
-@pytest.mark.parametrize("family", ["drug"])
+@pytest.mark.parametrize("family", ["drug", "inspection"])
 def test_a_landed_batch_leaves_the_stored_files_alone(spark, family):
     table = create_landing_table(spark, family, f"keyforge_stream_tests.{family}_{uuid.uuid4().hex[:8]}")
     schema = read_keyed(spark, table).schema
