@@ -91,8 +91,8 @@ def flagged_transactions(spark: SparkSession, base: str) -> DataFrame:
     before versions are resolved.
     """
     flagged = entries(spark, base).select("accno").distinct()
-    raw = read_table(spark, base, "ledger_entries").join(flagged, "accno", "left_semi")
-    return current_ledger(raw).select("accno", "date", "id", "amount")
+    raw = read_table(spark, base, "ledger_entries")
+    return current_ledger(raw.join(flagged, "accno", "left_semi"), raw.count()).select("accno", "date", "id", "amount")
 
 
 def flagged_account_exposure(spark: SparkSession, base: str) -> DataFrame:
@@ -108,8 +108,8 @@ def flagged_account_exposure(spark: SparkSession, base: str) -> DataFrame:
         )
     )
     holder_keys = read_table(spark, base, "holders").select("accno").distinct().withColumn("_holder", F.lit(True))
-    raw = read_table(spark, base, "ledger_entries").join(flagged.select("accno"), "accno", "left_semi")
-    position = current_ledger(raw).groupBy("accno").agg(
+    raw = read_table(spark, base, "ledger_entries")
+    position = current_ledger(raw.join(flagged.select("accno"), "accno", "left_semi"), raw.count()).groupBy("accno").agg(
         F.count(F.lit(1)).alias("n_transactions"), F.sum("amount").alias("net_total")
     )
     return (

@@ -14,7 +14,7 @@ from keyforge.functions.columns import double_text, split_fields, uuid_v1_from,
 from keyforge.operators.aggregates import halving_fold, rank_within_key, value_chunks
 from keyforge.operators.components import bipartite_components
 from keyforge.operators.custom import expand_rows, filter_rows, map_rows, reduce_by_key
-from keyforge.operators.dedup import latest_per_key
+from keyforge.operators.dedup import deal_by_key, latest_per_key
 from keyforge.operators.joins import cogroup, join_with_defaults, keep_listed
 from keyforge.operators.ranking import top_counts, top_k, with_positions
 
@@ -262,3 +262,11 @@ def test_positions_come_in_order_from_one_shuffle_and_leave_no_table(spark):
     plan = got._jdf.queryExecution().executedPlan().toString()
     assert "rangepartitioning" not in plan and "Window" in plan
     assert not [t for t in spark.catalog.listTables("keyforge_work") if t.name.startswith("bucketed_")]
+
+
+def test_rows_are_dealt_into_more_partitions_the_more_there_are(spark):
+    least = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    rows = spark.range(10 * least)
+    assert deal_by_key(rows, ["id"], rows_per_partition=2).rdd.getNumPartitions() == 5 * least
+    assert deal_by_key(rows, ["id"], most_rows=0).rdd.getNumPartitions() == least
+    assert deal_by_key(rows, ["id"]).rdd.getNumPartitions() == least
