@@ -145,17 +145,26 @@ def fit(labelled: DataFrame, texts_per_language: int = TEXTS_PER_LANGUAGE, train
         for batch in batches:
             for start in range(0, batch.num_rows, 64):
                 part = batch.slice(start, 64)
-                vectors = [v.tobytes() for v in _frequencies(part.column(0))]
-                yield pa.RecordBatch.from_arrays([part.column(1), pa.array(vectors, pa.binary())], names=["lang", "features"])
+                vectors = _frequencies(part.column(0))
+                used = [np.flatnonzero(v).astype(np.uint16) for v in vectors]
+                places = pa.array([u.tobytes() for u in used], pa.binary())
+                weights = pa.array([v[u].tobytes() for v, u in zip(vectors, used)], pa.binary())
+                yield pa.RecordBatch.from_arrays([part.column(1), places, weights], names=["lang", "places", "weights"])
 
     # Copies of a text share its hash, so a large group of them would be chosen as a whole.
-    sample = rows.where(chosen).distinct().mapInArrow(describe, "lang string, features binary").toArrow().sort_by(
-        [("lang", "ascending"), ("features", "ascending")]
-    )
-    if not sample.num_rows:
-        return None
-    features = np.stack([np.frombuffer(v, np.float32) for v in sample["features"].to_pylist()])
-    return train(features, np.array(sample["lang"].to_pylist(), dtype=object))
+    sample = rows.where(chosen).distinct().mapInArrow(describe, "lang string, places binary, weights binary").toArrow()
+    return train(*_in_order(sample)) if sample.num_rows else None
+
+
+def _in_order(sample: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Features and languages of a sample whose vectors only list what is not 0, in an order that depends on nothing else."""
+    langs = np.array(sample["lang"].to_pylist(), dtype=object)
+    features = np.zeros((len(langs), 1 << BUCKET_BITS), np.float32)
+    for row, places, weights in zip(features, sample["places"], sample["weights"]):
+        row[np.frombuffer(places.as_buffer(), np.uint16)] = np.frombuffer(weights.as_buffer(), np.float32)
+    by_features = np.argsort(features.view(f"V{features.strides[0]}").ravel(), kind="stable")
+    order = by_features[np.argsort(langs[by_features], kind="stable")]
+    return features[order], langs[order]
 
 
 def with_language(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
