@@ -26,7 +26,7 @@ NEIGHBOURS = OWN_CLASSES + 2
 # Windows worked on at a time; what is computed for them stays in the processor's cache.
 BATCH = 128
 # Logits are held within this distance of 0, so their exponentials need no further care.
-LIMIT = 60
+LIMIT = np.float32(60)
 
 _PAST = np.tri(WINDOW, dtype=np.float32)
 _ONES = np.ones(max(WINDOW, CLASSES), np.float32)
@@ -114,7 +114,7 @@ def text_windows(ids: np.ndarray, offsets: np.ndarray, first: int, overlap: int
 
 def _attend(weights: dict[str, np.ndarray], inputs: np.ndarray) -> tuple[np.ndarray, ...]:
     """States of a batch of windows, and what the gradients need."""
-    x = weights["ids"][inputs] + weights["places"]
+    x = weights["ids"].take(inputs, axis=0) + weights["places"]
     mixed = x.reshape(-1, DIMENSIONS) @ weights["mix"]
     query, key, value = mixed.reshape(*inputs.shape, 3, DIMENSIONS).transpose(2, 0, 1, 3)
     focus = query @ key.transpose(0, 2, 1)
@@ -132,8 +132,9 @@ def _logits(weights: dict[str, np.ndarray], states: np.ndarray) -> np.ndarray:
 
 def log_probabilities(model: AttentionModel, inputs: np.ndarray, targets: np.ndarray, scored: np.ndarray) -> np.ndarray:
     """Natural log-probability of the ``targets`` at the ``scored`` positions of a batch of windows, in order."""
-    ids = targets[scored]
-    logits = _logits(model.weights, _attend(model.weights, inputs)[0][scored])
+    at = np.flatnonzero(scored)
+    ids = targets.ravel()[at]
+    logits = _logits(model.weights, _attend(model.weights, inputs)[0].reshape(-1, DIMENSIONS).take(at, axis=0))
     chosen = logits[np.arange(len(ids)), model.classes[ids]]
     np.exp(logits, out=logits)
     return chosen - np.log(logits @ _ONES[:CLASSES]) + model.within[ids]
