@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from keyforge.session import sorted_checkpoint
+from keyforge.session import partitions_for, sorted_checkpoint
 
 
 def _as_cols(cols: Sequence[Column | str]) -> list[Column]:
@@ -48,7 +48,18 @@ def top_counts(
     return top_k(counts, [first, F.col(column).asc()], k)
 
 
-def with_positions(df: DataFrame, order: Sequence[Column | str], position_col: str = "position") -> DataFrame:
+def sort_rows(df: DataFrame, order: Sequence[Column | str], most_rows: int) -> DataFrame:
+    """``df`` in one order over all partitions, like ``orderBy``, in as many sort ranges as ``most_rows`` rows need.
+
+    ``orderBy`` has a fixed number of ranges, so the rows that a task sorts would grow with ``df``.
+    """
+    cols = _as_cols(order)
+    return df.repartitionByRange(partitions_for(df.sparkSession, most_rows), *cols).sortWithinPartitions(*cols)
+
+
+def with_positions(
+    df: DataFrame, order: Sequence[Column | str], position_col: str = "position", most_rows: int | None = None
+) -> DataFrame:
     """Globally sort ``df`` and number its rows 1..n in that order.
 
     ``row_number()`` over an unpartitioned window would pull every row into one
@@ -56,9 +67,9 @@ def with_positions(df: DataFrame, order: Sequence[Column | str], position_col: s
     number the rows of each range, and add the sizes of all earlier ranges.  The
     ranges are materialised as buckets and read back in their order, so the
     result is sorted without another sort.  ``order`` must be a total order for
-    positions to be deterministic.
+    positions to be deterministic.  ``most_rows`` spares counting the rows.
     """
-    ranges = sorted_checkpoint(df, _as_cols(order))
+    ranges = sorted_checkpoint(df, _as_cols(order), most_rows)
     sizes = ranges.groupBy("_pid").agg(F.count(F.lit(1)).alias("_c"), F.min("_idx").alias("_first"))
     # One row per range: a tiny table, safe to number on one task and broadcast.
     earlier = Window.orderBy("_first").rowsBetween(Window.unboundedPreceding, -1)

@@ -16,7 +16,8 @@ from keyforge.operators.components import bipartite_components
 from keyforge.operators.custom import expand_rows, filter_rows, map_rows, reduce_by_key
 from keyforge.operators.dedup import deal_by_key, latest_per_key
 from keyforge.operators.joins import cogroup, join_with_defaults, keep_listed
-from keyforge.operators.ranking import top_counts, top_k, with_positions
+from keyforge.operators.ranking import sort_rows, top_counts, top_k, with_positions
+from keyforge.session import ROWS_PER_PARTITION, sorted_checkpoint
 
 
 def test_split_fields_examples(spark):
@@ -270,3 +271,15 @@ def test_rows_are_dealt_into_more_partitions_the_more_there_are(spark):
     assert deal_by_key(rows, ["id"], rows_per_partition=2).rdd.getNumPartitions() == 5 * least
     assert deal_by_key(rows, ["id"], most_rows=0).rdd.getNumPartitions() == least
     assert deal_by_key(rows, ["id"]).rdd.getNumPartitions() == least
+
+
+def test_rows_are_sorted_in_more_ranges_the_more_there_are(spark):
+    least = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    rows = spark.range(1000).select((F.col("id") * 7 % 1000).alias("v"))
+    many = 3 * least * ROWS_PER_PARTITION
+    for most_rows, ranges in ((many, 3 * least), (1000, least), (None, least)):
+        stored = sorted_checkpoint(rows, [F.col("v")], most_rows)
+        assert stored.select("_pid").distinct().count() == ranges
+    ordered = sort_rows(rows, ["v"], many)
+    assert ordered.rdd.getNumPartitions() == 3 * least
+    assert [r["v"] for r in ordered.collect()] == list(range(1000))
