@@ -11,19 +11,24 @@ from keyforge.session import reliable_checkpoint, sorted_checkpoint
 
 
 def runs_by_gap(
-    df: DataFrame, key: str, at: str, gap: Column, measures: dict[str, tuple[Column, Callable[[Column], Column]]]
+    df: DataFrame,
+    key: str,
+    at: str,
+    gap: Column,
+    measures: dict[str, tuple[Column, Callable[[Column], Column]]],
+    most_rows: int | None = None,
 ) -> DataFrame:
     """``key, started_at, ended_at`` and ``measures`` of each run of rows that follow one another within ``gap``.
 
     A measure is an aggregate over the rows of a run, and the function that
-    combines it over parts of one.
+    combines it over parts of one.  ``most_rows`` spares counting the rows.
 
     A window over a key would sort all its rows in one task.  Instead the rows are
     sorted over all tasks and cut into runs within each sort range.  Only the
     first and the last run of a key in a range can go on in the next range;
     these, two per key and range at most, are joined by a window over the key.
     """
-    ranges = sorted_checkpoint(df, [F.col(key), F.col(at)])
+    ranges = sorted_checkpoint(df, [F.col(key), F.col(at)], most_rows)
     in_range = Window.partitionBy("_pid", key).orderBy("_idx")
     starts = F.coalesce((F.col(at) > F.lag(at).over(in_range) + gap).cast("int"), F.lit(0))
     cut = ranges.withColumn("_start", starts).withColumn("_run", F.sum("_start").over(in_range))
