@@ -1,9 +1,9 @@
 """Account holders, their transactions and their login addresses.
 
-Joins are on ``accno`` with exact text match.  Catalyst and adaptive execution
-choose the strategy: the holder table is broadcast when its measured size is
-under the broadcast threshold and shuffled otherwise; a hot account's share of
-the ledger is split by adaptive skew-join handling.
+Joins are on ``accno`` with exact text match.  Transactions are looked up in hash
+tables of the holders, one row per account, and so are never sorted or held for
+a join; a hot account's share of the ledger is split by adaptive skew-join
+handling.  For other joins Catalyst and adaptive execution choose the strategy.
 """
 
 from __future__ import annotations
@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from keyforge.operators.aggregates import value_chunks
 from keyforge.operators.components import bipartite_components
 from keyforge.operators.joins import cogroup, join_with_defaults
+from keyforge.operators.ranking import sort_rows
 from keyforge.plans.common import save_outputs
-from keyforge.plans.ledger import CURRENT_LEDGER_CTE, ledger
+from keyforge.plans.ledger import CURRENT_LEDGER_CTE, ledger, loaded_rows
 from keyforge.session import reliable_checkpoint
 from keyforge.sources.tables import read_table
 
@@ -34,9 +35,14 @@ def holders(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "holders")
 
 
+def names_by_account(holder_df: DataFrame) -> DataFrame:
+    """``accno, fname`` of the holders, to be joined by hash tables of them."""
+    return holder_df.select("accno", "fname").hint("shuffle_hash")
+
+
 def holder_transactions(holder_df: DataFrame, current: DataFrame) -> DataFrame:
     """Holders joined one-to-many with their current transactions."""
-    return holder_df.select("accno", "fname").join(current.select("accno", "date", "id", "amount"), "accno")
+    return names_by_account(holder_df).join(current.select("accno", "date", "id", "amount"), "accno")
 
 
 def holder_ledger_joins(spark: SparkSession, base: str) -> DataFrame:
@@ -77,21 +83,21 @@ def holder_distinct_ips(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-def transactions_with_names(holder_df: DataFrame, current: DataFrame) -> DataFrame:
+def transactions_with_names(holder_df: DataFrame, current: DataFrame, most_rows: int) -> DataFrame:
     """Every current transaction with its holder's name (null for orphans), sorted by account."""
-    joined = holder_df.select("accno", "fname").join(current.select("accno", "date", "id", "amount"), "accno", "right")
-    return joined.select("accno", "fname", "date", "id", "amount").orderBy("accno", "date", "id")
+    joined = names_by_account(holder_df).join(current.select("accno", "date", "id", "amount"), "accno", "right")
+    return sort_rows(joined.select("accno", "fname", "date", "id", "amount"), ["accno", "date", "id"], most_rows)
 
 
-def holders_with_defaults(holder_df: DataFrame, current: DataFrame) -> DataFrame:
+def holders_with_defaults(holder_df: DataFrame, current: DataFrame, most_rows: int) -> DataFrame:
     """Every holder with each transaction, or one default row (``No Transaction``, 0.0) if none."""
     joined = join_with_defaults(
-        holder_df.select("accno", "fname"),
+        names_by_account(holder_df),
         current.select("accno", "date", "id", "amount"),
         ["accno"],
         {"date": NO_TRANSACTION, "id": None, "amount": 0.0},
     )
-    return joined.select("accno", "fname", "date", "id", "amount").orderBy("accno", "date", "id")
+    return sort_rows(joined.select("accno", "fname", "date", "id", "amount"), ["accno", "date", "id"], most_rows)
 
 
 def ledger_outer_join_report(spark: SparkSession, base: str) -> DataFrame:
@@ -102,13 +108,15 @@ def ledger_outer_join_report(spark: SparkSession, base: str) -> DataFrame:
     """
     current = reliable_checkpoint(ledger(spark, base))
     holder_df = holders(spark, base)
-    save_outputs(spark, "outer_joins", {"holder_left_defaults": holders_with_defaults(holder_df, current)})
-    return transactions_with_names(holder_df, current)
+    most_rows = current.count() + holder_df.count()
+    save_outputs(spark, "outer_joins", {"holder_left_defaults": holders_with_defaults(holder_df, current, most_rows)})
+    return transactions_with_names(holder_df, current, most_rows)
 
 
 def holder_left_defaults(spark: SparkSession, base: str) -> DataFrame:
     """Every holder with each transaction, or one default row (``No Transaction``, 0.0) if none."""
-    return holders_with_defaults(holders(spark, base), ledger(spark, base))
+    holder_df = holders(spark, base)
+    return holders_with_defaults(holder_df, ledger(spark, base), loaded_rows(spark, base) + holder_df.count())
 
 
 def transactions_with_addresses(current: DataFrame, logins: DataFrame) -> DataFrame:

@@ -155,6 +155,15 @@ def test_positions_do_not_reshuffle_the_sorted_rows(spark, small):
     assert "hashpartitioning(_pid" not in plan
 
 
+def test_transactions_are_not_sorted_to_join_their_holders(spark, small):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plans = [plan_of(job(spark, small)) for job in (accounts.ledger_with_holder, accounts.holder_left_defaults, accounts.ledger_outer_join_report)]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert all("ShuffledHashJoin" in plan and "SortMergeJoin" not in plan for plan in plans)
+
+
 def test_watch_list_is_broadcast_at_any_length(spark, small):
     for watch in (ledger.DEFAULT_WATCH, [f"AC{i:010d}" for i in range(120_000)]):
         plan = plan_of(ledger.watchlist_transactions(spark, small, watch))
