@@ -19,6 +19,7 @@ def rank_within_key(
     df: DataFrame,
     key: Sequence[str],
     order: Sequence[Column],
+    most_rows: int | None = None,
 ) -> DataFrame:
     """Add ``_pos`` (1-based position of the row within its key, by ``order``) and ``_n`` (key size).
 
@@ -39,9 +40,10 @@ def rank_within_key(
        key's total count.
 
     ``order`` must make rows of a key unique for positions to be deterministic.
+    ``most_rows`` is that of :func:`keyforge.session.sorted_checkpoint`.
     """
     sort_cols = [F.col(k) for k in key] + list(order)
-    placed = sorted_checkpoint(df, sort_cols)
+    placed = sorted_checkpoint(df, sort_cols, most_rows)
     in_slice = Window.partitionBy("_pid", *key)
     ranked = placed.select(
         "*",
@@ -109,14 +111,17 @@ def frequencies(df: DataFrame, dimensions: Sequence[str]) -> DataFrame:
     return grouped.select(dim_name.alias("dimension"), value.alias("value"), *dimensions, "n")
 
 
-def value_chunks(df: DataFrame, key: str, value: str, ties: Sequence[str], size: int, name: str) -> DataFrame:
+def value_chunks(
+    df: DataFrame, key: str, value: str, ties: Sequence[str], size: int, name: str, most_rows: int | None = None
+) -> DataFrame:
     """``(key, chunk, name)``: the values of each key as sorted lists of up to ``size``, numbered from 0.
 
     Nulls come first and repeats are kept, so the lists of a key in order are
     all its values.  No row grows with the number of values a key has.  ``ties``
-    are the columns that tell rows of equal value apart.
+    are the columns that tell rows of equal value apart; ``most_rows`` spares
+    counting the rows.
     """
-    ranked = rank_within_key(df, [key], [F.col(value).asc_nulls_first(), *[F.col(c) for c in ties]])
+    ranked = rank_within_key(df, [key], [F.col(value).asc_nulls_first(), *[F.col(c) for c in ties]], most_rows)
     chunk = F.floor((F.col("_pos") - 1) / size).alias("chunk")
     # Values are collected inside structs because bare nulls would be skipped.
     values = F.array_sort(F.collect_list(F.struct(F.col(value).alias("v"))))

@@ -163,7 +163,7 @@ def account_amount_chunks(spark: SparkSession, base: str) -> DataFrame:
     Unlike :func:`cogroup_trans_ips`, no row grows with an account's activity.
     """
     current = ledger(spark, base).select("accno", "date", "id", "amount")
-    return value_chunks(current, "accno", "amount", ["id", "date"], CHUNK_VALUES, "amounts")
+    return value_chunks(current, "accno", "amount", ["id", "date"], CHUNK_VALUES, "amounts", loaded_rows(spark, base))
 
 
 def activity_window(holder_df: DataFrame, current: DataFrame, logins: DataFrame) -> DataFrame:
