@@ -30,6 +30,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, StructField, StructType
 
+from keyforge.session import partitions_for
+
 _BUILTIN_REDUCERS = {"sum": F.sum, "min": F.min, "max": F.max}
 
 # Python workers may not have this package installed (for example when the
@@ -46,11 +48,14 @@ def reduce_by_key(
     fn: Callable[[tuple, tuple], tuple] | str,
     output: Sequence[str] | None = None,
     output_type: DataType = DoubleType(),
+    most_rows: int = 0,
 ) -> DataFrame:
     """Reduce the value tuples of each key with ``fn``; rows with a null value are skipped.
 
     ``fn`` takes two tuples of ``len(values)`` elements and returns one.  A
-    string names a built-in aggregate applied to every value column.
+    string names a built-in aggregate applied to every value column.  With
+    ``most_rows``, a bound for the number of rows, more tasks combine more rows,
+    so the keys that one of them holds stay few.
     """
     names = list(output or values)
     if isinstance(fn, str):
@@ -75,7 +80,7 @@ def reduce_by_key(
 
         return run
 
-    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n = partitions_for(df.sparkSession, most_rows)
     # Level 1: one partial per (input partition, key) -- the map-side combine.
     partials = rows.mapInPandas(combine(list(values)), partial_schema)
     # Level 2: a key's partials are spread over salt buckets by their source

@@ -283,3 +283,11 @@ def test_rows_are_sorted_in_more_ranges_the_more_there_are(spark):
     ordered = sort_rows(rows, ["v"], many)
     assert ordered.rdd.getNumPartitions() == 3 * least
     assert [r["v"] for r in ordered.collect()] == list(range(1000))
+
+
+def test_reduce_by_key_uses_more_tasks_for_more_rows(spark):
+    least = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    df = spark.range(100).select((F.col("id") % 10).alias("k"), F.col("id").cast("double").alias("v"))
+    got = reduce_by_key(df, ["k"], ["v"], lambda a, b: (a[0] + b[0],), most_rows=2 * least * ROWS_PER_PARTITION)
+    assert got.rdd.getNumPartitions() == 2 * least
+    assert sorted((r["k"], r["v"]) for r in got.collect()) == [(k, 450.0 + 10 * k) for k in range(10)]
