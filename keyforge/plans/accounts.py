@@ -16,9 +16,9 @@ from keyforge.operators.components import bipartite_components
 from keyforge.operators.joins import cogroup, join_with_defaults
 from keyforge.operators.ranking import sort_rows
 from keyforge.plans.common import save_outputs
-from keyforge.plans.ledger import CURRENT_LEDGER_CTE, ledger, loaded_rows
+from keyforge.plans.ledger import CURRENT_LEDGER_CTE, ledger
 from keyforge.session import reliable_checkpoint
-from keyforge.sources.tables import read_table
+from keyforge.sources.tables import read_table, stored_rows
 
 NO_TRANSACTION = "No Transaction"
 # Amounts in one row of the chunked listing.
@@ -116,7 +116,7 @@ def ledger_outer_join_report(spark: SparkSession, base: str) -> DataFrame:
 def holder_left_defaults(spark: SparkSession, base: str) -> DataFrame:
     """Every holder with each transaction, or one default row (``No Transaction``, 0.0) if none."""
     holder_df = holders(spark, base)
-    return holders_with_defaults(holder_df, ledger(spark, base), loaded_rows(spark, base) + holder_df.count())
+    return holders_with_defaults(holder_df, ledger(spark, base), stored_rows(spark, base, "ledger_entries") + holder_df.count())
 
 
 def transactions_with_addresses(current: DataFrame, logins: DataFrame) -> DataFrame:
@@ -163,7 +163,7 @@ def account_amount_chunks(spark: SparkSession, base: str) -> DataFrame:
     Unlike :func:`cogroup_trans_ips`, no row grows with an account's activity.
     """
     current = ledger(spark, base).select("accno", "date", "id", "amount")
-    return value_chunks(current, "accno", "amount", ["id", "date"], CHUNK_VALUES, "amounts", loaded_rows(spark, base))
+    return value_chunks(current, "accno", "amount", ["id", "date"], CHUNK_VALUES, "amounts", stored_rows(spark, base, "ledger_entries"))
 
 
 def activity_window(holder_df: DataFrame, current: DataFrame, logins: DataFrame) -> DataFrame:

@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
 from keyforge.operators.custom import expand_rows, filter_rows, map_rows, reduce_by_key
-from keyforge.plans.ledger import CURRENT_LEDGER_CTE, DEFAULT_WATCH, ledger, loaded_rows
-from keyforge.sources.tables import read_table
+from keyforge.plans.ledger import CURRENT_LEDGER_CTE, DEFAULT_WATCH, ledger
+from keyforge.sources.tables import read_table, stored_rows
 
 
 def split_like_loader(text: str) -> list[str]:
@@ -30,7 +30,7 @@ def sum_min_max(a: tuple, b: tuple) -> tuple:
 def custom_reducer(spark: SparkSession, base: str) -> DataFrame:
     """Per-account total, lowest and highest amount, reduced with a plain Python function."""
     current = ledger(spark, base).selectExpr("accno", "amount AS total", "amount AS lowest", "amount AS highest")
-    return reduce_by_key(current, ["accno"], ["total", "lowest", "highest"], sum_min_max, most_rows=loaded_rows(spark, base))
+    return reduce_by_key(current, ["accno"], ["total", "lowest", "highest"], sum_min_max, most_rows=stored_rows(spark, base, "ledger_entries"))
 
 
 def flag_mentions(row: dict) -> list[tuple]:
